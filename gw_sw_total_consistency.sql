@@ -1,0 +1,23 @@
+-- Groundwater plus surface water against the total series per unit and year.
+WITH cells AS (
+    SELECT dataset, source_row, year, month, lpad(trim(replace(huc12, '"', '')), CAST(greatest(length(trim(replace(huc12, '"', ''))), 12) AS INTEGER), '0') AS huc12, CASE WHEN rate IS NULL OR isnan(rate) OR rate IN (999, 888) THEN NULL ELSE rate END AS rate, day(last_day(make_date(year, month, 1))) AS days
+    FROM watershed_rates
+), cal AS (
+    SELECT dataset, year, count(*) AS n_lines, count(DISTINCT month) AS n_months, sum(days) AS denom,
+           arg_min(month, source_row) AS first_month, arg_min(days, source_row) AS first_days
+    FROM (SELECT dataset, source_row, min(year) AS year, min(month) AS month, min(days) AS days FROM cells GROUP BY dataset, source_row)
+    GROUP BY dataset, year
+), annual AS (
+    SELECT c.dataset, c.huc12, c.year,
+           round_even(coalesce(sum(c.rate * c.days), 0) / any_value(cal.denom) * 10000, 0) / 10000 AS annual_rate
+    FROM cells c JOIN cal ON c.dataset = cal.dataset AND c.year = cal.year
+    GROUP BY c.dataset, c.huc12, c.year
+), g AS (
+    SELECT substr(dataset, 1, 2) AS family, huc12, year,
+           max(annual_rate) FILTER (WHERE dataset LIKE '%_gw') AS gw,
+           max(annual_rate) FILTER (WHERE dataset LIKE '%_sw') AS sw,
+           max(annual_rate) FILTER (WHERE dataset LIKE '%_tot') AS tot
+    FROM annual WHERE dataset IN ('ir_wd_gw', 'ir_wd_sw', 'ir_wd_tot', 'ps_wd_gw', 'ps_wd_sw', 'ps_wd_tot')
+    GROUP BY ALL
+)
+SELECT family, huc12, year, gw, sw, tot, tot - (coalesce(gw, 0) + coalesce(sw, 0)) AS diff FROM g WHERE tot IS NOT NULL

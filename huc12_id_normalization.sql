@@ -1,0 +1,11 @@
+-- Every raw watershed id of the fact tables and its 12-digit form.
+WITH ids AS (
+    SELECT raw_id, bool_or(r) AS in_rates, bool_or(v) AS in_volumes FROM (
+        SELECT huc12 AS raw_id, true AS r, false AS v FROM watershed_rates
+        UNION ALL SELECT huc12, false, true FROM supply_volumes) WHERE raw_id IS NOT NULL GROUP BY raw_id
+), d AS (
+    SELECT *, regexp_extract(trim(replace(raw_id, '"', '')), '^([0-9]+)(\.[0-9]+)?$', 1) AS digits FROM ids
+)
+SELECT raw_id, CASE WHEN length(digits) BETWEEN 1 AND 12 THEN lpad(digits, 12, '0') END AS huc12,
+       length(digits) BETWEEN 1 AND 12 AS valid, in_rates, in_volumes
+FROM d

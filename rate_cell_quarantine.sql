@@ -1,0 +1,8 @@
+-- Rate cells failing a validation rule, with the first rule failed.
+SELECT * FROM (
+    SELECT dataset, source_row, huc12, year, month, rate,
+           CASE WHEN NOT regexp_full_match(trim(replace(huc12, '"', '')), '[0-9]{11,12}') THEN 'bad_id'
+                WHEN month IS NULL OR month NOT BETWEEN 1 AND 12 THEN 'bad_month'
+                WHEN rate IS NULL THEN 'empty' WHEN isnan(rate) THEN 'nan'
+                WHEN rate IN (999, 888) THEN 'no_data_code' WHEN rate < 0 THEN 'negative' END AS reason
+    FROM watershed_rates) WHERE reason IS NOT NULL

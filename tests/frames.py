@@ -28,6 +28,8 @@ def _norm(v):
         return tuple(v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
+        return v.tz_convert("UTC").tz_localize(None)
     try:
         if pd.isna(v):
             return None

@@ -1,0 +1,20 @@
+-- Per series and year: unit annual rates lost outside the state crosswalk.
+WITH cells AS (
+    SELECT dataset, source_row, year, month, lpad(trim(replace(huc12, '"', '')), CAST(greatest(length(trim(replace(huc12, '"', ''))), 12) AS INTEGER), '0') AS huc12, CASE WHEN rate IS NULL OR isnan(rate) OR rate IN (999, 888) THEN NULL ELSE rate END AS rate, day(last_day(make_date(year, month, 1))) AS days
+    FROM watershed_rates
+), cal AS (
+    SELECT dataset, year, count(*) AS n_lines, count(DISTINCT month) AS n_months, sum(days) AS denom,
+           arg_min(month, source_row) AS first_month, arg_min(days, source_row) AS first_days
+    FROM (SELECT dataset, source_row, min(year) AS year, min(month) AS month, min(days) AS days FROM cells GROUP BY dataset, source_row)
+    GROUP BY dataset, year
+), annual AS (
+    SELECT c.dataset, c.huc12, c.year,
+           round_even(coalesce(sum(c.rate * c.days), 0) / any_value(cal.denom) * 10000, 0) / 10000 AS annual_rate
+    FROM cells c JOIN cal ON c.dataset = cal.dataset AND c.year = cal.year
+    GROUP BY c.dataset, c.huc12, c.year
+), f AS (
+    SELECT a.*, a.huc12 NOT IN (SELECT huc12 FROM state_crosswalk) AS outside FROM annual a
+)
+SELECT dataset, year, count(*) AS n_units, count(*) FILTER (WHERE outside) AS n_outside,
+       coalesce(sum(annual_rate), 0.0) AS total_rate, coalesce(sum(annual_rate) FILTER (WHERE outside), 0.0) AS outside_rate
+FROM f GROUP BY dataset, year
