@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from hydroroll.sources.tables import WATER_TABLES, table_path
@@ -22,6 +23,9 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, np.generic):
+        v = v.item()
+        return None if isinstance(v, float) and math.isnan(v) else v
     if hasattr(v, "tolist"):
         return tuple(v.tolist())
     if isinstance(v, (list, tuple)):
