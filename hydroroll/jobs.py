@@ -312,3 +312,26 @@ def county_total_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
 def irrigation_state_county_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return analysis.irrigation_state_county_reconciliation(t.watershed_rates, t.state_crosswalk, t.irrigation_crosswalk, t.county_layer)
+
+
+# --- whole conversions ----------------------------------------------------------
+
+
+def state_conversion_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """All twelve state datasets; with ``out_dir`` also writes the twelve
+    reports and layers there, restartably."""
+    from hydroroll.plans.runs import convert_states
+
+    if out_dir is None:
+        return state_results(spark, folder)
+    return convert_states(spark, folder, out_dir)
+
+
+def county_conversion_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """All five county datasets; with ``out_dir`` also writes the five reports
+    and layers there, restartably."""
+    from hydroroll.plans.runs import convert_counties
+
+    if out_dir is None:
+        return county.county_names(_t(spark, folder).county_layer) and county_results(spark, folder)
+    return convert_counties(spark, folder, out_dir)
