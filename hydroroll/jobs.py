@@ -333,5 +333,6 @@ def county_conversion_run(spark: SparkSession, folder: str, out_dir: str | None
     from hydroroll.plans.runs import convert_counties
 
     if out_dir is None:
-        return county.county_names(_t(spark, folder).county_layer) and county_results(spark, folder)
+        county.county_names(_t(spark, folder).county_layer)
+        return county_results(spark, folder)
     return convert_counties(spark, folder, out_dir)
