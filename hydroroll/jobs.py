@@ -336,3 +336,13 @@ def county_conversion_run(spark: SparkSession, folder: str, out_dir: str | None
         county.county_names(_t(spark, folder).county_layer)
         return county_results(spark, folder)
     return convert_counties(spark, folder, out_dir)
+
+
+# --- exports ----------------------------------------------------------------------
+
+
+def unit_matrix_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-by-unit matrix of the unit annual rates of every series."""
+    from hydroroll.plans.export import annual_unit_matrix
+
+    return annual_unit_matrix(state.unit_annual_rates(_t(spark, folder).watershed_rates))

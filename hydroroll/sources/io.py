@@ -114,29 +114,39 @@ def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     writer.parquet(path)
 
 
-def write_wide_series_csv(cells: DataFrame, path: str, unit: str = "huc12", value: str = "rate") -> None:
+def write_wide_series_csv(
+    cells: DataFrame,
+    path: str,
+    unit: str = "huc12",
+    value: str = "rate",
+    line: str | None = None,
+) -> None:
     """Write long (unit, year, month, value) cells as a month-by-unit CSV.
 
     The header lists the unit ids in ascending order; each line holds one
-    (year, month) with its values in header order, empty where a unit has no
-    value. Lines are built on the executors from the cells of their month,
-    so the width is limited only by the size of one line.
+    (year, month), or one ``line`` id when given (so repeated months stay
+    separate lines), with its values in header order and empty fields where
+    a unit has no value. Lines are assembled on the executors from the cells
+    of that line, so the width is limited only by the size of one line.
     """
-    units = cells.select(unit).distinct()
-    ranked = units.select(unit, (F.row_number().over(Window.orderBy(unit)) - 1).alias("_i"))
-    width = units.count()
+    keys = [line, "year", "month"] if line else ["year", "month"]
+    ranked = cells.select(unit).distinct().select(unit, (F.row_number().over(Window.orderBy(unit)) - 1).alias("_i"))
+    width = ranked.count()
     text = F.when(F.col(value).isNull(), F.lit("")).otherwise(F.col(value).cast("string"))
     per_line = (
         cells.join(ranked, unit)
-        .groupBy("year", "month")
+        .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("_i", text.alias("_v")))).alias("_m"))
     )
     slots = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.coalesce(F.element_at("_m", i), F.lit("")))
     body = per_line.select(
-        F.col("year"), F.col("month"), F.concat_ws(",", F.col("year").cast("string"), F.col("month").cast("string"), F.array_join(slots, ",")).alias("value")
+        *keys,
+        F.concat_ws(",", F.col("year").cast("string"), F.col("month").cast("string"), F.array_join(slots, ",")).alias("value"),
     )
-    header = ranked.agg(F.concat_ws(",", F.lit("year"), F.lit("month"), F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_i", unit))), lambda s: s[unit]), ",")).alias("value"))
-    out = header.select(F.lit(0).alias("_o"), F.lit(0).alias("year"), F.lit(0).alias("month"), "value").unionByName(
-        body.select(F.lit(1).alias("_o"), "year", "month", "value")
+    ids = F.transform(F.array_sort(F.collect_list(F.struct("_i", unit))), lambda s: s[unit])
+    header = ranked.agg(F.concat_ws(",", F.lit("year"), F.lit("month"), F.array_join(ids, ",")).alias("value"))
+    order = [F.lit(0).cast("long").alias(k) for k in keys]
+    out = header.select(F.lit(0).alias("_o"), *order, "value").unionByName(
+        body.select(F.lit(1).alias("_o"), *[F.col(k).cast("long").alias(k) for k in keys], "value")
     )
-    out.orderBy("_o", "year", "month").select("value").coalesce(1).write.mode("overwrite").text(path)
+    out.orderBy("_o", *keys).select("value").coalesce(1).write.mode("overwrite").text(path)
