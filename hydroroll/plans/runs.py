@@ -4,7 +4,7 @@ A run first writes the long results of every dataset once, as a Parquet
 table under the output folder; all reports and layers are then derived
 from that table, so the conversion itself runs once however many outputs
 there are, and the lineage of each output is short. Every output is a
-separate Spark write whose ``_SUCCESS`` marker is written last; a rerun after
+separate Spark write followed by a ``_DONE`` marker; a rerun after
 a stop skips complete outputs and rewrites the rest, which gives identical
 files because every output is a deterministic function of the inputs.
 """
@@ -53,11 +53,21 @@ def validate_schema(df: DataFrame, table: str) -> None:
         raise ValueError(f"{table}: " + "; ".join(problems))
 
 
+DONE_MARKER = "_DONE"
+
+
 def _write_once(spark: SparkSession, path: str, make: Callable[[], DataFrame], writer: Callable[[DataFrame, str], None]) -> bool:
-    """Write ``make()`` to ``path`` unless a complete output is there already."""
-    if fs.is_complete(spark, path):
+    """Write ``make()`` to ``path`` unless a complete output is there already.
+
+    Part files get stable names and a ``_DONE`` marker is written last, so an
+    output is either complete with its final names or rewritten on rerun.
+    """
+    marker = path.rstrip("/") + "/" + DONE_MARKER
+    if fs.exists(spark, marker):
         return False
     writer(make(), path)
+    fs.stabilize_part_names(spark, path)
+    fs.write_text(spark, marker, "")
     return True
 
 

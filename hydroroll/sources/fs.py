@@ -60,3 +60,19 @@ def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created earlier in the same run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def stabilize_part_names(spark: SparkSession, path: str) -> None:
+    """Rename the part files of a finished Spark write from
+    ``part-00000-<job uuid>-c000.csv`` to ``part-00000.csv``, so that a
+    rewrite of the same data gives files of the same names."""
+    import re
+
+    fs_, root = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    pattern = re.compile(r"^(part-\d+)-[0-9a-f-]{36}-c\d+(\..+)$")
+    for status in fs_.listStatus(root):
+        name = status.getPath().getName()
+        m = pattern.match(name)
+        if m:
+            fs_.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(root, m.group(1) + m.group(2)))
