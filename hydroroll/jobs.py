@@ -63,7 +63,9 @@ def state_annual_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_map_layer(spark: SparkSession, folder: str) -> DataFrame:
-    return state.state_map_layer(state_results(spark, folder), _t(spark, folder).state_layer)
+    t = _t(spark, folder)
+    periods = state.state_periods(t.watershed_rates, t.supply_volumes)
+    return state.state_map_layer(state_results(spark, folder), t.state_layer, periods)
 
 
 def state_monthly_profile(spark: SparkSession, folder: str) -> DataFrame:

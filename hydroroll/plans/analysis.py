@@ -164,9 +164,18 @@ def state_top_withdrawals(state_results: DataFrame, k: int = 5) -> DataFrame:
 
 
 def state_year_change(state_results: DataFrame) -> DataFrame:
-    """Change of each state's value from the previous calendar year."""
-    prev = state_results.select("dataset", "stusps", (F.col("year") + 1).alias("year"), F.col("value").alias("prev"))
-    joined = state_results.select("dataset", "stusps", "year", "value").join(prev, ["dataset", "stusps", "year"], "left")
+    """Change of each state's value from the previous calendar year.
+
+    One pass with ``lag`` over (dataset, state) windows; each window holds
+    one row per year, so its size is bounded by the number of years. The
+    previous row counts only when it is exactly the year before.
+    """
+    w = Window.partitionBy("dataset", "stusps").orderBy("year")
+    lagged = state_results.select(
+        "dataset", "stusps", "year", "value",
+        F.lag("year").over(w).alias("_py"), F.lag("value").over(w).alias("_pv"),
+    )
+    joined = lagged.withColumn("prev", F.when(F.col("_py") == F.col("year") - 1, F.col("_pv")))
     change = F.col("value") - F.col("prev")
     return joined.select(
         "dataset", "stusps", "year", "value", "prev", change.alias("change"),

@@ -100,7 +100,10 @@ def unit_annual_rates_from_volumes(volumes: DataFrame, corrected: bool = False)
     calendar is the set of (year, month) pairs holding any monthly mean.
     """
     monthly = volume_unit_monthly_rates(volumes, mask_codes_first=corrected)
-    cal = month_calendar(monthly)
+    # A (year, month) holds a monthly mean exactly when some row with a
+    # readable unit has a rate; reading that from the rows needs no second
+    # shuffle of unit-months, only a distinct of months.
+    cal = month_calendar(volume_rows(volumes, corrected).where(F.col("rate").isNotNull()))
     m = F.col("mgd") if corrected else valid_measure("mgd")
     cells = monthly.select("huc12", "year", "month", m.alias("rate"), days_in_month("year", "month").alias("days"))
     annual = annual_day_weighted_mean(cells, cal, "huc12", "rate", group=())
@@ -126,11 +129,22 @@ def state_annual_report(results: DataFrame, years: Sequence[int] = REPORT_YEARS)
     return wide.orderBy("dataset", "stusps")
 
 
-def state_map_layer(results: DataFrame, layer: DataFrame) -> DataFrame:
+def state_periods(rates: DataFrame, volumes: DataFrame) -> DataFrame:
+    """(dataset, year) pairs of the state results, from the calendars only."""
+    lines = line_calendar(rates.select("dataset", "source_row", "year", "month")).select("dataset", "year")
+    _, cal = unit_annual_rates_from_volumes(volumes)
+    return lines.unionByName(cal.select("dataset", "year"))
+
+
+def state_map_layer(results: DataFrame, layer: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     """Every layer state for every (dataset, year) of the results, with its
-    value, NULL where the state has no result in the dataset."""
+    value, NULL where the state has no result in the dataset.
+
+    ``periods`` lists the (dataset, year) pairs; by default they are read
+    from ``results``, which is cheap when the results are a stored table.
+    """
     shapes = layer.select("stusps", "state_name", "geometry")
-    periods = results.select("dataset", "year").distinct()
+    periods = (results if periods is None else periods).select("dataset", "year").distinct()
     grid = dense_grid(shapes, periods)
     values = results.select("dataset", "stusps", "year", "value")
     return attach_geometry(grid, values, ["dataset", "stusps", "year"]).select(

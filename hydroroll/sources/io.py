@@ -47,11 +47,17 @@ def read_wide_series(
     line. ``source_row`` grows with the line's position in its file.
 
     The files are read as text, never through a CSV schema, so the width is
-    not limited by Spark's column cap or by planning cost: each line is split
-    and its cells exploded with their positions on the executors, and cell
-    positions are joined to the header's unit ids. The header table has one
-    row per column, so Spark broadcasts it; the few very long lines are
-    spread over ``partitions`` tasks before exploding.
+    not limited by Spark's column cap or by planning cost:
+
+    1. the header line of each file is exploded into (position, id) rows;
+    2. each data line takes its year and month from the header positions of
+       those fields (a tiny per-file table joined to the lines);
+    3. the few long lines are spread over ``partitions`` tasks and their
+       cells exploded with their positions;
+    4. positions are joined to the header ids. The header table has exactly
+       one row per column of the files, so its size is bounded by the file
+       width (about 5 MB for 100,000 columns) and it is broadcast; the cells
+       are never shuffled.
     """
     id_cols = [c.lower() for c in id_cols]
     lines = spark.read.text(path).select(
@@ -60,26 +66,35 @@ def read_wide_series(
         F.split(F.col("value"), ",").alias("_cells"),
     )
     first = F.lower(F.trim(F.translate(F.col("_cells")[0], "\"'", "")))
-    header = lines.where(first == F.lit(id_cols[0])).select(
-        "source_file", F.posexplode("_cells").alias("_pos", "_name")
-    ).select("source_file", "_pos", F.trim(F.translate("_name", '"', "")).alias("_name"))
-    names = header.withColumn("_lname", F.lower("_name"))
-    data = lines.where(first != F.lit(id_cols[0]))
+    is_header = first == F.lit(id_cols[0])
+    header = (
+        lines.where(is_header)
+        .select("source_file", F.posexplode("_cells").alias("_pos", "_name"))
+        .select("source_file", "_pos", F.trim(F.translate("_name", '"', "")).alias("_name"))
+    )
+    lname = F.lower("_name")
+    positions = header.groupBy("source_file").agg(*[F.max(F.when(lname == c, F.col("_pos"))).alias(f"_p_{c}") for c in id_cols])
+    units = header.where(~lname.isin(*id_cols)).select("source_file", "_pos", F.col("_name").alias(unit))
+
+    def field(c):
+        cell = F.element_at("_cells", F.col(f"_p_{c}") + 1)
+        return F.trim(F.translate(cell, '"', "")).try_cast("double").try_cast("int").alias(c)
+
+    data = lines.where(~is_header).join(F.broadcast(positions), "source_file")
+    data = data.select("source_file", "source_row", *[field(c) for c in id_cols], "_cells")
     if partitions is None:
         partitions = spark.sparkContext.defaultParallelism
-    data = data.repartition(partitions, "source_row")
-    cells = data.select("source_file", "source_row", F.posexplode("_cells").alias("_pos", "_cell"))
-    labelled = cells.join(names, ["source_file", "_pos"])
-    keys = labelled.where(F.col("_lname").isin(*id_cols)).groupBy("source_file", "source_row").agg(
-        *[F.max(F.when(F.col("_lname") == c, F.trim(F.col("_cell")).try_cast("double"))).try_cast("int").alias(c) for c in id_cols]
+    cells = data.repartition(partitions, "source_row").select(
+        "source_file", "source_row", *id_cols, F.posexplode("_cells").alias("_pos", "_cell")
     )
-    values = labelled.where(~F.col("_lname").isin(*id_cols)).select(
+    values = cells.join(F.broadcast(units), ["source_file", "_pos"])
+    return values.select(
         "source_file",
         "source_row",
-        F.col("_name").alias(unit),
+        unit,
+        *id_cols,
         F.trim(F.translate("_cell", '"', "")).try_cast("double").alias(value),
     )
-    return values.join(keys, ["source_file", "source_row"]).select("source_file", "source_row", unit, *id_cols, value)
 
 
 def read_layer(spark: SparkSession, path: str, rename: Mapping[str, str] | None = None) -> DataFrame:
