@@ -348,3 +348,11 @@ def unit_matrix_export(spark: SparkSession, folder: str) -> DataFrame:
     from hydroroll.plans.export import annual_unit_matrix
 
     return annual_unit_matrix(state.unit_annual_rates(_t(spark, folder).watershed_rates))
+
+
+def state_groundwater_share(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.state_groundwater_share(state_annual_from_rates(spark, folder))
+
+
+def county_irrigation_consumed_share(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.county_irrigation_consumed_share(county_irrigation_corrected(spark, folder))

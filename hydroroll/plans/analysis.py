@@ -268,3 +268,31 @@ def irrigation_state_county_reconciliation(rates: DataFrame, state_crosswalk: Da
     )
     agg = states.unionByName(counties).groupBy("stusps", "year").agg(F.sum("s").alias("state_value"), F.sum("c").alias("county_value"))
     return agg.withColumn("diff", F.col("state_value") - F.col("county_value"))
+
+
+def state_groundwater_share(state_results: DataFrame) -> DataFrame:
+    """Groundwater share of irrigation and public-supply withdrawals per state
+    and year: gw / (gw + sw), NULL when a part is absent or the sum is 0.0."""
+    fam = F.substring("dataset", 1, 2)
+    part = F.element_at(F.split("dataset", "_"), -1)
+    agg = (
+        state_results.where(F.col("dataset").isin("ir_wd_gw", "ir_wd_sw", "ps_wd_gw", "ps_wd_sw"))
+        .groupBy(fam.alias("family"), "stusps", "year")
+        .agg(
+            F.sum(F.when(part == "gw", F.col("value"))).alias("gw"),
+            F.sum(F.when(part == "sw", F.col("value"))).alias("sw"),
+        )
+    )
+    total = F.col("gw") + F.col("sw")
+    return agg.withColumn("gw_share", F.when(total != 0.0, F.col("gw") / total))
+
+
+def county_irrigation_consumed_share(irrigation_results: DataFrame) -> DataFrame:
+    """Consumed share of irrigation withdrawals per county and year from the
+    county irrigation results: ir_cu / ir_wd_tot, NULL when either is absent
+    or the withdrawal is 0.0."""
+    agg = irrigation_results.groupBy("county_geoid", "county", "year").agg(
+        F.sum(F.when(F.col("dataset") == "ir_cu", F.col("wdmgd"))).alias("cu"),
+        F.sum(F.when(F.col("dataset") == "ir_wd_tot", F.col("wdmgd"))).alias("wd"),
+    )
+    return agg.withColumn("ratio", F.when(F.col("wd") != 0.0, F.col("cu") / F.col("wd")))
