@@ -1,6 +1,6 @@
 """Analyses built on the conversion results: sector totals, ratios, rankings,
 year-over-year change, reconciliations between conversions, and the size of
-the known biases of the published formulas."""
+the known biases of the default formulas."""
 
 from __future__ import annotations
 
@@ -203,7 +203,7 @@ def county_namesake_inflation(plants: DataFrame, county_layer: DataFrame) -> Dat
 
 
 def supply_consumption_overcount(volumes: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Published county supply consumption against the weighted annual mean."""
+    """Default county supply consumption against the weighted annual mean."""
     from hydroroll.plans.county import county_supply_consumption, county_supply_consumption_corrected
 
     corrected = county_supply_consumption_corrected(volumes, crosswalk).select("state", "county", "year", F.col("cumgd").alias("corrected"))

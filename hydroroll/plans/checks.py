@@ -6,7 +6,7 @@ lost their leading zero, months repeated or missing in a series file,
 no-data codes that escape masking, repeated records and revisions.
 
 All checks are group-bys and joins against small dimensions; none collects
-data to the driver.
+data to the Spark driver.
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ reduced with map-side partial sums and the joins only see small, skew-free
 inputs. The county layer and crosswalks are dimensions; adaptive execution
 broadcasts them when their measured size allows and shuffles otherwise.
 
-Default functions reproduce the published county arithmetic; the
+Default functions keep the established county formulas (name-only keys,
+unweighted consumption, first-month divisor); the
 ``*_corrected`` variants key counties on state and name (or id), weight
 service-area consumption by its share, pad watershed ids and use the true
 day-weighted annual mean.

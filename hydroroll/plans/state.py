@@ -9,7 +9,7 @@ Plan shape (for every series at once, ``dataset`` being a grouping key):
 4. join the per-unit annual rates with the crosswalk (small dimension);
 5. one shuffle on (dataset, state, year), densified with zero rows.
 
-No step collects data to the driver, and the annual step reduces every
+No step collects data to the Spark driver, and the annual step reduces every
 unit's cells to one row per year before any join, so a busy unit never
 skews a join.
 """

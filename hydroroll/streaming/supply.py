@@ -42,7 +42,7 @@ COUNTY_WD = StructType(
 
 
 class SupplyConsumption:
-    """County supply consumption (published arithmetic) from volume batches."""
+    """County supply consumption (default formulas) from volume batches."""
 
     def __init__(self, spark: SparkSession, root: str, crosswalk: DataFrame):
         self.store = VersionedStore(spark, root)

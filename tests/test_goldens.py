@@ -1,4 +1,4 @@
-"""Worked examples of every conversion, in the published and corrected modes."""
+"""Worked examples of every conversion, in the default and corrected modes."""
 
 import pytest
 from pyspark.sql import functions as F
