@@ -362,7 +362,7 @@ def namesake_counties(county_layer: DataFrame) -> DataFrame:
     )
 
 
-def _version_key(desc: bool = True):
+def _version_key():
     """Order of versions of a system-year: loaded_at, then pop, then per-capita,
     NULL and NaN lowest."""
 

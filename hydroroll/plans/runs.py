@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, BinaryType
 
 from hydroroll.operators.crosswalk import attach_geometry
-from hydroroll.operators.reshape import pivot_years, pivot_years_multi, sort_report
+from hydroroll.operators.reshape import pivot_years, sort_report
 from hydroroll.plans import county, state
 from hydroroll.plans.cells import PLANT_YEARS, REPORT_YEARS, STATE_DATASETS
 from hydroroll.plans.checks import assert_layers_unique
@@ -160,10 +160,18 @@ def convert_counties(spark: SparkSession, folder: str, out_dir: str) -> DataFram
     return results
 
 
+def convert_datasets(spark: SparkSession, folder: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both conversions over one folder of tables, sharing its layers:
+    state outputs under ``out_dir/states``, county outputs under
+    ``out_dir/counties``. Stops before writing when the layers are not unique."""
+    check_layers(spark, folder)
+    return convert_states(spark, folder, os.path.join(out_dir, "states")), convert_counties(spark, folder, os.path.join(out_dir, "counties"))
+
+
 def check_layers(spark: SparkSession, folder: str) -> None:
     """Stop with an error when a boundary layer has duplicate keys."""
     t = Tables(spark, folder)
     assert_layers_unique(t.state_layer, t.county_layer)
 
 
-__all__ = ["REQUIRED", "check_layers", "convert_counties", "convert_states", "pivot_years_multi", "validate_schema"]
+__all__ = ["REQUIRED", "check_layers", "convert_counties", "convert_datasets", "convert_states", "validate_schema"]

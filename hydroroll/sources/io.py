@@ -61,7 +61,7 @@ def read_wide_series(
     """
     id_cols = [c.lower() for c in id_cols]
     lines = spark.read.text(path).select(
-        F.input_file_name().alias("source_file"),
+        F.col("_metadata.file_path").alias("source_file"),
         F.monotonically_increasing_id().alias("source_row"),
         F.split(F.col("value"), ",").alias("_cells"),
     )
@@ -145,6 +145,8 @@ def write_wide_series_csv(
     of that line, so the width is limited only by the size of one line.
     """
     keys = [line, "year", "month"] if line else ["year", "month"]
+    # Header positions: one row per unit, ranked in one task. The header is a
+    # single line of the file, so this is bounded by the file's width.
     ranked = cells.select(unit).distinct().select(unit, (F.row_number().over(Window.orderBy(unit)) - 1).alias("_i"))
     width = ranked.count()
     text = F.when(F.col(value).isNull(), F.lit("")).otherwise(F.col(value).cast("string"))

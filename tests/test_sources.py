@@ -63,3 +63,17 @@ def test_layer_round_trip(spark, scratch):
     back = read_layer(spark, os.path.join(scratch, "layer"), {"name": "county"})
     assert "county" in back.columns
     assert sorted(bytes(r.geometry) for r in back.collect()) == sorted(bytes(r.geometry) for r in layer.collect())
+
+
+def test_wide_series_beyond_csv_column_cap(spark, scratch):
+    # 30,000 unit columns: more than Spark's CSV reader accepts by default.
+    n = 30_000
+    ids = [f"{10100000000 + i:012d}" for i in range(n)]
+    path = os.path.join(scratch, "wide.csv")
+    with open(path, "w") as f:
+        f.write("year,month," + ",".join(ids) + "\n")
+        for m in range(1, 4):
+            f.write(f"2001,{m}," + ",".join(str(m) for _ in range(n)) + "\n")
+    cells = read_wide_series(spark, path)
+    agg = cells.groupBy("month").agg(F.count("*").alias("n"), F.sum("rate").alias("s"), F.countDistinct("huc12").alias("u")).orderBy("month").collect()
+    assert [(r.month, r.n, r.s, r.u) for r in agg] == [(m, n, float(m * n), n) for m in range(1, 4)]
