@@ -200,17 +200,23 @@ def sentinel_mask_counts(rates: DataFrame) -> DataFrame:
 
 def late_arrivals(rates: DataFrame, late_days: int = 90) -> DataFrame:
     """Per (dataset, year): cells, cells arriving over ``late_days`` after the
-    first cell of their line, and the longest such delay in whole days."""
-    first = rates.groupBy("dataset", "source_row").agg(F.min("loaded_at").alias("_first"))
+    first cell of their line, and the longest such delay in whole days.
+
+    Cells are first counted per (line, arrival time) with map-side partial
+    aggregation; the cells of a line arrive in a few deliveries, so only a
+    few rows per line meet the per-line first arrival, however many cells a
+    line holds.
+    """
+    arrivals = rates.groupBy("dataset", "source_row", "year", "loaded_at").agg(F.count("*").alias("_n"))
+    first = arrivals.groupBy("dataset", "source_row").agg(F.min("loaded_at").alias("_first"))
     delay = F.col("loaded_at").cast("double") - F.col("_first").cast("double")
     late = delay > F.lit(late_days * 86400.0)
     return (
-        rates.select("dataset", "source_row", "year", "loaded_at")
-        .join(first, ["dataset", "source_row"])
+        arrivals.join(first, ["dataset", "source_row"])
         .groupBy("dataset", "year")
         .agg(
-            F.count("*").alias("n_cells"),
-            _count_if(late).alias("n_late"),
+            F.sum("_n").alias("n_cells"),
+            F.coalesce(F.sum(F.when(late, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_late"),
             F.coalesce(F.max(F.when(late, F.floor(delay / 86400.0))), F.lit(0)).cast("bigint").alias("max_delay_days"),
         )
     )
