@@ -38,9 +38,16 @@ STATE_TOTALS = StructType(
 )
 
 
+PARTS = ("dataset", "year")
+
+
 class RateTotals:
     """Unit annual rates (and state totals when a crosswalk is given) kept
-    current from batches of watershed rate cells."""
+    current from batches of watershed rate cells.
+
+    Every table is partitioned by (dataset, year); a batch rewrites only the
+    partitions of the dataset-years its cells belong to.
+    """
 
     def __init__(self, spark: SparkSession, root: str, crosswalk: DataFrame | None = None):
         self.spark = spark
@@ -48,52 +55,67 @@ class RateTotals:
         self.crosswalk = crosswalk
 
     def unit_rates(self) -> DataFrame:
-        return self.store.read("unit_rates", UNIT_RATES)
+        return self.store.read("unit_rates", UNIT_RATES, PARTS)
 
     def state_totals(self) -> DataFrame:
-        return self.store.read("state_totals", STATE_TOTALS)
+        return self.store.read("state_totals", STATE_TOTALS, PARTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge one batch of cells; False when it was applied before."""
         if self.store.is_applied(batch_id):
             return False
         cells = rate_cells(batch).persist()
+        kept = [cells]
         try:
+            # The dataset-years of one batch: at most datasets x years rows.
+            replaced = [tuple(r) for r in cells.select(*PARTS).distinct().collect()]
+            if not replaced:
+                self.store.commit(batch_id, {})
+                return True
+            touched = F.broadcast(self.spark.createDataFrame(replaced, "dataset string, year int"))
             delta = cells.groupBy("dataset", "huc12", "year").agg(
                 F.sum(F.col("rate") * F.col("days")).alias("volume"), F.count("rate").alias("n_valid")
             )
             sums = (
-                self.store.read("unit_sums", UNIT_SUMS)
+                self.store.read("unit_sums", UNIT_SUMS, PARTS)
+                .join(touched, list(PARTS), "left_semi")
                 .unionByName(delta)
                 .groupBy("dataset", "huc12", "year")
                 .agg(F.sum("volume").alias("volume"), F.sum("n_valid").alias("n_valid"))
+                .persist()
             )
+            kept.append(sums)
             new_lines = cells.groupBy("dataset", "source_row").agg(
                 F.min("year").alias("year"), F.min("month").alias("month"), F.min("days").alias("days")
             )
-            lines = self.store.read("lines", LINES).unionByName(new_lines).dropDuplicates(["dataset", "source_row"])
-            touched = cells.select("dataset", "year").distinct()
-
-            cal = lines.join(touched, ["dataset", "year"], "left_semi").groupBy("dataset", "year").agg(F.sum("days").alias("denom_days"))
-            fresh = (
-                sums.join(touched, ["dataset", "year"], "left_semi")
-                .join(cal, ["dataset", "year"])
-                .select(
-                    "dataset", "huc12", "year",
-                    round_half_even(F.coalesce("volume", F.lit(0.0)) / F.col("denom_days")).alias("annual_rate"),
-                )
+            lines = (
+                self.store.read("lines", LINES, PARTS)
+                .join(touched, list(PARTS), "left_semi")
+                .unionByName(new_lines)
+                .dropDuplicates(["dataset", "source_row"])
+                .persist()
+            )
+            kept.append(lines)
+            cal = lines.groupBy("dataset", "year").agg(F.sum("days").alias("denom_days"))
+            rates = sums.join(cal, list(PARTS)).select(
+                "dataset", "huc12", "year",
+                round_half_even(F.coalesce("volume", F.lit(0.0)) / F.col("denom_days")).alias("annual_rate"),
             )
-            rates = self.unit_rates().join(touched, ["dataset", "year"], "left_anti").unionByName(fresh)
-            tables = {"unit_sums": sums, "lines": lines, "unit_rates": rates}
+            tables = {
+                "unit_sums": (sums, PARTS, replaced),
+                "lines": (lines, PARTS, replaced),
+                "unit_rates": (rates, PARTS, replaced),
+            }
             if self.crosswalk is not None:
-                totals = apportion(fresh, self.crosswalk, "huc12", "stusps", "frac2", "annual_rate", periods=touched).select(
+                totals = apportion(rates, self.crosswalk, "huc12", "stusps", "frac2", "annual_rate", periods=touched).select(
                     "dataset", "stusps", "year", "value"
                 )
-                tables["state_totals"] = self.state_totals().join(touched, ["dataset", "year"], "left_anti").unionByName(totals)
+                tables["state_totals"] = (totals, PARTS, replaced)
             self.store.commit(batch_id, tables)
             return True
         finally:
-            cells.unpersist()
+            for df in kept:
+                df.unpersist()
 
 
 def run_rate_stream(stream: DataFrame, totals: RateTotals, checkpoint: str, available_now: bool = True):

@@ -1,28 +1,40 @@
-"""Versioned tables that advance together, one commit per applied batch."""
+"""Versioned, partitioned tables that advance together, one commit per
+applied batch.
+
+Layout: ``root/<table>/v=<batch>/<partition columns>/part-*.parquet`` holds
+the partitions a batch rewrote; ``root/_commits/<batch>.json`` maps every
+table partition to the batch that last wrote it and is written last. A
+batch therefore rewrites only the partitions it touches (a late cell of
+2005 rewrites the 2005 partitions, nothing else), and a stop before the
+commit leaves the previous state in force.
+
+Reading a table is one Parquet scan of the version folders that still hold
+a current partition, joined to the small map of current (version,
+partition) pairs; the map is broadcast, so Spark prunes the files of
+superseded partitions (dynamic partition pruning) instead of reading them.
+"""
 
 from __future__ import annotations
 
 import json
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from hydroroll.sources import fs
 
+VERSION = "v"
 
-class VersionedStore:
-    """A folder of Parquet tables with batch-numbered versions.
 
-    ``root/<table>/v<batch>`` holds a version; ``root/_commits/<batch>.json``
-    lists the version of every table after that batch and is written last.
-    Readers use the highest commit, so a stop mid-batch is invisible.
-    """
+class VersionedStore:
+    """Tables partitioned by a few key columns, versioned per batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: list[str] = []
 
     def _commit_dir(self) -> str:
         return os.path.join(self.root, "_commits")
@@ -31,33 +43,49 @@ class VersionedStore:
         ids = [int(n.split(".")[0]) for n in fs.list_names(self.spark, self._commit_dir()) if n.endswith(".json")]
         return max(ids) if ids else None
 
-    def _versions(self) -> dict[str, int]:
+    def _state(self) -> dict:
         last = self.last_committed()
         if last is None:
             return {}
         return json.loads(fs.read_text(self.spark, os.path.join(self._commit_dir(), f"{last}.json")))
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        """The committed version of ``table``, or an empty frame."""
-        v = self._versions().get(table)
-        if v is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(os.path.join(self.root, table, f"v{v}"))
-
     def is_applied(self, batch_id: int) -> bool:
         last = self.last_committed()
         return last is not None and batch_id <= last
 
-    def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
-        """Write new versions of ``tables`` and then the commit record.
+    def read(self, table: str, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
+        """The committed rows of ``table`` (empty before the first commit)."""
+        entry = self._state().get(table)
+        if not entry:
+            return self.spark.createDataFrame([], schema)
+        pschema = StructType([StructField(VERSION, IntegerType())] + [schema[c] for c in partition_by])
+        current = self.spark.createDataFrame([tuple(row) for row in entry], pschema)
+        data_fields = [f for f in schema.fields if f.name not in partition_by]
+        full = StructType(data_fields + [StructField(VERSION, IntegerType())] + [schema[c] for c in partition_by])
+        base = os.path.join(self.root, table)
+        # Only the version folders that still hold a current partition are
+        # listed, so reads do not grow with the number of past batches.
+        versions = sorted({row[0] for row in entry})
+        paths = [os.path.join(base, f"{VERSION}={v}") for v in versions if fs.exists(self.spark, os.path.join(base, f"{VERSION}={v}"))]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(full).option("basePath", base).parquet(*paths)
+        return rows.join(F.broadcast(current), [VERSION, *partition_by]).select(*schema.fieldNames())
+
+    def commit(self, batch_id: int, tables: dict[str, tuple[DataFrame, Sequence[str], list[tuple]]]) -> None:
+        """Write the rewritten partitions of each table, then the commit record.
 
-        Each new version is computed from the previous committed versions
-        read from Parquet, so the lineage of every batch stays short.
+        ``tables`` maps a name to (rows of the rewritten partitions, partition
+        columns, the partition values those rows replace). Every listed
+        partition now points at this batch, even when it has no rows left.
         """
-        versions = self._versions()
-        for name, df in tables.items():
-            path = os.path.join(self.root, name, f"v{batch_id}")
-            df.write.mode("overwrite").parquet(path)
-            self._written.append(path)
-            versions[name] = batch_id
-        fs.write_text(self.spark, os.path.join(self._commit_dir(), f"{batch_id}.json"), json.dumps(versions, sort_keys=True))
+        state = self._state()
+        for name, (df, partition_by, replaced) in tables.items():
+            path = os.path.join(self.root, name, f"{VERSION}={batch_id}")
+            # One task per partition value writes that partition's file.
+            df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+            entry = {tuple(row[1:]): row[0] for row in state.get(name, [])}
+            for key in replaced:
+                entry[tuple(key)] = batch_id
+            state[name] = sorted([v, *k] for k, v in entry.items())
+        fs.write_text(self.spark, os.path.join(self._commit_dir(), f"{batch_id}.json"), json.dumps(state, sort_keys=True))

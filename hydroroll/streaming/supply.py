@@ -41,37 +41,50 @@ COUNTY_WD = StructType(
 )
 
 
+YEAR = ("year",)
+
+
+def _touched_years(spark: SparkSession, df: DataFrame) -> tuple[list[tuple], DataFrame]:
+    """The years of one batch, as values and as a broadcast frame."""
+    years = [tuple(r) for r in df.select("year").distinct().collect()]
+    return years, F.broadcast(spark.createDataFrame(years, "year int"))
+
+
 class SupplyConsumption:
-    """County supply consumption (default formulas) from volume batches."""
+    """County supply consumption (default formulas) from volume batches;
+    tables partitioned by year."""
 
     def __init__(self, spark: SparkSession, root: str, crosswalk: DataFrame):
+        self.spark = spark
         self.store = VersionedStore(spark, root)
         self.links = crosswalk.select("wsa_agidf", F.col("name").alias("county"), F.col("state_name").alias("state"))
 
     def result(self) -> DataFrame:
-        return self.store.read("county_cu", COUNTY_CU)
+        return self.store.read("county_cu", COUNTY_CU, YEAR)
 
     def apply(self, batch: DataFrame, batch_id: int) -> bool:
         if self.store.is_applied(batch_id):
             return False
-        delta = service_area_rows(batch).groupBy("wsa_agidf", "year").agg(F.sum("rate").alias("r"))
-        sums = (
-            self.store.read("area_sums", AREA_SUMS)
-            .unionByName(delta)
-            .groupBy("wsa_agidf", "year")
-            .agg(F.sum("r").alias("r"))
-        )
-        touched = delta.select("year").distinct()
-        fresh = (
-            sums.join(touched, "year", "left_semi")
-            .join(self.links, "wsa_agidf")
-            .groupBy("county", "year")
-            .agg((zero_sum("r") / F.lit(1_000_000.0)).alias("cumgd"), F.min("state").alias("state"))
-            .select("county", "year", "state", "cumgd")
-        )
-        county = self.result().join(touched, "year", "left_anti").unionByName(fresh)
-        self.store.commit(batch_id, {"area_sums": sums, "county_cu": county})
-        return True
+        delta = service_area_rows(batch).groupBy("wsa_agidf", "year").agg(F.sum("rate").alias("r")).persist()
+        try:
+            replaced, touched = _touched_years(self.spark, delta)
+            sums = (
+                self.store.read("area_sums", AREA_SUMS, YEAR)
+                .join(touched, "year", "left_semi")
+                .unionByName(delta)
+                .groupBy("wsa_agidf", "year")
+                .agg(F.sum("r").alias("r"))
+            )
+            county = (
+                sums.join(self.links, "wsa_agidf")
+                .groupBy("county", "year")
+                .agg((zero_sum("r") / F.lit(1_000_000.0)).alias("cumgd"), F.min("state").alias("state"))
+                .select("county", "year", "state", "cumgd")
+            )
+            self.store.commit(batch_id, {"area_sums": (sums, YEAR, replaced), "county_cu": (county, YEAR, replaced)})
+            return True
+        finally:
+            delta.unpersist()
 
 
 def run_supply_consumption_stream(stream: DataFrame, target: SupplyConsumption, checkpoint: str):
@@ -88,22 +101,27 @@ def run_supply_consumption_stream(stream: DataFrame, target: SupplyConsumption,
 
 
 class SupplyWithdrawal:
-    """County-year withdrawals over the current version of each system-year."""
+    """County-year withdrawals over the current version of each system-year;
+    tables partitioned by year."""
 
     def __init__(self, spark: SparkSession, root: str, crosswalk: DataFrame):
+        self.spark = spark
         self.store = VersionedStore(spark, root)
         self.crosswalk = crosswalk
 
     def result(self) -> DataFrame:
-        return self.store.read("county_wd", COUNTY_WD)
+        return self.store.read("county_wd", COUNTY_WD, YEAR)
 
     def apply(self, batch: DataFrame, batch_id: int) -> bool:
         if self.store.is_applied(batch_id):
             return False
-        rows = batch.select("sys_id", "year", "pop", "est_per_capita", "loaded_at")
-        latest = latest_system_years(self.store.read("latest", LATEST).unionByName(rows)).drop("n_versions")
-        touched = rows.select("year").distinct()
-        fresh = county_supply_withdrawal_corrected(latest.join(touched, "year", "left_semi"), self.crosswalk)
-        county = self.result().join(touched, "year", "left_anti").unionByName(fresh.select("state", "county", "year", "wdgpd"))
-        self.store.commit(batch_id, {"latest": latest, "county_wd": county})
-        return True
+        rows = batch.select("sys_id", "year", "pop", "est_per_capita", "loaded_at").persist()
+        try:
+            replaced, touched = _touched_years(self.spark, rows)
+            previous = self.store.read("latest", LATEST, YEAR).join(touched, "year", "left_semi")
+            latest = latest_system_years(previous.unionByName(rows)).drop("n_versions")
+            county = county_supply_withdrawal_corrected(latest, self.crosswalk).select("state", "county", "year", "wdgpd")
+            self.store.commit(batch_id, {"latest": (latest, YEAR, replaced), "county_wd": (county, YEAR, replaced)})
+            return True
+        finally:
+            rows.unpersist()
