@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hydroroll.operators.aggregate import zero_sum
 
 
+
 def dense_grid(zones: DataFrame, periods: DataFrame) -> DataFrame:
     """Every zone paired with every period, for reports that list zeros.
 
@@ -45,7 +46,7 @@ def apportion(
     weight``. Crosswalk rows are matched exactly and count each time they
     occur; units outside the crosswalk are left out; weights are not
     rescaled. Every distinct zone of the crosswalk appears for every row of
-    ``periods``.
+    ``periods``; the facts must lie within those periods.
     """
     keys = list(period_keys)
     contrib = (
@@ -53,10 +54,16 @@ def apportion(
         .join(crosswalk.select(on, zone, weight), on)
         .select(*keys, zone, (F.col(weight) * F.col(value)).alias("_c"))
     )
-    sums = contrib.groupBy(*keys, zone).agg(zero_sum("_c").alias(out))
     zones = crosswalk.where(F.col(zone).isNotNull()).select(zone).distinct()
-    grid = dense_grid(zones, periods.select(*keys).distinct())
-    return grid.join(sums, [*keys, zone], "left").select(*keys, zone, F.coalesce(F.col(out), F.lit(0.0)).alias(out))
+    # A 0.0 row for every zone and period enters the same aggregation as the
+    # contributions, so zones that receive nothing sum to 0.0 without a
+    # second shuffle for an outer join.
+    zeros = dense_grid(zones, periods.select(*keys).distinct()).select(*keys, zone, F.lit(0.0).alias("_c"))
+    return (
+        zeros.unionByName(contrib.where(F.col(zone).isNotNull()))
+        .groupBy(*keys, zone)
+        .agg(F.sum("_c").alias(out))
+    )
 
 
 def apportion_by_year(
