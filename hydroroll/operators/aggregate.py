@@ -107,3 +107,45 @@ def first_by_group(df: DataFrame, keys: Sequence[str], col: str, order: str, out
 def smallest_by_group(df: DataFrame, keys: Sequence[str], col: str, out: str | None = None) -> DataFrame:
     """The smallest non-NULL value of ``col`` per group (NULL if none)."""
     return df.groupBy(*keys).agg(F.min(col).alias(out or col))
+
+
+def annual_of_monthly_means(
+    rows: DataFrame,
+    calendar: DataFrame,
+    unit: str,
+    rate: str,
+    group: Sequence[str] = (),
+    mask_codes: tuple[float, ...] = (),
+    out: str = "annual_rate",
+    places: int | None = 4,
+) -> DataFrame:
+    """Day-weighted annual mean of monthly means, in one aggregation.
+
+    For each (unit, year): m(month) = mean of the rows' rates in that month
+    (months without a rate are absent), optionally set missing when it equals
+    one of ``mask_codes``; ``sum(m x days) / calendar days``, rounded.
+
+    The twelve monthly means are kept as twelve (sum, count) pairs of a
+    single ``groupBy(unit, year)``, so the rows are combined map-side and
+    shuffled once, instead of once per month level and again per year.
+    """
+    m = F.col("month")
+    aggs = []
+    for k in range(1, 13):
+        in_k = F.when(m == k, F.col(rate))
+        aggs += [F.sum(in_k).alias(f"_s{k}"), F.count(in_k).alias(f"_n{k}")]
+    per = rows.groupBy(*group, unit, "year").agg(*aggs, F.count(rate).alias("_n")).where(F.col("_n") > 0)
+    terms = []
+    for k in range(1, 13):
+        mean = F.when(F.col(f"_n{k}") > 0, F.col(f"_s{k}") / F.col(f"_n{k}"))
+        if mask_codes:
+            mean = F.when(~mean.isin(*mask_codes), mean)
+        days = F.dayofmonth(F.last_day(F.make_date(F.col("year"), F.lit(k), F.lit(1))))
+        terms.append(mean * days)
+    present = F.filter(F.array(*terms), lambda x: x.isNotNull())
+    volume = F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x)
+    value = volume / F.col("denom_days")
+    if places is not None:
+        value = round_half_even(value, places)
+    cal = calendar.select(*group, "year", "denom_days")
+    return per.join(cal, [*group, "year"]).select(*group, unit, "year", value.alias(out))

@@ -21,9 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydroroll.functions.masks import valid_measure
+from hydroroll.functions.masks import NO_DATA_CODES
 from hydroroll.functions.units import days_in_month, round_half_even
-from hydroroll.operators.aggregate import annual_day_weighted_mean, mean_by_period
+from hydroroll.operators.aggregate import annual_day_weighted_mean, annual_of_monthly_means, mean_by_period
 from hydroroll.operators.calendar import line_calendar, month_calendar
 from hydroroll.operators.crosswalk import apportion, attach_geometry, dense_grid
 from hydroroll.operators.reshape import pivot_years
@@ -95,18 +95,17 @@ def volume_unit_monthly_rates(volumes: DataFrame, mask_codes_first: bool = False
 def unit_annual_rates_from_volumes(volumes: DataFrame, corrected: bool = False) -> tuple[DataFrame, DataFrame]:
     """Annual unit rates of the volume series and its calendar years.
 
-    The monthly means are masked for the exact codes afterwards (default) or
-    the raw volumes are masked before conversion (``corrected``). The
-    calendar is the set of (year, month) pairs holding any monthly mean.
+    Rows of a unit and month are averaged; the monthly means are masked for
+    the exact codes afterwards (default) or the raw volumes are masked before
+    conversion (``corrected``). The calendar is the set of (year, month)
+    pairs holding any monthly mean.
     """
-    monthly = volume_unit_monthly_rates(volumes, mask_codes_first=corrected)
+    rows = volume_rows(volumes, mask_codes_first=corrected).where(F.col("rate").isNotNull())
     # A (year, month) holds a monthly mean exactly when some row with a
-    # readable unit has a rate; reading that from the rows needs no second
-    # shuffle of unit-months, only a distinct of months.
-    cal = month_calendar(volume_rows(volumes, corrected).where(F.col("rate").isNotNull()))
-    m = F.col("mgd") if corrected else valid_measure("mgd")
-    cells = monthly.select("huc12", "year", "month", m.alias("rate"), days_in_month("year", "month").alias("days"))
-    annual = annual_day_weighted_mean(cells, cal, "huc12", "rate", group=())
+    # readable unit has a rate: a distinct of months, no unit-month shuffle.
+    cal = month_calendar(rows)
+    codes = () if corrected else NO_DATA_CODES
+    annual = annual_of_monthly_means(rows, cal, "huc12", "rate", mask_codes=codes)
     return annual.withColumn("dataset", F.lit(VOLUME_DATASET)), cal.withColumn("dataset", F.lit(VOLUME_DATASET))
 
 
