@@ -76,3 +76,31 @@ def test_withdrawal_upsert_replaces_revisions(spark, scratch):
     assert_same_rows(target.result().toPandas(), expected.select("state", "county", "year", "wdgpd").toPandas())
     got = {(r.county, r.state): r.wdgpd for r in target.result().collect()}
     assert abs(got[("Alpha", "AA")] - 0.9) < 1e-12
+
+
+def test_stop_before_commit_is_invisible_and_reapplied_once(spark, scratch, monkeypatch):
+    from hydroroll.sources import fs
+
+    rates = example_rates(spark)
+    xw = example_state_crosswalk(spark)
+    totals = RateTotals(spark, os.path.join(scratch, "store"), crosswalk=xw)
+    first, second = rates.where(F.col("year") == 2000), rates.where(F.col("year") == 2001)
+    assert totals.apply(first, 0)
+    real_write = fs.write_text
+
+    def stop_at_commit(session, path, text):
+        if "_commits" in path:
+            raise RuntimeError("stopped before the commit record")
+        real_write(session, path, text)
+
+    monkeypatch.setattr(fs, "write_text", stop_at_commit)
+    try:
+        totals.apply(second, 1)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(fs, "write_text", real_write)
+    assert totals.store.last_committed() == 0
+    assert_same_rows(totals.unit_rates().toPandas(), state.unit_annual_rates(first).toPandas())
+    assert totals.apply(second, 1)
+    assert_same_rows(totals.unit_rates().toPandas(), state.unit_annual_rates(rates).toPandas())
+    assert_same_rows(totals.state_totals().toPandas(), state.state_annual_from_rates(rates, xw).toPandas())
