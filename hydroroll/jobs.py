@@ -356,3 +356,14 @@ def state_groundwater_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def county_irrigation_consumed_share(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.county_irrigation_consumed_share(county_irrigation_corrected(spark, folder))
+
+
+def county_total_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return analysis.county_total_consumption(
+        t.plant_years, t.supply_volumes, t.watershed_rates, t.wsa_county_crosswalk, t.irrigation_crosswalk, t.county_layer, t.state_layer
+    )
+
+
+def unit_rate_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.unit_rate_trend(_t(spark, folder).watershed_rates)

@@ -296,3 +296,58 @@ def county_irrigation_consumed_share(irrigation_results: DataFrame) -> DataFrame
         F.sum(F.when(F.col("dataset") == "ir_wd_tot", F.col("wdmgd"))).alias("wd"),
     )
     return agg.withColumn("ratio", F.when(F.col("wd") != 0.0, F.col("cu") / F.col("wd")))
+
+
+def county_total_consumption(
+    plants: DataFrame,
+    volumes: DataFrame,
+    rates: DataFrame,
+    wsa_crosswalk: DataFrame,
+    irrigation_crosswalk: DataFrame,
+    county_layer: DataFrame,
+    state_layer: DataFrame,
+) -> DataFrame:
+    """Per county id and year: thermoelectric, supply and irrigation
+    consumptive use from the corrected county results, and their total.
+
+    Supply rows are keyed by state name and county name and take the id of
+    the layer county with that name in the layer state of that name; rows
+    matching none drop. Parts are stacked and summed by key (one shuffle).
+    """
+    from hydroroll.plans.county import (
+        county_irrigation_corrected,
+        county_supply_consumption_corrected,
+        county_thermoelectric_corrected,
+    )
+
+    null = F.lit(None).cast("double")
+    te = county_thermoelectric_corrected(plants, county_layer).select("county_geoid", "year", F.col("cumgd").alias("te"), null.alias("ps"), null.alias("ir"))
+    ids = county_layer.join(state_layer.select("stusps", F.col("state_name").alias("state")), "stusps").select(
+        "county_geoid", F.col("name").alias("county"), "state"
+    )
+    ps = county_supply_consumption_corrected(volumes, wsa_crosswalk).join(ids, ["state", "county"]).select(
+        "county_geoid", "year", null.alias("te"), F.col("cumgd").alias("ps"), null.alias("ir")
+    )
+    ir = county_irrigation_corrected(rates, irrigation_crosswalk, datasets=("ir_cu",)).select(
+        "county_geoid", "year", null.alias("te"), null.alias("ps"), F.col("wdmgd").alias("ir")
+    )
+    agg = te.unionByName(ps).unionByName(ir).groupBy("county_geoid", "year").agg(
+        F.sum("te").alias("te"), F.sum("ps").alias("ps"), F.sum("ir").alias("ir")
+    )
+    return agg.withColumn("total", sum(F.coalesce(c, F.lit(0.0)) for c in (F.col("te"), F.col("ps"), F.col("ir"))))
+
+
+def unit_rate_trend(rates: DataFrame) -> DataFrame:
+    """Least-squares trend of each unit's annual rate over its years, per
+    series: slope in mgd per year, intercept at year 0, and the number of
+    years. A unit with a single year, or with no spread in years, has a NULL
+    slope. Plain aggregates, so each unit reduces map-side."""
+    from hydroroll.plans.state import unit_annual_rates
+
+    annual = unit_annual_rates(rates).withColumn("x", F.col("year").cast("double"))
+    return annual.groupBy("dataset", "huc12").agg(
+        F.count("*").alias("n_years"),
+        F.regr_slope("annual_rate", "x").alias("slope"),
+        F.regr_intercept("annual_rate", "x").alias("intercept"),
+        F.avg("annual_rate").alias("mean_rate"),
+    )
