@@ -47,7 +47,12 @@ def _rows(df: pd.DataFrame, cols):
 
 
 def _key(row, float_idx):
-    return tuple(("~" if i in float_idx else (v is None, str(v))) for i, v in enumerate(row))
+    def part(i, v):
+        if i in float_idx:
+            return (v is None, 0.0 if v is None else float(f"{float(v):.6g}"))
+        return (v is None, str(v))
+
+    return tuple(part(i, v) for i, v in enumerate(row))
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9, abs_tol: float = 1e-9) -> None:
