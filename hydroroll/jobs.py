@@ -44,6 +44,7 @@ def state_annual_from_volumes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_annual_from_volumes_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """State volume series with no-data volumes removed before conversion."""
     t = _t(spark, folder)
     return state.state_annual_from_volumes(t.supply_volumes, t.state_crosswalk, corrected=True)
 

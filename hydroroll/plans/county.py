@@ -162,6 +162,7 @@ def county_supply_consumption_corrected(volumes: DataFrame, crosswalk: DataFrame
 
 
 def county_supply_consumption_report(results: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
+    """One row per (county, state), ``cumgd<Y>`` columns."""
     wide = pivot_years(results, ["county", "state"], "cumgd", "cumgd", years)
     return wide.orderBy(F.asc_nulls_last("county"), F.asc_nulls_last("state"))
 
@@ -213,6 +214,8 @@ def county_irrigation_corrected(rates: DataFrame, crosswalk: DataFrame, datasets
 
 
 def county_irrigation_report(results: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
+    """One row per (dataset, county_geoid, county), ``wdmgd<Y>`` columns
+    (the consumption series keeps the ``wdmgd`` prefix)."""
     wide = pivot_years(results, ["dataset", "county_geoid", "county"], "wdmgd", "wdmgd", years)
     return wide.orderBy("dataset", F.asc_nulls_last("county_geoid"), F.asc_nulls_last("county"))
 
