@@ -23,6 +23,7 @@ from hydroroll.operators.reshape import pivot_years, sort_report
 from hydroroll.plans import county, state
 from hydroroll.plans.cells import PLANT_YEARS, REPORT_YEARS, STATE_DATASETS
 from hydroroll.plans.checks import assert_layers_unique
+from hydroroll.session import size_shuffles
 from hydroroll.sources import fs
 from hydroroll.sources.io import write_layer, write_report_csv
 from hydroroll.sources.tables import Tables
@@ -86,11 +87,17 @@ def _years_by_dataset(results: DataFrame) -> dict[str, list[int]]:
     return {k: sorted(v) for k, v in out.items()}
 
 
-def convert_states(spark: SparkSession, folder: str, out_dir: str, datasets: Sequence[str] = STATE_DATASETS) -> DataFrame:
+def convert_states(
+    spark: SparkSession, folder: str, out_dir: str, datasets: Sequence[str] = STATE_DATASETS, size_partitions: bool = True
+) -> DataFrame:
     """Run the state conversion for all datasets; write reports and layers.
 
-    Returns the long results (dataset, stusps, year, value).
+    With ``size_partitions`` the shuffle partition count is first set from
+    the size of the inputs. Returns the long results (dataset, stusps, year,
+    value).
     """
+    if size_partitions:
+        size_shuffles(spark, folder)
     t = Tables(spark, folder)
     for name in ("watershed_rates", "supply_volumes", "state_crosswalk", "state_layer"):
         validate_schema(getattr(t, name), name)
@@ -113,13 +120,16 @@ def convert_states(spark: SparkSession, folder: str, out_dir: str, datasets: Seq
     return results
 
 
-def convert_counties(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def convert_counties(spark: SparkSession, folder: str, out_dir: str, size_partitions: bool = True) -> DataFrame:
     """Run the county conversion: plants, supply withdrawals and consumption,
     two irrigation series; write five reports and five layers.
 
-    Returns the long results (dataset, county, county_geoid, state, year,
-    measure, value).
+    With ``size_partitions`` the shuffle partition count is first set from
+    the size of the inputs. Returns the long results (dataset, county,
+    county_geoid, state, year, measure, value).
     """
+    if size_partitions:
+        size_shuffles(spark, folder)
     t = Tables(spark, folder)
     for name in ("plant_years", "system_years", "supply_volumes", "watershed_rates", "wsa_county_crosswalk", "irrigation_crosswalk", "county_layer"):
         validate_schema(getattr(t, name), name)

@@ -67,3 +67,27 @@ def work_dir(spark: SparkSession, default_root: str | None = None) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name under the shared work folder."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+FACT_TABLES = ("watershed_rates", "supply_volumes", "system_years", "plant_years")
+
+
+def size_shuffles(spark: SparkSession, folder: str, partition_bytes: int = 128 * 1024 * 1024, floor: int | None = None, ceiling: int = 200_000) -> int:
+    """Set the initial shuffle partition count from the size of the fact tables.
+
+    Compressed Parquet expands several times in memory, and the first
+    shuffles carry (partially aggregated) rows of the largest table, so the
+    count is sized for ``partition_bytes`` of *stored* input per partition,
+    times an expansion allowance of 4. Adaptive execution then coalesces
+    small partitions and splits skewed ones, so a generous start costs
+    little. Returns the count set.
+    """
+    from hydroroll.sources.fs import size_bytes
+    from hydroroll.sources.tables import table_path
+
+    stored = sum(size_bytes(spark, table_path(folder, t)) for t in FACT_TABLES)
+    floor = floor if floor is not None else spark.sparkContext.defaultParallelism * 2
+    n = max(floor, min(ceiling, -(-stored * 4 // partition_bytes)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(n))
+    return n

@@ -76,3 +76,11 @@ def stabilize_part_names(spark: SparkSession, path: str) -> None:
         m = pattern.match(name)
         if m:
             fs_.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(root, m.group(1) + m.group(2)))
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes stored under ``path`` (0 when it does not exist)."""
+    fs_, p = _fs(spark, path)
+    if not fs_.exists(p):
+        return 0
+    return int(fs_.getContentSummary(p).getLength())

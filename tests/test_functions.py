@@ -81,3 +81,16 @@ def test_coerce_and_select(spark):
     assert select_measures(wide, ["k"], ["cu2000"]).columns == ["k", "cu2000"]
     years = spark.createDataFrame([(1999,), (2000,), (2020,), (2021,)], "year int")
     assert [r[0] for r in restrict_years(years, 2000, 2020).collect()] == [2000, 2020]
+
+
+def test_shuffle_sizing_grows_with_input(spark, data_root):
+    from hydroroll.session import size_shuffles
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        small = size_shuffles(spark, f"{data_root}/sf0.001", partition_bytes=1024 * 1024)
+        large = size_shuffles(spark, f"{data_root}/sf0.1", partition_bytes=1024 * 1024)
+        assert small <= large and large > spark.sparkContext.defaultParallelism * 2
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
