@@ -56,12 +56,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created earlier in the same run."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
 def stabilize_part_names(spark: SparkSession, path: str) -> None:
     """Rename the part files of a finished Spark write from
     ``part-00000-<job uuid>-c000.csv`` to ``part-00000.csv``, so that a
