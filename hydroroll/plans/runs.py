@@ -4,14 +4,17 @@ A run first writes the long results of every dataset once, as a Parquet
 table under the output folder; all reports and layers are then derived
 from that table, so the conversion itself runs once however many outputs
 there are, and the lineage of each output is short. Every output is a
-separate Spark write followed by a ``_DONE`` marker; a rerun after
-a stop skips complete outputs and rewrites the rest, which gives identical
-files because every output is a deterministic function of the inputs.
+separate Spark write into a staging folder that is renamed into place
+when complete; a rerun after a stop skips the outputs in place and writes
+the rest, which gives
+identical files because every output is a deterministic function of the
+inputs and part files get stable names.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,27 +58,32 @@ def validate_schema(df: DataFrame, table: str) -> None:
 
 
 DONE_MARKER = "_DONE"
+STAGING = "_staging"
 
 
-def _write_once(spark: SparkSession, path: str, make: Callable[[], DataFrame], writer: Callable[[DataFrame, str], None]) -> bool:
-    """Write ``make()`` to ``path`` unless a complete output is there already.
+def _write_once(spark: SparkSession, out_dir: str, rel: str, make: Callable[[], DataFrame], writer: Callable[[DataFrame, str], None]) -> bool:
+    """Write ``make()`` to ``out_dir/rel`` unless that output exists already.
 
-    Part files get stable names and a ``_DONE`` marker is written last, so an
-    output is either complete with its final names or rewritten on rerun.
+    The output is written to a new folder under the run's ``_staging``
+    folder, its part files get stable names, a ``_DONE`` marker is added,
+    and the folder is then renamed into place. ``path`` therefore either
+    does not exist or holds a complete output; nothing is ever deleted, and
+    a stopped run only leaves an unused staging folder behind.
     """
-    marker = path.rstrip("/") + "/" + DONE_MARKER
-    if fs.exists(spark, marker):
+    path = os.path.join(out_dir, rel)
+    if fs.exists(spark, path):
         return False
-    writer(make(), path)
-    fs.stabilize_part_names(spark, path)
-    fs.write_text(spark, marker, "")
+    staged = os.path.join(out_dir, STAGING, uuid.uuid4().hex)
+    writer(make(), staged)
+    fs.stabilize_part_names(spark, staged)
+    fs.write_text(spark, os.path.join(staged, DONE_MARKER), "")
+    fs.publish(spark, staged, path)
     return True
 
 
 def _results_table(spark: SparkSession, out_dir: str, make: Callable[[], DataFrame]) -> DataFrame:
-    path = os.path.join(out_dir, "results")
-    _write_once(spark, path, make, lambda df, p: df.write.mode("overwrite").partitionBy("dataset").parquet(p))
-    return spark.read.parquet(path)
+    _write_once(spark, out_dir, "results", make, lambda df, p: df.write.partitionBy("dataset").parquet(p))
+    return spark.read.parquet(os.path.join(out_dir, "results"))
 
 
 def _years_by_dataset(results: DataFrame) -> dict[str, list[int]]:
@@ -111,12 +119,12 @@ def convert_states(
         def report(rows=rows, own=own):
             return sort_report(pivot_years(rows, ["stusps"], "value", "year", own), ["stusps"])
 
-        _write_once(spark, os.path.join(out_dir, "reports", ds), report, write_report_csv)
+        _write_once(spark, out_dir, os.path.join("reports", ds), report, write_report_csv)
 
         def map_layer(report=report):
             return attach_geometry(layer.select("stusps", "state_name", "geometry"), report(), "stusps")
 
-        _write_once(spark, os.path.join(out_dir, "layers", ds), map_layer, write_layer)
+        _write_once(spark, out_dir, os.path.join("layers", ds), map_layer, write_layer)
     return results
 
 
@@ -157,7 +165,7 @@ def convert_counties(spark: SparkSession, folder: str, out_dir: str, size_partit
     }
     shapes = layer.select("county_geoid", "name", "stusps", "geometry")
     for ds, report in reports.items():
-        _write_once(spark, os.path.join(out_dir, "reports", ds), report, write_report_csv)
+        _write_once(spark, out_dir, os.path.join("reports", ds), report, write_report_csv)
         join_key = F.col("name") == F.col("county")
 
         def map_layer(report=report):
@@ -166,7 +174,7 @@ def convert_counties(spark: SparkSession, folder: str, out_dir: str, size_partit
                 r = r.withColumnRenamed("county_geoid", "result_geoid")
             return shapes.join(r, join_key, "left").drop("county")
 
-        _write_once(spark, os.path.join(out_dir, "layers", ds), map_layer, write_layer)
+        _write_once(spark, out_dir, os.path.join("layers", ds), map_layer, write_layer)
     return results
 
 

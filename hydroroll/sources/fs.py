@@ -78,3 +78,18 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     if not fs_.exists(p):
         return 0
     return int(fs_.getContentSummary(p).getLength())
+
+
+def publish(spark: SparkSession, staged: str, final: str) -> bool:
+    """Move a finished output folder into place; False if ``final`` exists.
+
+    A rename within one file system is atomic for a folder, so readers
+    see either no output or a complete one.
+    """
+    fs_, src = _fs(spark, staged)
+    jvm = spark.sparkContext._jvm
+    dst = jvm.org.apache.hadoop.fs.Path(final)
+    if fs_.exists(dst):
+        return False
+    fs_.mkdirs(dst.getParent())
+    return bool(fs_.rename(src, dst))

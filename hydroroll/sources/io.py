@@ -104,16 +104,17 @@ def read_layer(spark: SparkSession, path: str, rename: Mapping[str, str] | None
     return rename_checked(df, {clean_name(k): v for k, v in rename.items()}) if rename else df
 
 
-def write_report_csv(df: DataFrame, path: str) -> None:
-    """Write a report as one headed CSV file, replacing earlier output.
+def write_report_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a report as one headed CSV file.
 
     Reports have one row per zone, so they are small; ``coalesce(1)`` keeps
     the row order given by the sort before it. Missing values are written
-    as empty fields.
+    as empty fields. ``mode`` is Spark's save mode: by default an existing
+    ``path`` is an error; pass ``"overwrite"`` to replace earlier output.
     """
     (
         df.coalesce(1)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", "")
@@ -121,9 +122,12 @@ def write_report_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    """Write a map layer (attributes, results and WKB geometry) as Parquet."""
-    writer = df.write.mode("overwrite")
+def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write a map layer (attributes, results and WKB geometry) as Parquet.
+
+    ``mode`` as in :func:`write_report_csv`.
+    """
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -135,6 +139,7 @@ def write_wide_series_csv(
     unit: str = "huc12",
     value: str = "rate",
     line: str | None = None,
+    mode: str = "errorifexists",
 ) -> None:
     """Write long (unit, year, month, value) cells as a month-by-unit CSV.
 
@@ -166,4 +171,4 @@ def write_wide_series_csv(
     out = header.select(F.lit(0).alias("_o"), *order, "value").unionByName(
         body.select(F.lit(1).alias("_o"), *[F.col(k).cast("long").alias(k) for k in keys], "value")
     )
-    out.orderBy("_o", *keys).select("value").coalesce(1).write.mode("overwrite").text(path)
+    out.orderBy("_o", *keys).select("value").coalesce(1).write.mode(mode).text(path)

@@ -3,6 +3,7 @@
 import glob
 import hashlib
 import os
+import shutil
 
 import pytest
 from pyspark.sql.types import StringType, StructField, StructType
@@ -14,7 +15,7 @@ def digest(root):
     out = {}
     for f in sorted(glob.glob(os.path.join(root, "**", "*"), recursive=True)):
         name = os.path.basename(f)
-        if os.path.isfile(f) and not name.startswith(".") and name not in ("_SUCCESS", "_DONE"):
+        if os.path.isfile(f) and not name.startswith(".") and "_staging" not in f:
             out[os.path.relpath(f, root)] = hashlib.md5(open(f, "rb").read()).hexdigest()
     return out
 
@@ -31,10 +32,14 @@ def test_state_run_writes_ordered_reports_and_restarts(spark, data_root, scratch
     states = [line.split(",")[0] for line in lines[1:]]
     assert states == sorted(states)
     before = digest(out)
-    # A stop before the last report finished: its completion marker is absent.
-    os.remove(os.path.join(out, "reports", "ps_cu", "_DONE"))
-    convert_states(spark, folder, out)
-    assert digest(out) == before
+    assert not os.path.exists(os.path.join(out, "_staging")) or not os.listdir(os.path.join(out, "_staging"))
+    # A second run into a copy that misses one report (as after a stop
+    # before that report was published) writes only that report.
+    copy = os.path.join(scratch, "state-copy")
+    shutil.copytree(out, copy, ignore=lambda d, names: ["ps_cu"] if os.path.basename(d) == "reports" else [])
+    assert not os.path.exists(os.path.join(copy, "reports", "ps_cu"))
+    convert_states(spark, folder, copy)
+    assert digest(copy) == before
 
 
 def test_county_run_writes_five_reports(spark, data_root, scratch):

@@ -3,6 +3,8 @@
 import glob
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -53,7 +55,9 @@ def test_report_csv_keeps_order_and_writes_missing_empty(spark, scratch):
     write_report_csv(sort_report(df, ["county"]), out)
     text = open(glob.glob(os.path.join(out, "*.csv"))[0]).read().splitlines()
     assert text == ["county,v", "a,", "b,2.0", "c,1.0"]
-    write_report_csv(sort_report(df.where("county = 'c'"), ["county"]), out)
+    with pytest.raises(Exception):
+        write_report_csv(sort_report(df, ["county"]), out)
+    write_report_csv(sort_report(df.where("county = 'c'"), ["county"]), out, mode="overwrite")
     assert open(glob.glob(os.path.join(out, "*.csv"))[0]).read().splitlines() == ["county,v", "c,1.0"]
 
 
