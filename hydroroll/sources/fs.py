@@ -23,9 +23,9 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or replace) a small text file."""
+    """Create a small text file; an existing file is an error."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

@@ -1,9 +1,12 @@
 """Versioned, partitioned tables that advance together, one commit per
 applied batch.
 
-Layout: ``root/<table>/v=<batch>/<partition columns>/part-*.parquet`` holds
-the partitions a batch rewrote; ``root/_commits/<batch>.json`` maps every
-table partition to the batch that last wrote it and is written last. A
+Layout: ``root/<table>/v=<batch>-<attempt>/<partition columns>/part-*.parquet``
+holds the partitions one attempt at a batch rewrote; ``root/_commits/<batch>.json``
+maps every table partition to the version folder that holds its current
+rows and is written last. Every attempt writes a new folder, so nothing is
+ever overwritten or deleted; an attempt stopped before its commit leaves an
+unused folder behind. A
 batch therefore rewrites only the partitions it touches (a late cell of
 2005 rewrites the 2005 partitions, nothing else), and a stop before the
 commit leaves the previous state in force.
@@ -18,11 +21,12 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hydroroll.sources import fs
 
@@ -58,10 +62,10 @@ class VersionedStore:
         entry = self._state().get(table)
         if not entry:
             return self.spark.createDataFrame([], schema)
-        pschema = StructType([StructField(VERSION, IntegerType())] + [schema[c] for c in partition_by])
+        pschema = StructType([StructField(VERSION, StringType())] + [schema[c] for c in partition_by])
         current = self.spark.createDataFrame([tuple(row) for row in entry], pschema)
         data_fields = [f for f in schema.fields if f.name not in partition_by]
-        full = StructType(data_fields + [StructField(VERSION, IntegerType())] + [schema[c] for c in partition_by])
+        full = StructType(data_fields + [StructField(VERSION, StringType())] + [schema[c] for c in partition_by])
         base = os.path.join(self.root, table)
         # Only the version folders that still hold a current partition are
         # listed, so reads do not grow with the number of past batches.
@@ -80,12 +84,13 @@ class VersionedStore:
         partition now points at this batch, even when it has no rows left.
         """
         state = self._state()
+        version = f"{batch_id:08d}-{uuid.uuid4().hex[:12]}"
         for name, (df, partition_by, replaced) in tables.items():
-            path = os.path.join(self.root, name, f"{VERSION}={batch_id}")
+            path = os.path.join(self.root, name, f"{VERSION}={version}")
             # One task per partition value writes that partition's file.
-            df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+            df.repartition(*partition_by).write.partitionBy(*partition_by).parquet(path)
             entry = {tuple(row[1:]): row[0] for row in state.get(name, [])}
             for key in replaced:
-                entry[tuple(key)] = batch_id
+                entry[tuple(key)] = version
             state[name] = sorted([v, *k] for k, v in entry.items())
         fs.write_text(self.spark, os.path.join(self._commit_dir(), f"{batch_id}.json"), json.dumps(state, sort_keys=True))
