@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydroroll.functions.ids import canonical_huc12, numeric_unit_id, pad_code
-from hydroroll.functions.masks import NO_DATA_CODES, is_missing_measure, is_no_data_code, nan_to_null, valid_measure
+from hydroroll.functions.masks import NO_DATA_CODES, is_missing_measure, is_no_data_code, valid_measure
 from hydroroll.functions.units import days_in_month, volume_to_daily_rate
 from hydroroll.operators.aggregate import zero_sum
 from hydroroll.operators.crosswalk import dense_grid

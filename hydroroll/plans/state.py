@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydroroll.functions.masks import NO_DATA_CODES
-from hydroroll.functions.units import days_in_month, round_half_even
+from hydroroll.functions.units import days_in_month
 from hydroroll.operators.aggregate import annual_day_weighted_mean, annual_of_monthly_means, mean_by_period
 from hydroroll.operators.calendar import line_calendar, month_calendar
 from hydroroll.operators.crosswalk import apportion, attach_geometry, dense_grid
@@ -170,12 +170,12 @@ def state_monthly_profile(rates: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 __all__ = [
     "dataset_calendar",
-    "round_half_even",
     "state_annual_from_rates",
     "state_annual_from_volumes",
     "state_annual_report",
     "state_map_layer",
     "state_monthly_profile",
+    "state_periods",
     "state_results",
     "unit_annual_rates",
     "unit_annual_rates_from_volumes",

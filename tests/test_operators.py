@@ -1,7 +1,6 @@
 """Generic operators on small frames."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from hydroroll.operators.aggregate import first_by_group, mean_by_period, sum_by_zone
 from hydroroll.operators.crosswalk import apportion_by_year, apportion_inner, attach_geometry, match_zones, natural_join
