@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -150,9 +150,10 @@ def write_wide_series_csv(
     of that line, so the width is limited only by the size of one line.
     """
     keys = [line, "year", "month"] if line else ["year", "month"]
-    # Header positions: one row per unit, ranked in one task. The header is a
-    # single line of the file, so this is bounded by the file's width.
-    ranked = cells.select(unit).distinct().select(unit, (F.row_number().over(Window.orderBy(unit)) - 1).alias("_i"))
+    # The header is one line of the file: the sorted unit ids, bounded by
+    # the file's width. Positions come from exploding that one array.
+    header_ids = cells.select(unit).distinct().agg(F.array_sort(F.collect_list(unit)).alias("_ids"))
+    ranked = header_ids.select(F.posexplode("_ids").alias("_i", unit))
     width = ranked.count()
     text = F.when(F.col(value).isNull(), F.lit("")).otherwise(F.col(value).cast("string"))
     per_line = (
@@ -165,8 +166,7 @@ def write_wide_series_csv(
         *keys,
         F.concat_ws(",", F.col("year").cast("string"), F.col("month").cast("string"), F.array_join(slots, ",")).alias("value"),
     )
-    ids = F.transform(F.array_sort(F.collect_list(F.struct("_i", unit))), lambda s: s[unit])
-    header = ranked.agg(F.concat_ws(",", F.lit("year"), F.lit("month"), F.array_join(ids, ",")).alias("value"))
+    header = header_ids.select(F.concat_ws(",", F.lit("year"), F.lit("month"), F.array_join("_ids", ",")).alias("value"))
     order = [F.lit(0).cast("long").alias(k) for k in keys]
     out = header.select(F.lit(0).alias("_o"), *order, "value").unionByName(
         body.select(F.lit(1).alias("_o"), *[F.col(k).cast("long").alias(k) for k in keys], "value")
