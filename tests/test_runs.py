@@ -59,3 +59,29 @@ def test_schema_check_rejects_missing_columns(spark):
     df = spark.createDataFrame([("x",)], StructType([StructField("huc12", StringType())]))
     with pytest.raises(ValueError, match="stusps missing"):
         validate_schema(df, "state_crosswalk")
+
+
+def test_convert_datasets_runs_both_conversions(spark, data_root, scratch):
+    from hydroroll.plans.runs import convert_datasets
+
+    out = os.path.join(scratch, "all")
+    states, counties = convert_datasets(spark, os.path.join(data_root, "sf0.001"), out)
+    assert states.count() > 0 and counties.count() > 0
+    assert sorted(os.listdir(out)) == ["counties", "states"]
+    assert len(os.listdir(os.path.join(out, "states", "reports"))) == 12
+    assert len(os.listdir(os.path.join(out, "counties", "layers"))) == 5
+
+
+def test_publish_never_replaces_an_existing_folder(spark, scratch):
+    from hydroroll.sources import fs
+
+    staged, final = os.path.join(scratch, "staged"), os.path.join(scratch, "out", "final")
+    os.makedirs(staged)
+    open(os.path.join(staged, "a.txt"), "w").write("new")
+    os.makedirs(final)
+    open(os.path.join(final, "a.txt"), "w").write("old")
+    assert not fs.publish(spark, staged, final)
+    assert open(os.path.join(final, "a.txt")).read() == "old"
+    other = os.path.join(scratch, "out", "other")
+    assert fs.publish(spark, staged, other)
+    assert open(os.path.join(other, "a.txt")).read() == "new" and not os.path.exists(staged)
