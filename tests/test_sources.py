@@ -81,3 +81,12 @@ def test_wide_series_beyond_csv_column_cap(spark, scratch):
     cells = read_wide_series(spark, path)
     agg = cells.groupBy("month").agg(F.count("*").alias("n"), F.sum("rate").alias("s"), F.countDistinct("huc12").alias("u")).orderBy("month").collect()
     assert [(r.month, r.n, r.s, r.u) for r in agg] == [(m, n, float(m * n), n) for m in range(1, 4)]
+
+
+def test_layer_writer_refuses_existing_output(spark, scratch):
+    layer = example_county_layer(spark)
+    path = os.path.join(scratch, "layer")
+    write_layer(layer, path)
+    with pytest.raises(Exception):
+        write_layer(layer, path)
+    assert spark.read.parquet(path).count() == 3
