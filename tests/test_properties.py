@@ -55,3 +55,28 @@ def test_row_order_and_partitioning_do_not_matter(spark):
     a = sorted(tuple(r) for r in state.state_annual_from_rates(rates, xw).collect())
     b = sorted(tuple(r) for r in state.state_annual_from_rates(rates.repartition(7).orderBy(F.rand(3)), xw.repartition(3)).collect())
     assert a == b
+
+
+@SETTINGS
+@given(values=st.lists(st.floats(min_value=-1e6, max_value=1e6, allow_nan=False), min_size=1, max_size=20))
+def test_rounding_matches_scale_rint_unscale(spark, values):
+    import numpy as np
+
+    from hydroroll.functions.units import round_half_even
+
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(round_half_even("v")).collect()]
+    assert got == [float(np.rint(v * 1e4) / 1e4) for v in values]
+
+
+@SETTINGS
+@given(digits=st.integers(min_value=1, max_value=10**12 - 1))
+def test_ids_with_the_same_digits_normalise_alike(spark, digits):
+    from hydroroll.functions.ids import canonical_huc12, numeric_unit_id
+
+    raw = [str(digits), str(digits).zfill(12), f'"{digits}"', f"{digits}.0", f" {digits} "]
+    df = spark.createDataFrame([(r,) for r in raw], "v string")
+    canon = {r[0] for r in df.select(canonical_huc12("v")).collect()}
+    assert canon == {str(digits).zfill(12)}
+    numeric = {r[0] for r in df.where(~F.col("v").startswith('"')).select(numeric_unit_id("v")).collect()}
+    assert numeric == {str(digits).zfill(12)}
