@@ -15,6 +15,8 @@ Settings that matter at scale:
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,22 +48,20 @@ def local_session(app: str = "hydroroll", cores: int | str = "*", shuffle_partit
     return builder.getOrCreate()
 
 
-def work_dir(spark: SparkSession, default_root: str | None = None) -> str:
-    """The shared checkpoint folder of the session.
+def work_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session, with its scheme if it has one.
 
-    When the session names none, ``default_root`` is used and set as the
-    session's checkpoint folder; without it a ``ValueError`` is raised, as a
-    machine-local folder would not survive the loss of an executor.
+    A local session that names no folder gets a new temporary one. On a
+    cluster that is an error: a machine-local folder is not visible to the
+    other executors and does not survive the loss of one.
     """
-    conf = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if conf:
-        return conf.removeprefix("file:")
-    if default_root is None:
+    folder = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
         raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-    os.makedirs(default_root, exist_ok=True)
-    spark.conf.set(CHECKPOINT_CONF, default_root)
-    spark.sparkContext.setCheckpointDir(default_root)
-    return default_root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hydroroll-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
