@@ -68,21 +68,24 @@ def measure_texts(vocabulary: str) -> Callable[[], Callable[[list], dict]]:
     return start
 
 
-def bands(measures: DataFrame, name: str, group: str, spread: float) -> DataFrame:
-    """(group, low and high of each rate): the quartiles of all texts with 10 words or more, widened.
+def bands(measures: DataFrame, name: str, group: str) -> DataFrame:
+    """(band_of, quartiles of each rate) by ``group``, from all texts with 10 words or more."""
+    rows = measures.where(F.col(f"{name}.n_words") >= 10)
+    quartiles = (F.percentile_approx(f"{name}.{r}", [0.25, 0.5, 0.75], 1000).alias(f"band_{r}") for r in RATES)
+    return stored(rows.groupBy(F.col(group).alias("band_of")).agg(*quartiles), "quality-bands")
+
 
-    The width is ``spread`` times the distance between the quartiles, and a
-    quarter of the median at least, so that small or uniform languages
+def off_band(name: str, rate: str, spread: float) -> tuple[Column, Column]:
+    """Whether a rate lies below and above its band.
+
+    The band reaches ``spread`` times the distance between the quartiles
+    beyond them, and further for short texts, whose rates vary more. A
+    twentieth of the median is allowed at least, so that uniform languages
     reject nothing by chance.
     """
-    rows = measures.where(F.col(f"{name}.n_words") >= 10)
-    quartiles = rows.groupBy(F.col(group).alias("band_of")).agg(*(F.percentile_approx(f"{name}.{r}", [0.25, 0.5, 0.75], 1000).alias(r) for r in RATES))
-    edges = []
-    for rate in RATES:
-        q1, middle, q3 = (F.col(rate)[i] for i in range(3))
-        width = F.greatest(spread * (q3 - q1), middle / 4)
-        edges += [(q1 - width).alias(f"low_{rate}"), (q3 + width).alias(f"high_{rate}")]
-    return stored(quartiles.select("band_of", *edges), "quality-bands")
+    q1, middle, q3 = (F.col(f"band_{rate}")[i] for i in range(3))
+    width = F.greatest(spread * (q3 - q1), middle / 20) * F.sqrt(1 + 200 / F.greatest(F.col(f"{name}.n_words"), F.lit(1)))
+    return F.col(f"{name}.{rate}") < q1 - width, F.col(f"{name}.{rate}") > q3 + width
 
 
 def base_failed(name: str) -> Column:
@@ -90,7 +93,7 @@ def base_failed(name: str) -> Column:
     return (words < 10) | (100 * F.col(f"{name}.n_repeat_words") > 20 * words)
 
 
-def judged(docs: DataFrame, name: str, vocabulary: str | None = None, spread: float = 3.0) -> DataFrame:
+def judged(docs: DataFrame, name: str, vocabulary: str | None = None, spread: float = 2.0) -> DataFrame:
     """``docs`` (text, lang, ...) with a struct column ``name``: the measures, base_failed and kept.
 
     A text fails the base rules if it has under 10 words, or if over a fifth
@@ -102,11 +105,10 @@ def judged(docs: DataFrame, name: str, vocabulary: str | None = None, spread: fl
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = stored(measured(docs, "text", name, MEASURES, measure_texts(vocabulary)), "quality-measures")
-    limits = bands(rows, name, "lang", spread)
-    chars, byte, entropy = (F.col(f"{name}.{r}") for r in RATES)
-    usual = chars.between(F.col("low_chars_per_token"), F.col("high_chars_per_token")) & (byte <= F.col("high_byte_share") + 0.05) & (entropy >= F.col("low_entropy"))
-    verdict = F.struct(f"{name}.*", base_failed(name).alias("base_failed"), (~base_failed(name) & F.coalesce(usual, F.lit(True))).alias("kept"))
-    return rows.join(limits, F.col("lang").eqNullSafe(F.col("band_of")), "left").withColumn(name, verdict).select(*rows.columns)
+    too_few, too_many = off_band(name, "chars_per_token", spread)
+    unusual = too_few | too_many | (F.col(f"{name}.byte_share") > F.col("band_byte_share")[2] + 0.05) | off_band(name, "entropy", 1.5 * spread)[0]
+    verdict = F.struct(f"{name}.*", base_failed(name).alias("base_failed"), (~base_failed(name) & ~F.coalesce(unusual, F.lit(False))).alias("kept"))
+    return rows.join(bands(rows, name, "lang"), F.col("lang").eqNullSafe(F.col("band_of")), "left").withColumn(name, verdict).select(*rows.columns)
 
 
 def keep_good(docs: DataFrame, **options) -> DataFrame:
