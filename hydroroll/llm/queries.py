@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroroll.llm import embedding_dedup, quality_rules, simhash, source_mix
+from hydroroll.llm import embedding_dedup, packing, quality_rules, simhash, source_mix, warc
 from hydroroll.sources.tables import read_table
 
 
@@ -30,3 +30,14 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints of three-word shingles differ in two bits or fewer."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"), words_each=3, radius=2)
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The record of each page, read back from the WARC archives written for all pages."""
+    records = warc.round_trip(read_table(spark, folder, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document in training sequences of 4096 tokens."""
+    return packing.packed(read_table(spark, folder, "documents"))
