@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroroll.llm import embedding_dedup, packing, quality_rules, simhash, source_mix, warc
+from hydroroll.llm import embedding_dedup, packing, quality_model, quality_rules, simhash, source_mix, toxicity, warc
 from hydroroll.sources.tables import read_table
 
 
@@ -41,3 +41,17 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document in training sequences of 4096 tokens."""
     return packing.packed(read_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document; a quarter of the ids is held out from training."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train(docs, read_table(spark, folder, "labels").where(~held_out))
+    scores = toxicity.scored(docs, model, "score")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality label and score of each document, learned from heuristic labellers."""
+    return quality_model.classified(read_table(spark, folder, "documents"))
