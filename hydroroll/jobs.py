@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hydroroll.plans import analysis, checks, county, state
+from hydroroll.session import new_work_path
 from hydroroll.sources.tables import Tables
 
 
@@ -381,24 +382,19 @@ def irrigation_state_county_reconciliation(spark: SparkSession, folder: str) ->
 
 
 def state_conversion_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """All twelve state datasets; with ``out_dir`` also writes the twelve
-    reports and layers there, restartably."""
+    """All twelve state datasets, with their reports and layers written to
+    ``out_dir``, or to a new folder of the shared work folder. Restartable."""
     from hydroroll.plans.runs import convert_states
 
-    if out_dir is None:
-        return state_results(spark, folder)
-    return convert_states(spark, folder, out_dir)
+    return convert_states(spark, folder, out_dir or new_work_path(spark, "state-conversion"))
 
 
 def county_conversion_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """All five county datasets; with ``out_dir`` also writes the five reports
-    and layers there, restartably."""
+    """All five county datasets, with their reports and layers written to
+    ``out_dir``, or to a new folder of the shared work folder. Restartable."""
     from hydroroll.plans.runs import convert_counties
 
-    if out_dir is None:
-        county.county_names(_t(spark, folder).county_layer)
-        return county_results(spark, folder)
-    return convert_counties(spark, folder, out_dir)
+    return convert_counties(spark, folder, out_dir or new_work_path(spark, "county-conversion"))
 
 
 # --- exports ----------------------------------------------------------------------

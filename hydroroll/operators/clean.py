@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructType
 
 
 def clean_name(name: str) -> str:
@@ -61,18 +61,20 @@ def restrict_years(df: DataFrame, first: int | None = None, last: int | None = N
 def coerce_types(df: DataFrame, schema: StructType | Mapping[str, DataType]) -> DataFrame:
     """Cast text cells to the declared types; unreadable cells become NULL.
 
-    Integers go through double first, so ``2000.0`` reads as 2000. Doubles that
+    Integers may be written as ``2000.0``. A column of ``schema`` that ``df``
+    lacks is an error. Doubles that
     read as NaN become NULL, so that sums skip them.
     """
     fields = {f.name: f.dataType for f in schema.fields} if isinstance(schema, StructType) else dict(schema)
     out = {}
     for name, dtype in fields.items():
         if name not in df.columns:
-            continue
+            raise ValueError(f"no column {name} among {', '.join(df.columns)}")
         raw = F.trim(F.col(name).cast("string"))
-        if isinstance(dtype, IntegerType):
-            as_double = raw.try_cast("double")
-            out[name] = F.when(as_double == F.floor(as_double), as_double.try_cast("int"))
+        if isinstance(dtype, (IntegerType, LongType)):
+            # Decimals hold every long exactly; doubles read exponents.
+            number = F.coalesce(raw.try_cast("decimal(38,9)"), raw.try_cast("double").try_cast("decimal(38,9)"))
+            out[name] = F.when(number == F.floor(number), number.try_cast(dtype))
         elif isinstance(dtype, DoubleType):
             as_double = raw.try_cast("double")
             out[name] = F.when(~F.isnan(as_double), as_double)

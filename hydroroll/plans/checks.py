@@ -438,6 +438,8 @@ def layer_uniqueness_check(state_layer: DataFrame, county_layer: DataFrame) -> D
 
 def assert_layers_unique(state_layer: DataFrame, county_layer: DataFrame) -> None:
     """Raise ``ValueError`` when :func:`layer_uniqueness_check` finds a problem."""
-    problems = layer_uniqueness_check(state_layer, county_layer).limit(20).collect()
-    if problems:
-        raise ValueError("boundary layers are not unique: " + "; ".join(f"{p.layer}/{p.kind}/{p.key_text} x{p.n}" for p in problems))
+    problems = layer_uniqueness_check(state_layer, county_layer)
+    found = problems.count()
+    if found:
+        first = "; ".join(f"{p.layer}/{p.kind}/{p.key_text} x{p.n}" for p in problems.orderBy("layer", "kind", "key_text").take(20))
+        raise ValueError(f"boundary layers are not unique, {found} problems, the first being: {first}")

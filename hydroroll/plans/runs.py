@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,10 @@ from hydroroll.operators.reshape import pivot_years, sort_report
 from hydroroll.plans import county, state
 from hydroroll.plans.cells import PLANT_YEARS, REPORT_YEARS, STATE_DATASETS
 from hydroroll.plans.checks import assert_layers_unique
-from hydroroll.session import size_shuffles
+from hydroroll.session import sized_shuffles
 from hydroroll.sources import fs
 from hydroroll.sources.io import write_layer, write_report_csv
-from hydroroll.sources.tables import Tables
+from hydroroll.sources.tables import Tables, table_path
 
 # Columns and types each conversion reads, checked before anything is written.
 REQUIRED = {
@@ -71,19 +72,37 @@ def _write_once(spark: SparkSession, out_dir: str, rel: str, make: Callable[[],
     a stopped run only leaves an unused staging folder behind.
     """
     path = os.path.join(out_dir, rel)
-    if fs.exists(spark, path):
+    if fs.exists(spark, os.path.join(path, DONE_MARKER)):
         return False
+    if fs.exists(spark, path):
+        raise FileExistsError(f"{path} is not a finished output of a run")
     staged = os.path.join(out_dir, STAGING, uuid.uuid4().hex)
     writer(make(), staged)
     fs.stabilize_part_names(spark, staged)
     fs.write_text(spark, os.path.join(staged, DONE_MARKER), "")
-    fs.publish(spark, staged, path)
+    if not fs.publish(spark, staged, path):
+        raise OSError(f"{staged} could not be moved to {path}")
     return True
 
 
+def _bind_inputs(spark: SparkSession, folder: str, out_dir: str, tables: Sequence[str]) -> None:
+    """Record which inputs the outputs of ``out_dir`` come from.
+
+    A run over the same files goes on where an earlier one stopped. Other
+    files raise ``ValueError``, as their results must not mix with the
+    finished outputs: give them a new folder.
+    """
+    now = "\n".join(f"{t} {fs.signature(spark, table_path(folder, t))}" for t in tables)
+    record = os.path.join(out_dir, "_inputs")
+    if not fs.exists(spark, record):
+        fs.write_text(spark, record, now)
+    elif fs.read_text(spark, record) != now:
+        raise ValueError(f"{out_dir} holds outputs of other inputs than {folder} has now")
+
+
 def _results_table(spark: SparkSession, out_dir: str, make: Callable[[], DataFrame]) -> DataFrame:
     _write_once(spark, out_dir, "results", make, lambda df, p: df.write.partitionBy("dataset").parquet(p))
-    return spark.read.parquet(os.path.join(out_dir, "results"))
+    return spark.read.parquet(os.path.join(out_dir, "results")).select(*make().columns)
 
 
 def _years_by_dataset(results: DataFrame) -> dict[str, list[int]]:
@@ -95,20 +114,33 @@ def _years_by_dataset(results: DataFrame) -> dict[str, list[int]]:
     return {k: sorted(v) for k, v in out.items()}
 
 
+def while_sized(convert: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Runs a conversion with shuffle partitions that suit its inputs."""
+
+    @wraps(convert)
+    def run(spark: SparkSession, folder: str, *args, **options) -> DataFrame:
+        with sized_shuffles(spark, folder):
+            return convert(spark, folder, *args, **options)
+
+    return run
+
+
+@while_sized
 def convert_states(
-    spark: SparkSession, folder: str, out_dir: str, datasets: Sequence[str] = STATE_DATASETS, size_partitions: bool = True
+    spark: SparkSession, folder: str, out_dir: str, datasets: Sequence[str] = STATE_DATASETS
 ) -> DataFrame:
     """Run the state conversion for all datasets; write reports and layers.
 
-    With ``size_partitions`` the shuffle partition count is first set from
-    the size of the inputs. Returns the long results (dataset, stusps, year,
+    While it runs, the number of shuffle partitions follows the size of the
+    inputs. Returns the long results (dataset, stusps, year,
     value).
     """
-    if size_partitions:
-        size_shuffles(spark, folder)
     t = Tables(spark, folder)
-    for name in ("watershed_rates", "supply_volumes", "state_crosswalk", "state_layer"):
+    tables = ("watershed_rates", "supply_volumes", "state_crosswalk", "state_layer")
+    for name in tables:
         validate_schema(getattr(t, name), name)
+    check_layers(spark, folder)
+    _bind_inputs(spark, folder, out_dir, tables)
     layer = t.state_layer
     results = _results_table(spark, out_dir, lambda: state.state_results(t.watershed_rates, t.supply_volumes, t.state_crosswalk))
     years = _years_by_dataset(results)
@@ -128,19 +160,21 @@ def convert_states(
     return results
 
 
-def convert_counties(spark: SparkSession, folder: str, out_dir: str, size_partitions: bool = True) -> DataFrame:
+@while_sized
+def convert_counties(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Run the county conversion: plants, supply withdrawals and consumption,
     two irrigation series; write five reports and five layers.
 
-    With ``size_partitions`` the shuffle partition count is first set from
-    the size of the inputs. Returns the long results (dataset, county,
+    While it runs, the number of shuffle partitions follows the size of the
+    inputs. Returns the long results (dataset, county,
     county_geoid, state, year, measure, value).
     """
-    if size_partitions:
-        size_shuffles(spark, folder)
     t = Tables(spark, folder)
-    for name in ("plant_years", "system_years", "supply_volumes", "watershed_rates", "wsa_county_crosswalk", "irrigation_crosswalk", "county_layer"):
+    tables = ("plant_years", "system_years", "supply_volumes", "watershed_rates", "wsa_county_crosswalk", "irrigation_crosswalk", "county_layer")
+    for name in tables:
         validate_schema(getattr(t, name), name)
+    check_layers(spark, folder)
+    _bind_inputs(spark, folder, out_dir, tables)
     layer = t.county_layer
     county.county_names(layer)  # the layer must carry a name field
     results = _results_table(

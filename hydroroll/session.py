@@ -18,6 +18,8 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -72,22 +74,28 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 FACT_TABLES = ("watershed_rates", "supply_volumes", "system_years", "plant_years")
 
 
-def size_shuffles(spark: SparkSession, folder: str, partition_bytes: int = 128 * 1024 * 1024, floor: int | None = None, ceiling: int = 200_000) -> int:
-    """Set the initial shuffle partition count from the size of the fact tables.
+def shuffle_count(spark: SparkSession, folder: str, partition_bytes: int = 128 * 1024 * 1024) -> int:
+    """Shuffle partitions for the fact tables of ``folder``.
 
-    Compressed Parquet expands several times in memory, and the first
-    shuffles carry (partially aggregated) rows of the largest table, so the
-    count is sized for ``partition_bytes`` of *stored* input per partition,
-    times an expansion allowance of 4. Adaptive execution then coalesces
-    small partitions and splits skewed ones, so a generous start costs
-    little. Returns the count set.
+    Compressed Parquet expands several times in memory, so there is one for
+    every ``partition_bytes`` of *stored* input times an allowance of 4, and
+    two for each core at least. Adaptive execution coalesces small partitions
+    and splits skewed ones, so a generous start costs little.
     """
     from hydroroll.sources.fs import size_bytes
     from hydroroll.sources.tables import table_path
 
     stored = sum(size_bytes(spark, table_path(folder, t)) for t in FACT_TABLES)
-    floor = floor if floor is not None else spark.sparkContext.defaultParallelism * 2
-    n = max(floor, min(ceiling, -(-stored * 4 // partition_bytes)))
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(n))
-    return n
+    return max(spark.sparkContext.defaultParallelism * 2, -(-stored * 4 // partition_bytes))
+
+
+@contextmanager
+def sized_shuffles(spark: SparkSession, folder: str) -> Iterator[None]:
+    """`shuffle_count` partitions for what runs inside; the session's own setting returns afterwards."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(shuffle_count(spark, folder)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

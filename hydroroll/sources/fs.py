@@ -3,6 +3,9 @@ on any storage the cluster can write to (HDFS, object stores, local)."""
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,13 +26,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file; an existing file is an error."""
+    """Create a small text file; an existing file is an error.
+
+    The text goes to a file of another name, which is then renamed: a stop
+    on the way leaves no file under ``path``, and readers see all of it or none.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_{p.getName()}.{uuid.uuid4().hex}.part")
+    out = fs.create(part, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(part, p):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -93,3 +103,15 @@ def publish(spark: SparkSession, staged: str, final: str) -> bool:
         return False
     fs_.mkdirs(dst.getParent())
     return bool(fs_.rename(src, dst))
+
+
+def signature(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the data files under ``path``: equal as long as nobody changes them."""
+    fs_, p = _fs(spark, path)
+    found, files = [], fs_.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        name = f.getPath().getName()
+        if not name.startswith(("_", ".")):
+            found.append(f"{name} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()

@@ -3,9 +3,10 @@ boundary and crosswalk layers, CSV reports and Parquet map layers."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -39,6 +40,7 @@ def read_wide_series(
     unit: str = "huc12",
     value: str = "rate",
     partitions: int | None = None,
+    ignore: Sequence[str] = ("", "index", "unnamed: 0"),
 ) -> DataFrame:
     """Read month-by-unit CSV files whose header holds the unit ids.
 
@@ -49,45 +51,53 @@ def read_wide_series(
     The files are read as text, never through a CSV schema, so the width is
     not limited by Spark's column cap or by planning cost:
 
-    1. the header line of each file is exploded into (position, id) rows;
-    2. each data line takes its year and month from the header positions of
-       those fields (a tiny per-file table joined to the lines);
-    3. the few long lines are spread over ``partitions`` tasks and their
-       cells exploded with their positions;
-    4. positions are joined to the header ids. The header table has exactly
-       one row per column of the files, so its size is bounded by the file
-       width (about 5 MB for 100,000 columns) and it is broadcast; the cells
-       are never shuffled.
+    1. a header is a line that names all ``id_cols``, wherever they stand; a
+       file without one is an error;
+    2. the header line of each file is exploded into (position, id) rows;
+       fields named in ``ignore``, such as a row index, hold no unit;
+    3. each data line takes its year and month from the header positions of
+       those fields;
+    4. the few long lines are spread over ``partitions`` tasks and their
+       cells exploded with their positions, which are joined to the header
+       ids. That table grows with the files' number and width, so Spark
+       decides by its size whether to broadcast it.
     """
     id_cols = [c.lower() for c in id_cols]
+    text = F.col("value")
+    is_header = F.lit(True)
+    for c in id_cols:
+        is_header = is_header & text.rlike(rf"""(?i)(^|,)[\s"']*{re.escape(c)}[\s"']*(,|$)""")
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.monotonically_increasing_id().alias("source_row"),
-        F.split(F.col("value"), ",").alias("_cells"),
+        F.split(text, ",").alias("_cells"),
+        F.coalesce(is_header, F.lit(False)).alias("_header"),
     )
-    first = F.lower(F.trim(F.translate(F.col("_cells")[0], "\"'", "")))
-    is_header = first == F.lit(id_cols[0])
     header = (
-        lines.where(is_header)
+        lines.where("_header")
         .select("source_file", F.posexplode("_cells").alias("_pos", "_name"))
-        .select("source_file", "_pos", F.trim(F.translate("_name", '"', "")).alias("_name"))
+        .select("source_file", "_pos", F.trim(F.translate("_name", "\"'", "")).alias("_name"))
     )
     lname = F.lower("_name")
-    positions = header.groupBy("source_file").agg(*[F.max(F.when(lname == c, F.col("_pos"))).alias(f"_p_{c}") for c in id_cols])
-    units = header.where(~lname.isin(*id_cols)).select("source_file", "_pos", F.col("_name").alias(unit))
+    positions = header.groupBy("source_file").agg(*[F.min(F.when(lname == c, F.col("_pos"))).alias(f"_p_{c}") for c in id_cols])
+    units = header.where(~lname.isin(*id_cols, *ignore)).select("source_file", "_pos", F.col("_name").alias(unit))
+    # A row that matches nothing: a join with an empty table would skip the lines, and so the error for a missing header.
+    units = units.union(spark.range(1).select(F.lit(""), F.lit(-1), F.lit("")))
 
     def field(c):
         cell = F.element_at("_cells", F.col(f"_p_{c}") + 1)
         return F.trim(F.translate(cell, '"', "")).try_cast("double").try_cast("int").alias(c)
 
-    data = lines.where(~is_header).join(F.broadcast(positions), "source_file")
+    data = lines.where("not _header").join(positions, "source_file", "left")
+    missing = F.raise_error(F.concat(F.lit(f"no header with {', '.join(id_cols)} in "), "source_file")).cast("boolean")
+    data = data.where(F.when(F.col(f"_p_{id_cols[0]}").isNull(), missing).otherwise(F.lit(True)))
     data = data.select("source_file", "source_row", *[field(c) for c in id_cols], "_cells")
     if partitions is None:
         partitions = spark.sparkContext.defaultParallelism
     cells = data.repartition(partitions, "source_row").select(
         "source_file", "source_row", *id_cols, F.posexplode("_cells").alias("_pos", "_cell")
     )
-    values = cells.join(F.broadcast(units), ["source_file", "_pos"])
+    values = cells.join(units, ["source_file", "_pos"])
     return values.select(
         "source_file",
         "source_row",
@@ -144,28 +154,32 @@ def write_wide_series_csv(
     """Write long (unit, year, month, value) cells as a month-by-unit CSV.
 
     The header lists the unit ids in ascending order; each line holds one
-    (year, month), or one ``line`` id when given (so repeated months stay
-    separate lines), with its values in header order and empty fields where
-    a unit has no value. Lines are assembled on the executors from the cells
+    (year, month), or one ``line`` id when given, with its values in header order and empty fields where
+    a unit has no value. Without ``line``, a month whose cells come more than
+    once takes as many lines. Lines are assembled on the executors from the cells
     of that line, so the width is limited only by the size of one line.
     """
-    keys = [line, "year", "month"] if line else ["year", "month"]
+    keys = [line or "_copy", "year", "month"]
+    if line is None:
+        copies = Window.partitionBy("year", "month", unit).orderBy(value)
+        cells = cells.withColumn("_copy", F.row_number().over(copies))
     # The header is one line of the file: the sorted unit ids, bounded by
     # the file's width. Positions come from exploding that one array.
     header_ids = cells.select(unit).distinct().agg(F.array_sort(F.collect_list(unit)).alias("_ids"))
     ranked = header_ids.select(F.posexplode("_ids").alias("_i", unit))
     width = ranked.count()
-    text = F.when(F.col(value).isNull(), F.lit("")).otherwise(F.col(value).cast("string"))
+    # Each cell brings the commas since the one before it, so a line costs
+    # as much as it has cells.
+    before = F.lag("_i", 1, 0).over(Window.partitionBy(*keys).orderBy("_i"))
+    piece = F.concat(F.repeat(F.lit(","), F.col("_i") - before), F.coalesce(F.col(value).cast("string"), F.lit("")))
     per_line = (
         cells.join(ranked, unit)
+        .withColumn("_piece", piece)
         .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("_i", text.alias("_v")))).alias("_m"))
-    )
-    slots = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.coalesce(F.element_at("_m", i), F.lit("")))
-    body = per_line.select(
-        *keys,
-        F.concat_ws(",", F.col("year").cast("string"), F.col("month").cast("string"), F.array_join(slots, ",")).alias("value"),
+        .agg(F.array_sort(F.collect_list(F.struct("_i", "_piece"))).alias("_cells"), F.max("_i").alias("_last"))
     )
+    values = F.concat(F.array_join("_cells._piece", ""), F.repeat(F.lit(","), F.lit(width - 1) - F.col("_last")))
+    body = per_line.select(*keys, F.concat_ws(",", F.col("year").cast("string"), F.col("month").cast("string"), values).alias("value"))
     header = header_ids.select(F.concat_ws(",", F.lit("year"), F.lit("month"), F.array_join("_ids", ",")).alias("value"))
     order = [F.lit(0).cast("long").alias(k) for k in keys]
     out = header.select(F.lit(0).alias("_o"), *order, "value").unionByName(

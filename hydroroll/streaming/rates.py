@@ -125,6 +125,7 @@ def run_rate_stream(stream: DataFrame, totals: RateTotals, checkpoint: str, avai
     after the last batch it finished; a batch replayed after a stop between
     the commit and the offset log is skipped by its id.
     """
+    totals.store.claim(checkpoint)
     writer = stream.writeStream.foreachBatch(lambda df, bid: totals.apply(df, bid)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()

@@ -57,6 +57,21 @@ class VersionedStore:
         last = self.last_committed()
         return last is not None and batch_id <= last
 
+    def claim(self, checkpoint: str) -> None:
+        """Bind the store to the stream with this checkpoint folder.
+
+        Batches are known by their number, and a new stream counts from 0
+        again. Its first batches would be taken for applied ones, so a store
+        that holds batches of another stream raises ``ValueError``.
+        """
+        record = os.path.join(self.root, "_stream")
+        owner = fs.read_text(self.spark, record) if fs.exists(self.spark, record) else None
+        begun = fs.exists(self.spark, os.path.join(checkpoint, "offsets"))
+        if owner not in (None, checkpoint) or (self.last_committed() is not None and not begun):
+            raise ValueError(f"{self.root} holds batches of another stream than {checkpoint}")
+        if owner is None:
+            fs.write_text(self.spark, record, checkpoint)
+
     def read(self, table: str, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
         """The committed rows of ``table`` (empty before the first commit)."""
         entry = self._state().get(table)

@@ -89,6 +89,7 @@ class SupplyConsumption:
 
 def run_supply_consumption_stream(stream: DataFrame, target: SupplyConsumption, checkpoint: str):
     """Deduplicate arriving volume records by id and apply each micro-batch."""
+    target.store.claim(checkpoint)
     deduped = stream.dropDuplicates(["record_id"])
     query = (
         deduped.writeStream.foreachBatch(lambda df, bid: target.apply(df, bid))

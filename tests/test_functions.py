@@ -84,13 +84,23 @@ def test_coerce_and_select(spark):
 
 
 def test_shuffle_sizing_grows_with_input(spark, data_root):
-    from hydroroll.session import size_shuffles
+    from hydroroll.session import shuffle_count, sized_shuffles
 
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        small = size_shuffles(spark, f"{data_root}/sf0.001", partition_bytes=1024 * 1024)
-        large = size_shuffles(spark, f"{data_root}/sf0.1", partition_bytes=1024 * 1024)
-        assert small <= large and large > spark.sparkContext.defaultParallelism * 2
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    small = shuffle_count(spark, f"{data_root}/sf0.001", partition_bytes=1024 * 1024)
+    large = shuffle_count(spark, f"{data_root}/sf0.1", partition_bytes=1024 * 1024)
+    assert small <= large and large > spark.sparkContext.defaultParallelism * 2
+    with sized_shuffles(spark, f"{data_root}/sf0.001"):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism * 2)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_long_columns_read_whole_numbers(spark):
+    from pyspark.sql.types import LongType
+
+    from hydroroll.operators.clean import coerce_types
+
+    df = spark.createDataFrame([("5.0",), ("9007199254740993",), ("1e3",), ("1.5",), ("n/a",)], "n string")
+    assert [r.n for r in coerce_types(df, {"n": LongType()}).collect()] == [5, 9007199254740993, 1000, None, None]
+    with pytest.raises(ValueError, match="no column m"):
+        coerce_types(df, {"m": LongType()})

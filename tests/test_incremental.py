@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from hydroroll.plans import county, state
@@ -104,3 +106,23 @@ def test_stop_before_commit_is_invisible_and_reapplied_once(spark, scratch, monk
     assert totals.apply(second, 1)
     assert_same_rows(totals.unit_rates().toPandas(), state.unit_annual_rates(rates).toPandas())
     assert_same_rows(totals.state_totals().toPandas(), state.state_annual_from_rates(rates, xw).toPandas())
+
+
+def test_new_stream_on_an_old_store_is_an_error(spark, scratch):
+    totals = RateTotals(spark, os.path.join(scratch, "store"))
+    totals.store.claim(os.path.join(scratch, "first"))
+    totals.store.claim(os.path.join(scratch, "first"))
+    with pytest.raises(ValueError, match="another stream"):
+        totals.store.claim(os.path.join(scratch, "second"))
+    assert totals.apply(example_rates(spark), 0)
+    with pytest.raises(ValueError, match="another stream"):
+        totals.store.claim(os.path.join(scratch, "first"))  # its offsets are gone, so it would count from 0
+
+
+def test_stop_while_the_commit_record_is_written(spark, scratch):
+    """A part of a record has another name, so the batch still counts as open."""
+    totals = RateTotals(spark, os.path.join(scratch, "store"))
+    os.makedirs(os.path.join(scratch, "store", "_commits"))
+    open(os.path.join(scratch, "store", "_commits", "_0.json.0123.part"), "w").close()
+    assert totals.store.last_committed() is None
+    assert totals.apply(example_rates(spark), 0) and totals.unit_rates().count() > 0

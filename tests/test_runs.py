@@ -85,3 +85,22 @@ def test_publish_never_replaces_an_existing_folder(spark, scratch):
     other = os.path.join(scratch, "out", "other")
     assert fs.publish(spark, staged, other)
     assert open(os.path.join(other, "a.txt")).read() == "new" and not os.path.exists(staged)
+
+
+def test_run_refuses_outputs_of_other_inputs_and_repeated_layer_rows(spark, data_root, scratch):
+    folder, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    shutil.copytree(os.path.join(data_root, "sf0.001"), folder)
+    os.chmod(folder, 0o755)
+    first = convert_counties(spark, folder, out)
+    assert first.columns[0] == "dataset"
+    plants = spark.read.parquet(os.path.join(folder, "plant_years.parquet"))
+    other = os.path.join(scratch, "other")
+    shutil.copytree(folder, other, ignore=lambda d, names: ["plant_years.parquet", "county_layer.parquet"])
+    plants.limit(5).write.parquet(os.path.join(other, "plant_years.parquet"))
+    layer = spark.read.parquet(os.path.join(folder, "county_layer.parquet"))
+    layer.write.parquet(os.path.join(other, "county_layer.parquet"))
+    with pytest.raises(ValueError, match="other inputs"):
+        convert_counties(spark, other, out)
+    layer.limit(1).write.mode("append").parquet(os.path.join(other, "county_layer.parquet"))
+    with pytest.raises(ValueError, match="not unique"):
+        convert_counties(spark, other, os.path.join(scratch, "new"))

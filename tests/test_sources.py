@@ -90,3 +90,29 @@ def test_layer_writer_refuses_existing_output(spark, scratch):
     with pytest.raises(Exception):
         write_layer(layer, path)
     assert spark.read.parquet(path).count() == 3
+
+
+@pytest.mark.parametrize(
+    "header, line",
+    [("month,year,010100000001", "2,2000,1.5"), (",year,month,010100000001", "0,2000,2,1.5"), ('010100000001,"Month",Year', "1.5,2,2000")],
+)
+def test_wide_series_finds_its_calendar_columns_anywhere(spark, scratch, header, line):
+    path = os.path.join(scratch, "w.csv")
+    with open(path, "w") as f:
+        f.write(f"{header}\n{line}\n")
+    assert [tuple(r) for r in read_wide_series(spark, path).select("huc12", "year", "month", "rate").collect()] == [("010100000001", 2000, 2, 1.5)]
+
+
+def test_wide_series_without_header_is_an_error(spark, scratch):
+    path = os.path.join(scratch, "w.csv")
+    with open(path, "w") as f:
+        f.write("2000,2,1.5\n")
+    with pytest.raises(Exception, match="no header with year, month"):
+        read_wide_series(spark, path).collect()
+
+
+def test_repeated_months_take_a_line_each(spark, scratch):
+    rows = [("a", 2000, 1, 1.0), ("a", 2000, 1, 2.0), ("c", 2000, 1, 3.0), ("b", 2000, 2, None)]
+    write_wide_series_csv(spark.createDataFrame(rows, "huc12 string, year int, month int, rate double"), os.path.join(scratch, "wide"))
+    text = open(glob.glob(os.path.join(scratch, "wide", "*.txt"))[0]).read().splitlines()
+    assert sorted(text) == ["2000,1,1.0,,3.0", "2000,1,2.0,,", "2000,2,,,", "year,month,a,b,c"] and text[0].startswith("year")
