@@ -111,7 +111,7 @@ def reconcile(patterns: np.ndarray, times: np.ndarray, rounds: int = 100) -> np.
             by_vote /= by_vote.sum(axis=0)
             chances.append(np.log(by_vote[patterns + 1, np.arange(patterns.shape[1])]).sum(axis=1) + np.log(weight.sum() + 1))
         new = 1 / (1 + np.exp(np.clip(chances[0] - chances[1], -500, 500)))
-        if np.abs(new - good).max() < 1e-9:
+        if np.abs(new - good).max(initial=0) < 1e-9:
             break
         good = new
     return good
