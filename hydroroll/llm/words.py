@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -44,8 +45,8 @@ class WordNumbers:
 class WordTokens(WordNumbers):
     """Token ids of texts from a tokenizer that never joins words over a blank."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], characters: int = 4_000_000):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], characters: int = 4_000_000, prepare: Callable[[str], str] = str):
+        self.encode, self.prepare = encode, prepare
         super().__init__(characters)
 
     def forget(self) -> None:
@@ -62,7 +63,7 @@ class WordTokens(WordNumbers):
     def tokens(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of every text; null counts as empty."""
         # Only blanks and line feeds part the texts here: other white space is left to the tokenizer.
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        words = [self.prepare(t or "").replace("\n", " ").split(" ") for t in texts]
         found = self.look_up(list(chain.from_iterable(words)))
         lengths = self.lengths[found]
         ends = np.cumsum(lengths)
@@ -71,14 +72,58 @@ class WordTokens(WordNumbers):
         return np.split(ids, bounds[:-1]) if texts else []
 
 
+def byte_letters() -> dict[int, int]:
+    """The letters by which byte-level vocabularies write bytes: printable Latin-1 as itself, the rest from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    return {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
+
+
+def is_latin(text: str) -> bool:
+    """Whether all characters are Latin-1, where each letter has one form and one small letter."""
+    try:
+        return text.isascii() or bool(text.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
+
+
 def word_bpe(path: str | None = None, special: bool = True) -> WordTokens:
-    """Tokens of a ``tokenizers`` file whose model drops white space.
+    """Tokens of a ``tokenizers`` file whose model drops white space and case.
 
-    ``special``: whether the strings of special tokens in a text become these tokens.
+    ``special``: whether the strings of special tokens in a text become these
+    tokens. New words of Latin letters, also with a comma or full stop behind
+    them, go straight to the model; its rules for splitting and normalising
+    words concern others only.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-    model = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    model.encode_special_tokens = not special
-    return WordTokens(lambda words: [x.ids for x in model.encode_batch_fast(words, add_special_tokens=False)])
+    tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer.encode_special_tokens = not special
+    merge, letters = tokenizer.model.tokenize, byte_letters()
+
+    marks = {m: tokenizer.encode(m, add_special_tokens=False).ids for m in ",."}
+
+    def prepare(text: str) -> str:
+        """The text with fewer distinct words and the same tokens."""
+        return text.lower() if is_latin(text) and "<|" not in text else text
+
+    @lru_cache(1 << 18)
+    def merged(word: str) -> list[int]:
+        return [t.id for t in merge(word if word.isascii() else word.encode().decode("latin-1").translate(letters))]
+
+    def encode(words: list[str]) -> list[list[int]]:
+        found, others = [], []
+        for place, word in enumerate(words):
+            mark = marks.get(word[-1:])
+            stem = word[:-1] if mark else word
+            if stem.isalpha() and is_latin(stem):
+                ids = merged(stem.lower())
+                found.append(ids + mark if mark else ids)
+            else:
+                found.append([])
+                others.append(place)
+        for place, x in zip(others, tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False), strict=True):
+            found[place] = x.ids
+        return found
+
+    return WordTokens(encode, 6_000_000, prepare)
