@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-from functools import lru_cache
-from itertools import chain
+import re
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from itertools import chain, count, islice
 
 import numpy as np
 
 #: A word: a run of characters other than ASCII white space. For Spark SQL and for Python alike.
 WORD = r"[^\x20\x09-\x0D]+"
+#: A word of small Latin letters, each of which is one character in every normal form, and the ASCII punctuation behind it.
+LATIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)").fullmatch
 
 
 class WordNumbers:
@@ -25,7 +28,7 @@ class WordNumbers:
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: dict = {}
+        self.numbers: dict = defaultdict(count().__next__)  # a word not seen before gets the next number
         self.held = 0
 
     def learn(self, words: list) -> None:
@@ -34,18 +37,18 @@ class WordNumbers:
     def look_up(self, words: list) -> np.ndarray:
         if self.held > self.characters:
             self.forget()
-        numbers = self.numbers
-        if new := [w for w in dict.fromkeys(words) if w not in numbers]:
-            numbers.update(zip(new, range(len(numbers), len(numbers) + len(new)), strict=True))
+        known = len(self.numbers)
+        found = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        if new := [*islice(reversed(self.numbers), len(self.numbers) - known)][::-1]:
             self.held += sum(map(len, new))
             self.learn(new)
-        return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        return found
 
 
 class WordTokens(WordNumbers):
     """Token ids of texts from a tokenizer that never joins words over a blank."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], characters: int = 4_000_000, prepare: Callable[[str], str] = str):
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], characters: int = 4_000_000, prepare: Callable[[str], str] = str):
         self.encode, self.prepare = encode, prepare
         super().__init__(characters)
 
@@ -90,9 +93,9 @@ def word_bpe(path: str | None = None, special: bool = True) -> WordTokens:
     """Tokens of a ``tokenizers`` file whose model drops white space and case.
 
     ``special``: whether the strings of special tokens in a text become these
-    tokens. New words of Latin letters, also with a comma or full stop behind
-    them, go straight to the model; its rules for splitting and normalising
-    words concern others only.
+    tokens. New words of Latin letters go straight to the model, and the
+    punctuation behind them is looked up; the tokenizer's rules for splitting
+    and normalising words concern others only.
     """
     from tokenizers import Tokenizer
 
@@ -101,27 +104,39 @@ def word_bpe(path: str | None = None, special: bool = True) -> WordTokens:
     tokenizer.encode_special_tokens = not special
     merge, letters = tokenizer.model.tokenize, byte_letters()
 
-    marks = {m: tokenizer.encode(m, add_special_tokens=False).ids for m in ",."}
-
     def prepare(text: str) -> str:
         """The text with fewer distinct words and the same tokens."""
         return text.lower() if is_latin(text) and "<|" not in text else text
 
-    @lru_cache(1 << 18)
-    def merged(word: str) -> list[int]:
-        return [t.id for t in merge(word if word.isascii() else word.encode().decode("latin-1").translate(letters))]
+    class Merged(dict):
+        """Token ids of small Latin letters, merged by the model when first asked for."""
+
+        def __missing__(self, stem: str) -> tuple[int, ...]:
+            tokens = merge(stem if stem.isascii() else stem.encode().decode("latin-1").translate(letters))
+            self[stem] = ids = tuple([t.id for t in tokens])
+            return ids
+
+    class Marks(dict):
+        """Token ids of punctuation."""
+
+        def __missing__(self, marks: str) -> tuple[int, ...]:
+            self[marks] = ids = tuple(tokenizer.encode(marks, add_special_tokens=False).ids)
+            return ids
+
+    merged, punctuation = Merged(), Marks()
 
-    def encode(words: list[str]) -> list[list[int]]:
+    def encode(words: list[str]) -> list[Sequence[int]]:
         found, others = [], []
-        for place, word in enumerate(words):
-            mark = marks.get(word[-1:])
-            stem = word[:-1] if mark else word
-            if stem.isalpha() and is_latin(stem):
-                ids = merged(stem.lower())
-                found.append(ids + mark if mark else ids)
+        for known in merged, punctuation:
+            if len(known) > 1 << 18:
+                known.clear()
+        for word in words:
+            if latin := LATIN_WORD(word):
+                stem, marks = latin.groups()
+                found.append(merged[stem] + punctuation[marks])
             else:
-                found.append([])
-                others.append(place)
+                others.append(len(found))
+                found.append(())
         for place, x in zip(others, tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False), strict=True):
             found[place] = x.ids
         return found

@@ -132,7 +132,7 @@ def test_word_tokens_equal_those_of_whole_texts(texts):
 
     from hydroroll.llm.words import word_bpe
 
-    odd = ["ΑΣ Σ", "İstanbul", "a\x1cb c", "é ́x", "don't, can't. <|endoftext|> <|ENDOFTEXT|>", "12,5 a,.b x.,", "ŉ ſ ǅ ª µ"]
+    odd = ["ΑΣ Σ", "İstanbul", "a\x1cb c", "é ́x", "don't, can't. <|endoftext|> <|ENDOFTEXT|>", "12,5 a,.b x.,", "so?! (well) it's' a<| é$$$ _x_", "ŉ ſ ǅ ª µ"]
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     every = [t or "" for t in texts] + odd
     assert [x.tolist() for x in word_bpe().tokens(every)] == [x.ids for x in whole.encode_batch(every, add_special_tokens=False)]
