@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +29,9 @@ from hydroroll.plans.cells import PLANT_YEARS, REPORT_YEARS, STATE_DATASETS
 from hydroroll.plans.checks import assert_layers_unique
 from hydroroll.session import sized_shuffles
 from hydroroll.sources import fs
+from hydroroll.sources.ingest import ingest_tables, ingest_wide_series
 from hydroroll.sources.io import write_layer, write_report_csv
-from hydroroll.sources.tables import Tables, table_path
+from hydroroll.sources.tables import Tables, read_table, table_path
 
 # Columns and types each conversion reads, checked before anything is written.
 REQUIRED = {
@@ -85,19 +86,29 @@ def _write_once(spark: SparkSession, out_dir: str, rel: str, make: Callable[[],
     return True
 
 
-def _bind_inputs(spark: SparkSession, folder: str, out_dir: str, tables: Sequence[str]) -> None:
-    """Record which inputs the outputs of ``out_dir`` come from.
+def _bind_inputs(spark: SparkSession, inputs: Mapping[str, str], out_dir: str) -> None:
+    """Record which inputs (folder by table) the outputs of ``out_dir`` come from.
 
     A run over the same files goes on where an earlier one stopped. Other
     files raise ``ValueError``, as their results must not mix with the
     finished outputs: give them a new folder.
     """
-    now = "\n".join(f"{t} {fs.signature(spark, table_path(folder, t))}" for t in tables)
+    now = "\n".join(f"{t} {fs.signature(spark, table_path(folder, t))}" for t, folder in inputs.items())
     record = os.path.join(out_dir, "_inputs")
     if not fs.exists(spark, record):
         fs.write_text(spark, record, now)
     elif fs.read_text(spark, record) != now:
-        raise ValueError(f"{out_dir} holds outputs of other inputs than {folder} has now")
+        raise ValueError(f"{out_dir} holds outputs of other inputs than {', '.join(sorted(set(inputs.values())))} has now")
+
+
+def _checked_inputs(spark: SparkSession, inputs: Mapping[str, str], folder: str, out_dir: str) -> list[DataFrame]:
+    """The input tables, once their columns and the layers of ``folder`` have passed the checks."""
+    tables = [read_table(spark, where, name) for name, where in inputs.items()]
+    for name, table in zip(inputs, tables, strict=True):
+        validate_schema(table, name)
+    check_layers(spark, folder)
+    _bind_inputs(spark, inputs, out_dir)
+    return tables
 
 
 def _results_table(spark: SparkSession, out_dir: str, make: Callable[[], DataFrame]) -> DataFrame:
@@ -127,22 +138,20 @@ def while_sized(convert: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 @while_sized
 def convert_states(
-    spark: SparkSession, folder: str, out_dir: str, datasets: Sequence[str] = STATE_DATASETS
+    spark: SparkSession, folder: str, out_dir: str, datasets: Sequence[str] = STATE_DATASETS, facts: str | None = None
 ) -> DataFrame:
     """Run the state conversion for all datasets; write reports and layers.
 
+    ``facts`` is the folder of the rate and volume tables, if they don't lie
+    in ``folder`` with the crosswalk and the layer.
+
     While it runs, the number of shuffle partitions follows the size of the
     inputs. Returns the long results (dataset, stusps, year,
     value).
     """
-    t = Tables(spark, folder)
-    tables = ("watershed_rates", "supply_volumes", "state_crosswalk", "state_layer")
-    for name in tables:
-        validate_schema(getattr(t, name), name)
-    check_layers(spark, folder)
-    _bind_inputs(spark, folder, out_dir, tables)
-    layer = t.state_layer
-    results = _results_table(spark, out_dir, lambda: state.state_results(t.watershed_rates, t.supply_volumes, t.state_crosswalk))
+    inputs = dict.fromkeys(("watershed_rates", "supply_volumes"), facts or folder) | dict.fromkeys(("state_crosswalk", "state_layer"), folder)
+    rates, volumes, crosswalk, layer = _checked_inputs(spark, inputs, folder, out_dir)
+    results = _results_table(spark, out_dir, lambda: state.state_results(rates, volumes, crosswalk))
     years = _years_by_dataset(results)
     for ds in datasets:
         own = years.get(ds, [])
@@ -161,28 +170,25 @@ def convert_states(
 
 
 @while_sized
-def convert_counties(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def convert_counties(spark: SparkSession, folder: str, out_dir: str, facts: str | None = None) -> DataFrame:
     """Run the county conversion: plants, supply withdrawals and consumption,
     two irrigation series; write five reports and five layers.
 
+    ``facts`` is the folder of the plants, systems, volumes, rates and the
+    irrigation crosswalk, if they don't lie in ``folder`` with the rest.
+
     While it runs, the number of shuffle partitions follows the size of the
     inputs. Returns the long results (dataset, county,
     county_geoid, state, year, measure, value).
     """
-    t = Tables(spark, folder)
-    tables = ("plant_years", "system_years", "supply_volumes", "watershed_rates", "wsa_county_crosswalk", "irrigation_crosswalk", "county_layer")
-    for name in tables:
-        validate_schema(getattr(t, name), name)
-    check_layers(spark, folder)
-    _bind_inputs(spark, folder, out_dir, tables)
-    layer = t.county_layer
+    own = ("plant_years", "system_years", "supply_volumes", "watershed_rates", "irrigation_crosswalk")
+    inputs = dict.fromkeys(own, facts or folder) | dict.fromkeys(("wsa_county_crosswalk", "county_layer"), folder)
+    plants, systems, volumes, rates, irrigation, areas, layer = _checked_inputs(spark, inputs, folder, out_dir)
     county.county_names(layer)  # the layer must carry a name field
     results = _results_table(
         spark,
         out_dir,
-        lambda: county.county_results_long(
-            t.plant_years, t.system_years, t.supply_volumes, t.watershed_rates, t.wsa_county_crosswalk, t.irrigation_crosswalk, layer
-        ),
+        lambda: county.county_results_long(plants, systems, volumes, rates, areas, irrigation, layer),
     )
 
     def measure(ds, m):
@@ -212,6 +218,32 @@ def convert_counties(spark: SparkSession, folder: str, out_dir: str) -> DataFram
     return results
 
 
+def convert_state_files(spark: SparkSession, series: Mapping[str, str], volumes: str, folder: str, out_dir: str) -> DataFrame:
+    """Run the state conversion from CSV files: one month-by-unit file per rate series, and the facility volumes.
+
+    ``folder`` holds the crosswalk and the layer. The facts are read from the
+    files once, into tables under ``out_dir``; results as in `convert_states`.
+    """
+    facts = os.path.join(out_dir, "facts")
+    ingest_wide_series(spark, series, facts)
+    ingest_tables(spark, {"supply_volumes": volumes}, REQUIRED, facts)
+    return convert_states(spark, folder, out_dir, facts=facts)
+
+
+def convert_county_files(spark: SparkSession, series: Mapping[str, str], tables: Mapping[str, str], folder: str, out_dir: str) -> DataFrame:
+    """Run the county conversion from CSV files.
+
+    ``series`` holds a month-by-unit file for each of ir_wd_tot and ir_cu,
+    ``tables`` the headed files of plant_years, system_years, supply_volumes
+    and irrigation_crosswalk. ``folder`` holds the service area crosswalk and
+    the layers; results as in `convert_counties`.
+    """
+    facts = os.path.join(out_dir, "facts")
+    ingest_wide_series(spark, series, facts)
+    ingest_tables(spark, tables, REQUIRED, facts)
+    return convert_counties(spark, folder, out_dir, facts=facts)
+
+
 def convert_datasets(spark: SparkSession, folder: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Both conversions over one folder of tables, sharing its layers:
     state outputs under ``out_dir/states``, county outputs under
@@ -226,4 +258,4 @@ def check_layers(spark: SparkSession, folder: str) -> None:
     assert_layers_unique(t.state_layer, t.county_layer)
 
 
-__all__ = ["REQUIRED", "check_layers", "convert_counties", "convert_datasets", "convert_states", "validate_schema"]
+__all__ = ["REQUIRED", "check_layers", "convert_counties", "convert_county_files", "convert_datasets", "convert_state_files", "convert_states", "validate_schema"]
