@@ -231,7 +231,8 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_cell_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rate cells that fail a validation rule, with the first rule failed."""
-    return checks.rate_cell_quarantine(_t(spark, folder).watershed_rates)
+    _, quarantined = checks.quarantine_rate_cells(_t(spark, folder).watershed_rates, new_work_path(spark, "quarantine"))
+    return quarantined
 
 
 def huc12_id_normalization(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,3 +429,15 @@ def county_total_consumption(spark: SparkSession, folder: str) -> DataFrame:
 def unit_rate_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares trend of each unit's annual rate over its years, per series: slope in mgd per year, intercept at year 0, and the number of years."""
     return analysis.unit_rate_trend(_t(spark, folder).watershed_rates)
+
+
+def county_supply_per_capita(spark: SparkSession, folder: str) -> DataFrame:
+    """People served by public supply, and daily withdrawal per person, per county and year."""
+    t = _t(spark, folder)
+    return analysis.county_supply_per_capita(t.system_years, t.wsa_county_crosswalk)
+
+
+def basin_water_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Withdrawal, consumption and return flow per river basin and year, at six levels from regions to single watersheds."""
+    t = _t(spark, folder)
+    return analysis.basin_water_budget(t.watershed_rates, t.supply_volumes)

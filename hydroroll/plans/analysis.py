@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydroroll.functions.ids import normalize_unit_id
+from hydroroll.functions.masks import valid_measure
+from hydroroll.functions.units import round_half_even, to_millions
 from hydroroll.operators.aggregate import annual_volume, zero_sum
 from hydroroll.operators.calendar import line_calendar
 from hydroroll.operators.crosswalk import dense_grid
@@ -351,3 +353,52 @@ def unit_rate_trend(rates: DataFrame) -> DataFrame:
         F.regr_intercept("annual_rate", "x").alias("intercept"),
         F.avg("annual_rate").alias("mean_rate"),
     )
+
+
+def county_supply_per_capita(systems: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """People served, withdrawal (mgd) and gallons per person and day, per state, county and year.
+
+    The latest version of each system record counts; those without a valid
+    population or per-capita use are left out of both sums, so the ratio is
+    an average of per-capita use weighted by people.
+    """
+    from hydroroll.plans.checks import latest_system_years
+
+    latest = latest_system_years(systems).select(
+        F.col("sys_id").alias("wsa_agidf"), "year", valid_measure("pop").alias("pop"), valid_measure("est_per_capita").alias("use")
+    )
+    links = crosswalk.where("fraction is not null").select("wsa_agidf", F.col("state_name").alias("state"), F.col("name").alias("county"), "fraction")
+    people = F.col("pop") * F.col("fraction")
+    sums = latest.dropna(subset=["pop", "use"]).join(links, "wsa_agidf").groupBy("state", "county", "year").agg(
+        F.sum(people).alias("pop_served"), to_millions(F.sum(people * F.col("use"))).alias("wd_mgd")
+    )
+    per_person = F.when(F.col("pop_served") != 0, F.col("wd_mgd") * 1e6 / F.col("pop_served"))
+    return sums.withColumn("gallons_per_person", per_person)
+
+
+#: Series that add up to all withdrawals, and with the facility volumes to all consumption.
+WITHDRAWALS = ("te_wd_gw", "te_wd_sw", "ir_wd_tot", "ps_wd_tot")
+CONSUMPTION = ("te_cu_gw", "te_cu_sw", "ir_cu")
+
+
+def basin_water_budget(rates: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Withdrawal, consumption and return flow (mgd) per basin and year.
+
+    Watershed codes nest: the first 2, 4, ... 12 digits of a unit's id name
+    its basins. Units are summed over the series first, so that only one row
+    per unit and year is copied to the six levels.
+    """
+    from hydroroll.plans.state import unit_annual_rates, unit_annual_rates_from_volumes
+
+    columns = ("dataset", "huc12", "year", "annual_rate")
+    supply, _ = unit_annual_rates_from_volumes(volumes, corrected=True)
+    annual = unit_annual_rates(rates.where(F.col("dataset").isin(*WITHDRAWALS, *CONSUMPTION))).select(*columns).unionByName(supply.select(*columns))
+    withdrawn = F.col("dataset").isin(*WITHDRAWALS)
+    units = annual.where(F.col("huc12").rlike("^[0-9]{12}$")).groupBy("huc12", "year").agg(
+        zero_sum(F.when(withdrawn, F.col("annual_rate"))).alias("w"), zero_sum(F.when(~withdrawn, F.col("annual_rate"))).alias("c")
+    )
+    levels = units.withColumn("level", F.explode(F.array(*map(F.lit, range(2, 13, 2)))))
+    budget = levels.groupBy("level", F.substring("huc12", F.lit(1), F.col("level")).alias("basin"), "year").agg(
+        F.count("*").alias("n_units"), F.sum("w").alias("withdrawal"), F.sum("c").alias("consumption")
+    )
+    return budget.withColumn("return_flow", round_half_even(F.col("withdrawal") - F.col("consumption")))

@@ -11,7 +11,7 @@ data to the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydroroll.functions.ids import canonical_huc12, numeric_unit_id, pad_code
@@ -222,11 +222,11 @@ def late_arrivals(rates: DataFrame, late_days: int = 90) -> DataFrame:
     )
 
 
-def rate_cell_quarantine(rates: DataFrame) -> DataFrame:
-    """Rate cells that fail a validation rule, with the first rule failed."""
+def rate_cell_fault() -> Column:
+    """The first validation rule that a rate cell fails, NULL when it passes all."""
     bare = F.trim(F.translate("huc12", '"', ""))
     r = F.col("rate")
-    reason = (
+    return (
         F.when(~bare.rlike(r"^[0-9]{11,12}$"), F.lit("bad_id"))
         .when(~F.coalesce(F.col("month").between(1, 12), F.lit(False)), F.lit("bad_month"))
         .when(r.isNull(), F.lit("empty"))
@@ -234,15 +234,18 @@ def rate_cell_quarantine(rates: DataFrame) -> DataFrame:
         .when(r.isin(*NO_DATA_CODES), F.lit("no_data_code"))
         .when(r < 0, F.lit("negative"))
     )
-    return rates.select("dataset", "source_row", "huc12", "year", "month", "rate", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
 
 
-def valid_rate_cells(rates: DataFrame) -> DataFrame:
-    """The rows :func:`rate_cell_quarantine` lets through, unchanged."""
-    q = rate_cell_quarantine(rates).select("dataset", "source_row", "huc12").distinct()
-    return rates.join(q, ["dataset", "source_row", "huc12"], "left_anti")
+def quarantine_rate_cells(rates: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the rate cells that fail a rule to the Parquet table ``path``, each with its reason.
+
+    Returns the valid cells, unchanged, and the table written. Together they
+    hold every row of ``rates`` once.
+    """
+    fault = rate_cell_fault()
+    faulty = rates.select("dataset", "source_row", "huc12", "year", "month", "rate", fault.alias("reason"))
+    faulty.where(F.col("reason").isNotNull()).write.parquet(path)
+    return rates.where(fault.isNull()), rates.sparkSession.read.parquet(path)
 
 
 # --- ids -------------------------------------------------------------------------------
