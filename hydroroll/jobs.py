@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hydroroll.plans import analysis, checks, county, state
 from hydroroll.session import new_work_path
-from hydroroll.sources.tables import Tables
+from hydroroll.sources.tables import Tables, stored
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -73,9 +73,7 @@ def state_annual_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_map_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Every layer state for every (dataset, year) of the results, with its value, NULL where the state has no result in the dataset."""
-    t = _t(spark, folder)
-    periods = state.state_periods(t.watershed_rates, t.supply_volumes)
-    return state.state_map_layer(state_results(spark, folder), t.state_layer, periods)
+    return state.state_map_layer(stored(state_results(spark, folder), "state-results"), _t(spark, folder).state_layer)
 
 
 def state_monthly_profile(spark: SparkSession, folder: str) -> DataFrame:

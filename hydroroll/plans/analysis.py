@@ -12,8 +12,9 @@ from hydroroll.functions.masks import valid_measure
 from hydroroll.functions.units import round_half_even, to_millions
 from hydroroll.operators.aggregate import annual_volume, zero_sum
 from hydroroll.operators.calendar import line_calendar
-from hydroroll.operators.crosswalk import dense_grid
+from hydroroll.operators.crosswalk import apportion, dense_grid
 from hydroroll.plans.cells import IRRIGATION_SERIES, rate_cells
+from hydroroll.sources.tables import stored
 
 
 def _value_of(dataset: str) -> F.Column:
@@ -103,13 +104,15 @@ def state_mass_balance(rates: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Per series and year: unit total, the part outside the crosswalk, the
     state total, and what unequal shares add or remove."""
     from hydroroll.plans.checks import _flag_outside
-    from hydroroll.plans.state import state_annual_from_rates, unit_annual_rates
+    from hydroroll.plans.state import unit_annual_rates
 
-    units = _flag_outside(unit_annual_rates(rates), crosswalk).groupBy("dataset", "year").agg(
+    annual = stored(unit_annual_rates(rates), "unit-rates")
+    units = _flag_outside(annual, crosswalk).groupBy("dataset", "year").agg(
         zero_sum("annual_rate").alias("unit_total"),
         zero_sum(F.when(F.col("outside"), F.col("annual_rate"))).alias("outside_total"),
     )
-    states = state_annual_from_rates(rates, crosswalk).groupBy("dataset", "year").agg(zero_sum("value").alias("state_total"))
+    results = apportion(annual, crosswalk, "huc12", "stusps", "frac2", "annual_rate", periods=annual)
+    states = results.groupBy("dataset", "year").agg(zero_sum("value").alias("state_total"))
     joined = units.join(states, ["dataset", "year"], "left").withColumn("state_total", F.coalesce("state_total", F.lit(0.0)))
     return joined.withColumn("share_effect", F.col("state_total") - (F.col("unit_total") - F.col("outside_total")))
 

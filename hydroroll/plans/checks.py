@@ -18,8 +18,9 @@ from hydroroll.functions.ids import canonical_huc12, numeric_unit_id, pad_code
 from hydroroll.functions.masks import NO_DATA_CODES, is_missing_measure, is_no_data_code, valid_measure
 from hydroroll.functions.units import days_in_month, volume_to_daily_rate
 from hydroroll.operators.aggregate import zero_sum
-from hydroroll.operators.crosswalk import dense_grid
+from hydroroll.operators.crosswalk import apportion, dense_grid
 from hydroroll.plans.cells import IRRIGATION_SERIES, REPORT_YEARS, rate_cells, service_area_rows, volume_rows
+from hydroroll.sources.tables import stored
 
 TOLERANCE = 1e-6
 
@@ -92,20 +93,20 @@ def units_outside_crosswalk(rates: DataFrame, crosswalk: DataFrame) -> DataFrame
 
 def state_coverage(rates: DataFrame, crosswalk: DataFrame, layer: DataFrame) -> DataFrame:
     """Per layer state and series: in the crosswalk?, feeding units, all zero?"""
-    from hydroroll.plans.state import state_annual_from_rates
+    from hydroroll.plans.state import unit_annual_rates
 
-    cells = rate_cells(rates)
-    datasets = rates.select("dataset").distinct()
-    grid = dense_grid(layer.select("stusps").distinct(), datasets)
+    annual = stored(unit_annual_rates(rates, with_volume=True), "unit-rates")
+    grid = dense_grid(layer.select("stusps").distinct(), annual.select("dataset").distinct())
     in_xw = crosswalk.select("stusps").distinct().withColumn("in_crosswalk", F.lit(True))
-    used = cells.where(F.col("rate").isNotNull()).select("dataset", "huc12").distinct()
+    used = annual.where("n_valid > 0").select("dataset", "huc12").distinct()
     feeding = (
         crosswalk.select("huc12", "stusps")
         .join(used, "huc12")
         .groupBy("dataset", "stusps")
         .agg(F.countDistinct("huc12").alias("n_units"))
     )
-    zeros = state_annual_from_rates(rates, crosswalk).groupBy("dataset", "stusps").agg(
+    states = apportion(annual, crosswalk, "huc12", "stusps", "frac2", "annual_rate", periods=annual)
+    zeros = states.groupBy("dataset", "stusps").agg(
         F.bool_and(F.col("value") == 0.0).alias("all_zero")
     )
     return (

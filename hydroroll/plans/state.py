@@ -4,7 +4,7 @@ state crosswalk and summed per state.
 Plan shape (for every series at once, ``dataset`` being a grouping key):
 
 1. scan the long rate cells (only the six columns used);
-2. a per-(dataset, year) calendar from distinct lines, tiny, broadcast;
+2. a per-(dataset, year) calendar from distinct lines, tiny, stored once;
 3. one shuffle on (dataset, unit, year) with map-side partial sums;
 4. join the per-unit annual rates with the crosswalk (small dimension);
 5. one shuffle on (dataset, state, year), densified with zero rows.
@@ -25,9 +25,10 @@ from hydroroll.functions.masks import NO_DATA_CODES
 from hydroroll.functions.units import days_in_month
 from hydroroll.operators.aggregate import annual_day_weighted_mean, annual_of_monthly_means, mean_by_period
 from hydroroll.operators.calendar import line_calendar, month_calendar
-from hydroroll.operators.crosswalk import apportion, attach_geometry, dense_grid
+from hydroroll.operators.crosswalk import apportion, dense_grid
 from hydroroll.operators.reshape import pivot_years
 from hydroroll.plans.cells import REPORT_YEARS, VOLUME_DATASET, rate_cells, volume_rows
+from hydroroll.sources.tables import stored
 
 
 def dataset_calendar(rates: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def state_annual_from_rates(rates: DataFrame, crosswalk: DataFrame) -> DataFrame
     nothing reaches it. Units outside the crosswalk are left out.
     """
     cells = rate_cells(rates)
-    cal = line_calendar(cells)
+    cal = stored(line_calendar(cells), "line-calendar")
     annual = annual_day_weighted_mean(cells, cal, "huc12", "rate")
     return apportion(annual, crosswalk, "huc12", "stusps", "frac2", "annual_rate", periods=cal).select(
         "dataset", "stusps", "year", "value"
@@ -103,7 +104,7 @@ def unit_annual_rates_from_volumes(volumes: DataFrame, corrected: bool = False)
     rows = volume_rows(volumes, mask_codes_first=corrected).where(F.col("rate").isNotNull())
     # A (year, month) holds a monthly mean exactly when some row with a
     # readable unit has a rate: a distinct of months, no unit-month shuffle.
-    cal = month_calendar(rows)
+    cal = stored(month_calendar(rows), "month-calendar")
     codes = () if corrected else NO_DATA_CODES
     annual = annual_of_monthly_means(rows, cal, "huc12", "rate", mask_codes=codes)
     return annual.withColumn("dataset", F.lit(VOLUME_DATASET)), cal.withColumn("dataset", F.lit(VOLUME_DATASET))
@@ -128,25 +129,16 @@ def state_annual_report(results: DataFrame, years: Sequence[int] = REPORT_YEARS)
     return wide.orderBy("dataset", "stusps")
 
 
-def state_periods(rates: DataFrame, volumes: DataFrame) -> DataFrame:
-    """(dataset, year) pairs of the state results, from the calendars only."""
-    lines = line_calendar(rates.select("dataset", "source_row", "year", "month")).select("dataset", "year")
-    _, cal = unit_annual_rates_from_volumes(volumes)
-    return lines.unionByName(cal.select("dataset", "year"))
-
-
-def state_map_layer(results: DataFrame, layer: DataFrame, periods: DataFrame | None = None) -> DataFrame:
+def state_map_layer(results: DataFrame, layer: DataFrame) -> DataFrame:
     """Every layer state for every (dataset, year) of the results, with its
     value, NULL where the state has no result in the dataset.
 
-    ``periods`` lists the (dataset, year) pairs; by default they are read
-    from ``results``, which is cheap when the results are a stored table.
+    ``results`` are read twice, so pass a stored table. The shapes join last,
+    once the keys have met.
     """
-    shapes = layer.select("stusps", "state_name", "geometry")
-    periods = (results if periods is None else periods).select("dataset", "year").distinct()
-    grid = dense_grid(shapes, periods)
-    values = results.select("dataset", "stusps", "year", "value")
-    return attach_geometry(grid, values, ["dataset", "stusps", "year"]).select(
+    grid = dense_grid(layer.select("stusps"), results.select("dataset", "year").distinct())
+    values = grid.join(results.select("dataset", "stusps", "year", "value"), ["dataset", "stusps", "year"], "left")
+    return values.join(layer.select("stusps", "state_name", "geometry"), "stusps").select(
         "dataset", "stusps", "state_name", "geometry", "year", "value"
     )
 
@@ -175,7 +167,6 @@ __all__ = [
     "state_annual_report",
     "state_map_layer",
     "state_monthly_profile",
-    "state_periods",
     "state_results",
     "unit_annual_rates",
     "unit_annual_rates_from_volumes",

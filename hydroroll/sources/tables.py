@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hydroroll.session import new_work_path
+
 WATER_TABLES = (
     "watershed_rates",
     "supply_volumes",
@@ -32,6 +34,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder once and read from there.
+
+    Plans that use a small result in several places then compute it once,
+    and an executor lost later costs no more than a read.
+    """
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, folder).watershed_rates``."""
 

@@ -29,3 +29,11 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_dataset_filter_reaches_the_scan(spark, data_root):
     plan = plan_text(jobs.county_irrigation(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [In(dataset" in plan or "PushedFilters: [IsNotNull(dataset), In(dataset" in plan or "In(dataset, [ir_cu,ir_wd_tot])" in plan
+
+
+@pytest.mark.parametrize("name", ["state_annual_from_rates", "state_annual_from_volumes", "state_annual_report", "state_map_layer", "state_mass_balance", "state_coverage"])
+def test_facts_are_not_scanned_again_for_the_calendar(spark, data_root, name):
+    """The calendar, or all unit rates, come from a stored copy, so what is left reads each fact table once at most."""
+    plan = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert all(sum(f"/{table}.parquet" in line for line in scans) <= 1 for table in ("watershed_rates", "supply_volumes"))
