@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroroll.llm import packing, quality_rules, simhash, source_mix, toxicity
-from hydroroll.llm.tables import free_name, stored
-from hydroroll.sources.tables import read_table
+from hydroroll.llm.tables import free_name
+from hydroroll.sources.tables import read_table, stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from itertools import groupby, islice
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hydroroll.llm.tables import small_batches
 

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from hydroroll.llm.tables import measured, stored
+from hydroroll.llm.tables import measured
 from hydroroll.llm.words import WordNumbers
+from hydroroll.sources.tables import stored
 
 #: Each labeller votes 1 for a good text, 0 for a bad one, and -1 if it can't tell.
 LABELLERS = ("length", "capitals", "symbols", "endings", "variety", "repeats", "word_length")

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from hydroroll.llm.tables import free_name, measured, stored
+from hydroroll.llm.tables import free_name, measured
 from hydroroll.llm.words import WordTokens
+from hydroroll.sources.tables import stored
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

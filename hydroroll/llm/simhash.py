@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hydroroll.llm.groups import LocalGroups, component_ids, pair_cells
-from hydroroll.llm.tables import measured, stored
+from hydroroll.llm.tables import measured
+from hydroroll.sources.tables import stored
 
 BITS = 64
 FULL = np.uint64(0xFFFF_FFFF_FFFF_FFFF)

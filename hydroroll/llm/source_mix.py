@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydroroll.llm.tables import free_name, stored
+from hydroroll.llm.tables import free_name
 from hydroroll.llm.words import WORD
+from hydroroll.sources.tables import stored
 
 #: Documents to a slice of a source, on average, when the cut is searched.
 SLICE_ROWS = 2000

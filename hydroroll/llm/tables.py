@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, and columns measured from texts."""
+"""Columns measured from texts in small batches."""
 
 from __future__ import annotations
 
@@ -9,24 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from hydroroll.session import new_work_path
-
 #: Rows that a task measures at once, so that memory follows the texts and not the batch.
 ROWS_AT_ONCE = 256
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared work folder once, and read it from there.
-
-    This cuts the lineage: an executor lost later costs a read, not a new
-    computation. As the stored table has no partitioning of its own, a join
-    shuffles it afresh, which lets adaptive execution split hot keys.
-    """
-    path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

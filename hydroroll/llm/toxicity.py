@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from hydroroll.llm.tables import measured, small_batches, stored
+from hydroroll.llm.tables import measured, small_batches
 from hydroroll.llm.words import WordNumbers
+from hydroroll.sources.tables import stored
 
 #: Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = frozenset(
