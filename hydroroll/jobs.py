@@ -439,3 +439,9 @@ def basin_water_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Withdrawal, consumption and return flow per river basin and year, at six levels from regions to single watersheds."""
     t = _t(spark, folder)
     return analysis.basin_water_budget(t.watershed_rates, t.supply_volumes)
+
+
+def county_irrigation_gw_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Groundwater share of irrigation withdrawals per county and year."""
+    t = _t(spark, folder)
+    return analysis.county_irrigation_gw_share(t.watershed_rates, t.irrigation_crosswalk)

@@ -21,6 +21,10 @@ def _value_of(dataset: str) -> F.Column:
     return F.sum(F.when(F.col("dataset") == dataset, F.col("value")))
 
 
+def _rate_of(dataset: str) -> F.Column:
+    return F.sum(F.when(F.col("dataset") == dataset, F.col("wdmgd")))
+
+
 # --- unit level ---------------------------------------------------------------------
 
 
@@ -297,12 +301,25 @@ def county_irrigation_consumed_share(irrigation_results: DataFrame) -> DataFrame
     county irrigation results: ir_cu / ir_wd_tot, NULL when either is absent
     or the withdrawal is 0.0."""
     agg = irrigation_results.groupBy("county_geoid", "county", "year").agg(
-        F.sum(F.when(F.col("dataset") == "ir_cu", F.col("wdmgd"))).alias("cu"),
-        F.sum(F.when(F.col("dataset") == "ir_wd_tot", F.col("wdmgd"))).alias("wd"),
+        _rate_of("ir_cu").alias("cu"),
+        _rate_of("ir_wd_tot").alias("wd"),
     )
     return agg.withColumn("ratio", F.when(F.col("wd") != 0.0, F.col("cu") / F.col("wd")))
 
 
+def county_irrigation_gw_share(rates: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Groundwater and surface-water irrigation withdrawals per county and
+    year, and the groundwater share, NULL when both are 0.0."""
+    from hydroroll.plans.county import county_irrigation_corrected
+
+    results = county_irrigation_corrected(rates, crosswalk, datasets=("ir_wd_gw", "ir_wd_sw"))
+    agg = results.groupBy("county_geoid", "county", "year").agg(
+        F.coalesce(_rate_of("ir_wd_gw"), F.lit(0.0)).alias("gw"), F.coalesce(_rate_of("ir_wd_sw"), F.lit(0.0)).alias("sw")
+    )
+    total = F.col("gw") + F.col("sw")
+    return agg.withColumn("gw_share", F.when(total != 0.0, F.col("gw") / total))
+
+
 def county_total_consumption(
     plants: DataFrame,
     volumes: DataFrame,

@@ -19,7 +19,7 @@ from hydroroll.functions.masks import NO_DATA_CODES, is_missing_measure, is_no_d
 from hydroroll.functions.units import days_in_month, volume_to_daily_rate
 from hydroroll.operators.aggregate import zero_sum
 from hydroroll.operators.crosswalk import apportion, dense_grid
-from hydroroll.plans.cells import IRRIGATION_SERIES, REPORT_YEARS, rate_cells, service_area_rows, volume_rows
+from hydroroll.plans.cells import IRRIGATION_SERIES, REPORT_YEARS, service_area_rows, volume_rows
 from hydroroll.sources.tables import stored
 
 TOLERANCE = 1e-6
