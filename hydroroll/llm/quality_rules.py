@@ -69,15 +69,38 @@ def measure_texts(vocabulary: str) -> Callable[[], Callable[[list], dict]]:
     return start
 
 
-def bands(measures: DataFrame, name: str, group: str) -> DataFrame:
-    """(band_of, quartiles of each rate) by ``group``, from all texts with 10 words or more."""
-    rows = measures.where(F.col(f"{name}.n_words") >= 10)
-    quartiles = (F.percentile_approx(f"{name}.{r}", [0.25, 0.5, 0.75], 1000).alias(f"band_{r}") for r in RATES)
-    return stored(rows.groupBy(F.col(group).alias("band_of")).agg(*quartiles), "quality-bands")
+def log_tokens(name: str) -> Column:
+    """Binary logarithm of the number of tokens, 1 at least."""
+    return F.log2(F.greatest(F.try_divide(f"{name}.word_chars", f"{name}.chars_per_token"), F.lit(2.0)))
 
 
-def off_band(name: str, rate: str, spread: float) -> tuple[Column, Column]:
-    """Whether a rate lies below and above its band.
+def with_bands(rows: DataFrame, name: str, group: str, least: int = 100) -> DataFrame:
+    """``rows`` with the quartiles of each rate among the texts of their ``group`` that pass the base rules.
+
+    Entropy falls with length. So it is compared as ``even_entropy``, from
+    which the group's trend over log length is taken out, and with texts of
+    like length (within a factor of two) if there are ``least`` of them.
+    """
+    trend = F.regr_slope(f"{name}.entropy", log_tokens(name)).alias("trend_slope")
+    trends = rows.where(~base_failed(name)).groupBy(F.col(group).alias("trend_of")).agg(trend, F.avg(log_tokens(name)).alias("trend_middle"))
+    trends = stored(trends, "quality-trends")
+    even = F.col(f"{name}.entropy") - F.coalesce(F.col("trend_slope") * (log_tokens(name) - F.col("trend_middle")), F.lit(0.0))
+    rows = rows.join(trends, F.col(group).eqNullSafe(F.col("trend_of")), "left").withColumns({"even_entropy": even, "size_class": F.floor(log_tokens(name))})
+
+    def quartiles(rate: str | Column) -> Column:
+        return F.percentile_approx(rate, [0.25, 0.5, 0.75], 1000)
+
+    passed = rows.where(~base_failed(name))
+    all_sizes = passed.groupBy(F.col(group).alias("band_of")).agg(*(quartiles(f"{name}.{r}").alias(f"band_{r}") for r in RATES[:2]), quartiles("even_entropy").alias("band_all_sizes"))
+    like_size = passed.groupBy(F.col(group).alias("size_band_of"), F.col("size_class").alias("band_size")).agg(F.count("*").alias("n_like"), quartiles("even_entropy").alias("band_like_size"))
+    all_sizes, like_size = stored(all_sizes, "quality-bands"), stored(like_size.where(F.col("n_like") >= least), "quality-size-bands")
+    rows = rows.join(all_sizes, F.col(group).eqNullSafe(F.col("band_of")), "left")
+    rows = rows.join(like_size, F.col(group).eqNullSafe(F.col("size_band_of")) & (F.col("size_class") == F.col("band_size")), "left")
+    return rows.withColumn("band_even_entropy", F.coalesce("band_like_size", "band_all_sizes"))
+
+
+def off_band(name: str, rate: str, spread: float, value: Column | None = None) -> tuple[Column, Column]:
+    """Whether a rate (or ``value``) lies below and above its band.
 
     The band reaches ``spread`` times the distance between the quartiles
     beyond them, and further for short texts, whose rates vary more. A
@@ -86,7 +109,8 @@ def off_band(name: str, rate: str, spread: float) -> tuple[Column, Column]:
     """
     q1, middle, q3 = (F.col(f"band_{rate}")[i] for i in range(3))
     width = F.greatest(spread * (q3 - q1), middle / 20) * F.sqrt(1 + 200 / F.greatest(F.col(f"{name}.n_words"), F.lit(1)))
-    return F.col(f"{name}.{rate}") < q1 - width, F.col(f"{name}.{rate}") > q3 + width
+    value = F.col(f"{name}.{rate}") if value is None else value
+    return value < q1 - width, value > q3 + width
 
 
 def base_failed(name: str) -> Column:
@@ -101,15 +125,16 @@ def judged(docs: DataFrame, name: str, vocabulary: str | None = None, spread: fl
     of its words stand in repeated runs of five. Of the others those are kept
     whose tokens lie within the bands of their language: as many characters
     per token as usual, no more byte-fallback tokens, and tokens about as
-    varied. The bands come from all texts; a null language is one of its own.
+    varied as in texts of like length. The bands come from all texts that pass
+    the base rules; a null language is one of its own.
     ``vocabulary`` is a sentencepiece model with byte fallback.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = stored(measured(docs, "text", name, MEASURES, measure_texts(vocabulary)), "quality-measures")
     too_few, too_many = off_band(name, "chars_per_token", spread)
-    unusual = too_few | too_many | (F.col(f"{name}.byte_share") > F.col("band_byte_share")[2] + 0.05) | off_band(name, "entropy", 1.5 * spread)[0]
+    unusual = too_few | too_many | (F.col(f"{name}.byte_share") > F.col("band_byte_share")[2] + 0.05) | off_band(name, "even_entropy", spread, F.col("even_entropy"))[0]
     verdict = F.struct(f"{name}.*", base_failed(name).alias("base_failed"), (~base_failed(name) & ~F.coalesce(unusual, F.lit(False))).alias("kept"))
-    return rows.join(bands(rows, name, "lang"), F.col("lang").eqNullSafe(F.col("band_of")), "left").withColumn(name, verdict).select(*rows.columns)
+    return with_bands(rows, name, "lang").withColumn(name, verdict).select(*rows.columns)
 
 
 def keep_good(docs: DataFrame, **options) -> DataFrame:

@@ -104,6 +104,17 @@ def test_quality_counts(spark, texts):
     assert verdicts[len(texts) - 1].base_failed and sum(r.kept for r in rows) >= 55
 
 
+def test_monotonous_texts_of_any_length_are_rejected(spark):
+    # Made-up words; every tenth text draws on few of them, in ever new order.
+    syllables = ["ba", "ke", "li", "mo", "nu", "ra", "se", "ti", "vo", "du"]
+    words = [a + b + c for a in syllables for b in syllables for c in syllables]
+    few = RANDOM.choice(words, 12)
+    texts = [" ".join(RANDOM.choice(words if i % 10 else few, 40 + i)) for i in range(400)]
+    rows = quality_rules.judged(documents(spark, texts), "q").select("doc_id", "q.*").collect()
+    assert not any(r.base_failed for r in rows)
+    assert all(r.kept == (r.doc_id % 10 > 0) for r in rows)
+
+
 def test_warc_round_trip(spark):
     pages = [(1, "http://a/ b", "x" * 1000), (2, None, "x" * 1000), (3, "http://c\r\nX: y", "é" * 600), (4, "u", None), (5, "u", "short"), (6, "u", "short"), (7, "u", "\r\n\r\n" * 400)]
     archives = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), new_work_path(spark, "warc"), archive_bytes=500)
