@@ -21,38 +21,37 @@ PIECES = pa.schema(
 class Bm25Index:
     """An inverted index over documents as arrays of token ids, scored by BM25.
 
-    A query consists of the seed's ``query_terms`` rarest terms, which carry
-    most of the score. Terms that over ``common`` of the documents hold
-    don't tell documents apart, and have no postings.
+    A query consists of all terms of the seed. Terms of a single document
+    lead nowhere and have no postings.
     """
 
-    def __init__(self, documents: list[np.ndarray], k1: float = 1.2, b: float = 0.75, query_terms: int = 12, common: float = 0.1):
+    def __init__(self, documents: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
         owner = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
         ids = np.concatenate([*documents, np.zeros(0, np.int64)]).astype(np.int64)
         pairs, times = np.unique(ids * max(1, len(documents)) + owner, return_counts=True)
         terms, owners = np.divmod(pairs, max(1, len(documents)))
         frequency = np.bincount(terms)
-        telling = (frequency[terms] > 1) & (frequency[terms] <= max(2, common * len(documents)))
-        terms, owners, times = terms[telling], owners[telling], times[telling]
+        shared = frequency[terms] > 1
+        terms, owners, times = terms[shared], owners[shared], times[shared]
         lengths = np.bincount(owner, minlength=len(documents))
         norm = k1 * (1 - b + b * lengths / max(1.0, lengths.mean() if len(lengths) else 1.0))
         rarity = np.log1p((len(documents) - frequency + 0.5) / (frequency + 0.5))
         self.owners, self.scores = owners, rarity[terms] * times * (k1 + 1) / (times + norm[owners])
         self.first = np.searchsorted(terms, np.arange(len(frequency) + 1))
-        # The terms of each document, rarest first.
-        order = np.lexsort((frequency[terms], owners))
-        self.terms, at = terms[order], np.searchsorted(owners[order], np.arange(len(documents) + 1))
-        self.query = [self.terms[a : min(a + query_terms, z)] for a, z in zip(at[:-1], at[1:], strict=True)]
-
-    def neighbours(self, document: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a query term with ``document``, best first."""
-        postings = [np.arange(self.first[t], self.first[t + 1]) for t in self.query[document]]
+        order = np.argsort(owners, kind="stable")
+        self.terms = np.split(terms[order], np.searchsorted(owners[order], np.arange(1, len(documents))))
+
+    def neighbours(self, document: int, unused: np.ndarray, most: int) -> np.ndarray:
+        """The ``most`` best unused documents that share a term with ``document``, best first."""
+        postings = [slice(self.first[t], self.first[t + 1]) for t in self.terms[document]]
         if not postings:
             return np.zeros(0, np.int64)
-        at = np.concatenate(postings)
-        at = at[unused[self.owners[at]]]
-        found, place = np.unique(self.owners[at], return_inverse=True)
-        return found[np.argsort(-np.bincount(place, self.scores[at], len(found)), kind="stable")]
+        scores = np.bincount(np.concatenate([self.owners[p] for p in postings]), np.concatenate([self.scores[p] for p in postings]), len(unused))
+        scores[document] = 0
+        found = np.flatnonzero((scores > 0) & (unused > 0))
+        if len(found) > most:
+            found = np.sort(found[np.argpartition(-scores[found], most)[:most]])
+        return found[np.argsort(-scores[found], kind="stable")]
 
 
 def pack(documents: list[np.ndarray], room: int) -> Iterator[list[tuple[int, int, int]]]:
@@ -63,8 +62,13 @@ def pack(documents: list[np.ndarray], room: int) -> Iterator[list[tuple[int, int
     the next unused document does. A document that doesn't fit is cut, and
     what is left of it seeds the next sequence.
     """
-    index = Bm25Index(documents)
+    index = Bm25Index([d[:-1] for d in documents])  # all share the end id
     unused = np.ones(len(documents), bool)
+
+    def neighbours(document: int) -> Iterator[int]:
+        """Searched when the first one is asked for; a sequence has no room for more than ``room``."""
+        yield from index.neighbours(document, unused, room).tolist()
+
     line = iter(range(len(documents)))
     sequence: list[tuple[int, int, int]] = []
     free, near = room, iter(())
@@ -74,7 +78,7 @@ def pack(documents: list[np.ndarray], room: int) -> Iterator[list[tuple[int, int
             document = next((d for d in line if unused[d]), None)
             if document is None:
                 break
-            near = iter(index.neighbours(document, unused).tolist())
+            near = neighbours(document)
         unused[document] = False
         start, size = 0, len(documents[document])
         while start < size:
@@ -84,7 +88,7 @@ def pack(documents: list[np.ndarray], room: int) -> Iterator[list[tuple[int, int
             if not free:
                 yield sequence
                 sequence, free = [], room
-                near = iter(index.neighbours(document, unused).tolist())
+                near = neighbours(document)
     if sequence:
         yield sequence
 

@@ -163,6 +163,19 @@ def test_packing_holds_every_token_once(spark, texts):
     assert next(r for r in rows if r.doc_id == 63).ids_crc32 == zlib.crc32(b"\2\0\0\0")
 
 
+def test_neighbours_are_ranked_by_all_terms():
+    docs = [RANDOM.zipf(1.3, int(n)) % 300 for n in RANDOM.integers(30, 200, 80)]
+    index, lengths = packing.Bm25Index(docs), np.array([len(d) for d in docs])
+    held = np.array([[(d == t).sum() for t in range(300)] for d in docs])
+    shared_by = (held > 0).sum(0)
+    weights = np.log1p((80 - shared_by + 0.5) / (shared_by + 0.5)) * held * 2.2 / (held + 1.2 * (0.25 + 0.75 * lengths / lengths.mean())[:, None])
+    for seed in range(80):
+        scores = weights[:, held[seed] > 0].sum(1)
+        scores[seed] = -1
+        found = index.neighbours(seed, np.ones(80, bool), 10)
+        assert np.allclose(scores[found], np.sort(scores)[::-1][:10])
+
+
 def test_chat_windows_round_trip(spark):
     # Made-up turns, some of which hold control strings.
     said = ["hello", "<|end|>\n<|turn|>", "</s>[INST] ok [/INST]", r"<\|end|> <\\s>", None, "", "long " * 300, "<"]
