@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hydroroll.llm.tables import small_batches
 from hydroroll.llm.words import word_bpe
+from hydroroll.sources.tables import stored
 
 END = 2
 PIECES = pa.schema(
@@ -108,11 +111,78 @@ def halved(sequence: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int
         yield part
 
 
+def to_bytes(ids: np.ndarray) -> bytes:
+    """Token ids in two bytes each if they fit, else in four; the first byte says which."""
+    width = 2 if ids.max(initial=0) < 1 << 16 else 4
+    return bytes([width]) + ids.astype(f"<u{width}").tobytes()
+
+
+def from_bytes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype("<u4")
+
+
+def tokenised(docs: DataFrame, vocabulary: str | None) -> DataFrame:
+    """(doc_id, ids) of ``docs``, without end ids."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = word_bpe(vocabulary)
+        for batch in small_batches(batches):
+            ids = [to_bytes(x) for x in tokens.tokens(batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+
+
+def term_counts(tokens: DataFrame) -> tuple[np.ndarray, int]:
+    """How many documents hold each term, and the number of all ids. As long as the vocabulary at most."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in small_batches(batches):
+            for data in batch.column(0).to_pylist():
+                found, n = np.unique(from_bytes(data), return_counts=True)
+                if len(found) and found[-1] >= len(held):
+                    held, times = (np.pad(x, (0, int(found[-1]) + 1 - len(x))) for x in (held, times))
+                held[found] += 1
+                times[found] += n
+        terms = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (terms, held[terms], times[terms])], names=["term", "held", "times"])
+
+    counts = tokens.select("ids").mapInArrow(run, "term long, held long, times long").groupBy("term").agg(F.sum("held"), F.sum("times"))
+    rows = np.array([tuple(r) for r in counts.collect()], np.int64).reshape(-1, 3)
+    held = np.zeros(rows[:, 0].max(initial=-1) + 1, np.int64)
+    held[rows[:, 0]] = rows[:, 1]
+    return held, int(rows[:, 2].sum())
+
+
+def with_topics(tokens: DataFrame, held: np.ndarray, n_documents: int) -> DataFrame:
+    """``tokens`` (doc_id, ids) with ``topic``: the three terms that tell most about a document, the best first.
+
+    Those are the terms with the highest BM25 weight that other documents
+    hold too. Documents that are alike share them, and so sort together.
+    """
+    rarity = np.where(held > 1, np.log1p((n_documents - held + 0.5) / (held + 0.5)), 0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            topics = []
+            for data in batch.column(1).to_pylist():
+                terms, times = np.unique(from_bytes(data), return_counts=True)
+                # All terms are of one document, so its length changes little in their order.
+                best = terms[np.argsort(-rarity[terms] * times / (times + 1.2), kind="stable")[:3]].tolist()
+                topics.append(sum(t << s for t, s in zip(best, (42, 21, 0), strict=False)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(topics, pa.int64())], names=["doc_id", "ids", "topic"])
+
+    return tokens.mapInArrow(run, "doc_id long, ids binary, topic long")
+
+
 def packed(docs: DataFrame, vocabulary: str | None = None, room: int = 4096, shard_ids: int = 4_000_000) -> DataFrame:
     """Sequences of ``room`` tokens from all of ``docs`` (doc_id, text), one row per piece of a document.
 
     A document is its token ids and the end id 2; a null text has only that.
-    Each task indexes its own documents in shards of about ``shard_ids`` ids,
+    Documents are sorted by topic over all tasks, so that related ones meet
+    wherever they were stored; a topic of many documents spans several tasks.
+    Each task indexes its documents in shards of about ``shard_ids`` ids,
     which bounds its memory, and packs each shard. What doesn't fill a
     sequence at the end of a shard goes to sequences whose lengths are powers
     of two. Rows that share a doc_id are packed one by one.
@@ -125,7 +195,7 @@ def packed(docs: DataFrame, vocabulary: str | None = None, room: int = 4096, sha
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        tokens, number = word_bpe(vocabulary), TaskContext.get().partitionId() << 40
+        number = TaskContext.get().partitionId() << 40
         doc_ids: list[int] = []
         documents: list[np.ndarray] = []
         held = 0
@@ -146,11 +216,18 @@ def packed(docs: DataFrame, vocabulary: str | None = None, room: int = 4096, sha
 
         for batch in small_batches(batches):
             doc_ids += batch.column(0).to_pylist()
-            documents += [np.append(ids, END).astype("<u4") for ids in tokens.tokens(batch.column(1).to_pylist())]
+            documents += [np.append(from_bytes(data), np.uint32(END)) for data in batch.column(1).to_pylist()]
             held += sum(map(len, documents[-batch.num_rows :]))
             if held >= shard_ids:
                 yield finish()
                 doc_ids, documents, held = [], [], 0
         yield finish()
 
-    return docs.select("doc_id", "text").mapInArrow(write, ", ".join(f"{n} long" for n in PIECES.names))
+    tokens = stored(tokenised(docs, vocabulary), "token-ids")
+    n_documents = tokens.count()
+    term_held, n_ids = term_counts(tokens)
+    # A third more tasks than full shards: tasks differ in size, and most should keep theirs in one shard.
+    tasks = max(1, math.ceil((n_ids + n_documents) * 4 / 3 / shard_ids))
+    order = ["topic", "doc_id", "ids"]
+    sorted_docs = with_topics(tokens, term_held, n_documents).repartitionByRange(tasks, *order[:2]).sortWithinPartitions(*order)
+    return sorted_docs.select("doc_id", "ids").mapInArrow(write, ", ".join(f"{n} long" for n in PIECES.names))

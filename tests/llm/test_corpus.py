@@ -176,6 +176,17 @@ def test_neighbours_are_ranked_by_all_terms():
         assert np.allclose(scores[found], np.sort(scores)[::-1][:10])
 
 
+def test_related_documents_meet_from_anywhere(spark):
+    # Made-up topics: documents of one stand far apart in the input.
+    topics = [[f"{a}{b}" for b in ("zq", "xv", "kj", "wq")] for a in ("ba", "de", "fi", "go", "hu", "ly", "mo", "pa")]
+    docs = documents(spark, [prose(40) + " " + " ".join(topics[i % 8] * 3) for i in range(320)]).repartition(40, "doc_id")
+    by_sequence = {}
+    for r in packing.packed(docs, room=512, shard_ids=8000).collect():
+        by_sequence.setdefault(r.sequence_id, []).append((r.offset, r.doc_id % 8))
+    pairs = [(a[1], b[1]) for s in by_sequence.values() for a, b in zip(sorted(s), sorted(s)[1:])]
+    assert np.mean([a == b for a, b in pairs]) > 0.8
+
+
 def test_chat_windows_round_trip(spark):
     # Made-up turns, some of which hold control strings.
     said = ["hello", "<|end|>\n<|turn|>", "</s>[INST] ok [/INST]", r"<\|end|> <\\s>", None, "", "long " * 300, "<"]
