@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -57,22 +58,24 @@ class Bm25Index:
         return found[np.argsort(-scores[found], kind="stable")]
 
 
-def pack(documents: list[np.ndarray], room: int) -> Iterator[list[tuple[int, int, int]]]:
-    """Sequences of (document, start, length) that hold each id of ``documents`` once.
+def pack(documents: list[np.ndarray], copies: list[int], room: int) -> Iterator[list[tuple[int, int, int]]]:
+    """Sequences of (document, start, length) that hold each of ``documents`` as often as ``copies`` says.
 
     Every sequence has ``room`` ids but the last. The first unused document
     seeds a sequence, and its best unused neighbours fill it; without any,
     the next unused document does. A document that doesn't fit is cut, and
-    what is left of it seeds the next sequence.
+    what is left of it seeds the next sequence. A document is indexed once and
+    is no neighbour of itself, so that its copies go to different sequences
+    as long as there are others to take.
     """
     index = Bm25Index([d[:-1] for d in documents])  # all share the end id
-    unused = np.ones(len(documents), bool)
+    unused = np.array(copies, np.int64)
 
     def neighbours(document: int) -> Iterator[int]:
         """Searched when the first one is asked for; a sequence has no room for more than ``room``."""
         yield from index.neighbours(document, unused, room).tolist()
 
-    line = iter(range(len(documents)))
+    line = chain.from_iterable(repeat(range(len(documents)), max(copies, default=0)))
     sequence: list[tuple[int, int, int]] = []
     free, near = room, iter(())
     while True:
@@ -82,7 +85,7 @@ def pack(documents: list[np.ndarray], room: int) -> Iterator[list[tuple[int, int
             if document is None:
                 break
             near = neighbours(document)
-        unused[document] = False
+        unused[document] -= 1
         start, size = 0, len(documents[document])
         while start < size:
             piece = min(free, size - start)
@@ -185,7 +188,8 @@ def packed(docs: DataFrame, vocabulary: str | None = None, room: int = 4096, sha
     Each task indexes its documents in shards of about ``shard_ids`` ids,
     which bounds its memory, and packs each shard. What doesn't fill a
     sequence at the end of a shard goes to sequences whose lengths are powers
-    of two. Rows that share a doc_id are packed one by one.
+    of two. Rows that share a doc_id are packed one by one,
+    and equal ones in different sequences where that is possible.
 
     doc_id, start and length name the piece, doc_tokens the document's ids;
     ids_crc32 is of the piece's ids as unsigned 32-bit little-endian numbers;
@@ -198,12 +202,13 @@ def packed(docs: DataFrame, vocabulary: str | None = None, room: int = 4096, sha
         number = TaskContext.get().partitionId() << 40
         doc_ids: list[int] = []
         documents: list[np.ndarray] = []
-        held = 0
+        copies: list[int] = []
+        last, held = None, 0
 
         def finish() -> pa.RecordBatch:
             nonlocal number
             rows = []
-            for sequence in pack(documents, room):
+            for sequence in pack(documents, copies, room):
                 full = sum(length for _, _, length in sequence) == room
                 for part in [sequence] if full else halved(sequence):
                     offset = 0
@@ -215,12 +220,18 @@ def packed(docs: DataFrame, vocabulary: str | None = None, room: int = 4096, sha
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * len(PIECES))], schema=PIECES)
 
         for batch in small_batches(batches):
-            doc_ids += batch.column(0).to_pylist()
-            documents += [np.append(from_bytes(data), np.uint32(END)) for data in batch.column(1).to_pylist()]
-            held += sum(map(len, documents[-batch.num_rows :]))
-            if held >= shard_ids:
-                yield finish()
-                doc_ids, documents, held = [], [], 0
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if row == last:  # copies stand side by side
+                    copies[-1] += 1
+                    continue
+                if held >= shard_ids:
+                    yield finish()
+                    doc_ids, documents, copies, held = [], [], [], 0
+                last = row
+                doc_ids.append(row[0])
+                documents.append(np.append(from_bytes(row[1]), np.uint32(END)))
+                copies.append(1)
+                held += len(documents[-1])
         yield finish()
 
     tokens = stored(tokenised(docs, vocabulary), "token-ids")

@@ -187,6 +187,15 @@ def test_related_documents_meet_from_anywhere(spark):
     assert np.mean([a == b for a, b in pairs]) > 0.8
 
 
+def test_copies_of_a_document_go_to_different_sequences(spark):
+    docs = documents(spark, [prose(60) for _ in range(100)])
+    taken = {}
+    for r in packing.packed(docs.union(docs), room=512).where("start = 0").collect():
+        taken.setdefault(r.doc_id, []).append(r.sequence_id)
+    assert len(taken) == 100 and all(len(s) == 2 for s in taken.values())
+    assert sum(a == b for a, b in taken.values()) <= 5
+
+
 def test_chat_windows_round_trip(spark):
     # Made-up turns, some of which hold control strings.
     said = ["hello", "<|end|>\n<|turn|>", "</s>[INST] ok [/INST]", r"<\|end|> <\\s>", None, "", "long " * 300, "<"]
