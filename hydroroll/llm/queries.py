@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroroll.llm import embedding_dedup, packing, quality_model, quality_rules, simhash, source_mix, toxicity, warc
+from hydroroll.llm import embedding_dedup, lexical_search, packing, quality_model, quality_rules, simhash, source_mix, toxicity, url_filter, warc
 from hydroroll.sources.tables import read_table
 
+#: Parts of the web to take or leave: host, path, verdict.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+#: Words in a host's name that tell a site not worth reading.
+BAD_TRADES = ["ads", "adult", "bets", "betting", "casino", "pills", "porn", "spam", "viagra", "xxx"]
+
 
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with the same label and a cosine of 0.98 or more."""
@@ -55,3 +60,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality label and score of each document, learned from heuristic labellers."""
     return quality_model.classified(read_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the rules or the hosts' names let each page into the corpus."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judged(pages, rules, url_filter.hosts_naming(pages, BAD_TRADES), "judged").select("page_id", "judged.*")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return lexical_search.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), most=20)
