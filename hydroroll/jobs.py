@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydroroll.plans import analysis, checks, county, state
+from hydroroll.plans import analysis, checks, county, shapes, state
 from hydroroll.session import new_work_path
-from hydroroll.sources.tables import Tables, stored
+from hydroroll.sources.io import write_report_text
+from hydroroll.sources.tables import Tables, stored, table_path
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -445,3 +446,40 @@ def county_irrigation_gw_share(spark: SparkSession, folder: str) -> DataFrame:
     """Groundwater share of irrigation withdrawals per county and year."""
     t = _t(spark, folder)
     return analysis.county_irrigation_gw_share(t.watershed_rates, t.irrigation_crosswalk)
+
+
+def unit_monthly_series_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unit's rate in every month of its series, missing ones estimated."""
+    return state.filled_monthly_series(_t(spark, folder).watershed_rates)
+
+
+def state_report_text(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """(dataset, line, text): the state reports as text, the same on every run.
+
+    Each is also written as a file, under ``out_dir`` (default: a new folder).
+    """
+    t = _t(spark, folder)
+    results = stored(state.steady_state_results(t.watershed_rates, t.supply_volumes, t.state_crosswalk), "state-results")
+    lines = state.report_lines(results)
+    write_report_text(lines, out_dir or new_work_path(spark, "report-text"))
+    return lines
+
+
+# --- boundary shapes ------------------------------------------------------------------
+
+
+def state_crosswalk_from_shapes(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Shares of each watershed in each state by area, beside those of the given crosswalk.
+
+    The shares are written as the table ``state_crosswalk`` of ``out_dir``
+    (default: a new folder), in the form in which the state conversion reads it.
+    """
+    t, path = _t(spark, folder), table_path(out_dir or new_work_path(spark, "measured-crosswalk"), "state_crosswalk")
+    shapes.state_crosswalk(t.watershed_shapes, t.state_shapes).write.parquet(path)
+    return shapes.compare_crosswalks(spark.read.parquet(path), t.state_crosswalk, t.watershed_shapes)
+
+
+def water_use_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly withdrawal and consumption in cells of 10 km."""
+    units = basin_water_budget(spark, folder).where("level = 12").withColumnRenamed("basin", "huc12")
+    return shapes.water_use_grid(units, _t(spark, folder).watershed_shapes)

@@ -8,7 +8,7 @@ task and reaches the shuffle as one record per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +29,21 @@ def mean_by_period(df: DataFrame, unit: str, value: str, period: Sequence[str] =
     )
 
 
-def annual_volume(cells: DataFrame, unit: str, rate: str, group: Sequence[str] = ("dataset",), days: str = "days") -> DataFrame:
+def steady_sum(c: Column) -> Column:
+    """Sum of doubles that is the same in every order of rows.
+
+    Each is taken to twelve decimals, so that the sum itself is exact.
+    """
+    return F.sum(c.cast("decimal(28,12)")).cast("double")
+
+
+def annual_volume(
+    cells: DataFrame, unit: str, rate: str, group: Sequence[str] = ("dataset",), days: str = "days", total: Callable[[Column], Column] = F.sum
+) -> DataFrame:
     """Per (group, unit, year): ``volume`` = sum of rate x days (0.0 when no
     valid cell) and ``n_valid`` = number of non-NULL rates."""
     return cells.groupBy(*group, unit, "year").agg(
-        F.coalesce(F.sum(F.col(rate) * F.col(days)), F.lit(0.0)).alias("volume"),
+        F.coalesce(total(F.col(rate) * F.col(days)), F.lit(0.0)).alias("volume"),
         F.count(rate).alias("n_valid"),
     )
 
@@ -46,13 +56,14 @@ def annual_day_weighted_mean(
     group: Sequence[str] = ("dataset",),
     out: str = "annual_rate",
     places: int | None = 4,
+    total: Callable[[Column], Column] = F.sum,
 ) -> DataFrame:
     """``sum(rate x days) / calendar days``, optionally rounded half-even.
 
     ``calendar`` holds ``*group, year, denom_days``: the days of every line of
     the dataset in the year, so months a unit left empty count as zero.
     """
-    volumes = annual_volume(cells, unit, rate, group)
+    volumes = annual_volume(cells, unit, rate, group, total=total)
     cal = calendar.select(*group, "year", "denom_days")
     value = F.col("volume") / F.col("denom_days")
     if places is not None:
@@ -118,6 +129,7 @@ def annual_of_monthly_means(
     mask_codes: tuple[float, ...] = (),
     out: str = "annual_rate",
     places: int | None = 4,
+    total: Callable[[Column], Column] = F.sum,
 ) -> DataFrame:
     """Day-weighted annual mean of monthly means, in one aggregation.
 
@@ -133,7 +145,7 @@ def annual_of_monthly_means(
     aggs = []
     for k in range(1, 13):
         in_k = F.when(m == k, F.col(rate))
-        aggs += [F.sum(in_k).alias(f"_s{k}"), F.count(in_k).alias(f"_n{k}")]
+        aggs += [total(in_k).alias(f"_s{k}"), F.count(in_k).alias(f"_n{k}")]
     per = rows.groupBy(*group, unit, "year").agg(*aggs, F.count(rate).alias("_n")).where(F.col("_n") > 0)
     terms = []
     for k in range(1, 13):

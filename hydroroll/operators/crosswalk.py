@@ -46,7 +46,8 @@ def apportion(
     weight``. Crosswalk rows are matched exactly and count each time they
     occur; units outside the crosswalk are left out; weights are not
     rescaled. Every distinct zone of the crosswalk appears for every row of
-    ``periods``; the facts must lie within those periods.
+    ``periods``; the facts must lie within those periods. Decimal weights and
+    values give exact decimal sums.
     """
     keys = list(period_keys)
     contrib = (
@@ -55,10 +56,10 @@ def apportion(
         .select(*keys, zone, (F.col(weight) * F.col(value)).alias("_c"))
     )
     zones = crosswalk.where(F.col(zone).isNotNull()).select(zone).distinct()
-    # A 0.0 row for every zone and period enters the same aggregation as the
+    # A zero row for every zone and period enters the same aggregation as the
     # contributions, so zones that receive nothing sum to 0.0 without a
     # second shuffle for an outer join.
-    zeros = dense_grid(zones, periods.select(*keys).distinct()).select(*keys, zone, F.lit(0.0).alias("_c"))
+    zeros = dense_grid(zones, periods.select(*keys).distinct()).select(*keys, zone, F.lit(0).alias("_c"))
     return (
         zeros.unionByName(contrib.where(F.col(zone).isNotNull()))
         .groupBy(*keys, zone)

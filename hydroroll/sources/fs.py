@@ -115,3 +115,9 @@ def signature(spark: SparkSession, path: str) -> str:
         if not name.startswith(("_", ".")):
             found.append(f"{name} {f.getLen()} {f.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder. For those only that the caller itself made earlier in the same run."""
+    fs_, p = _fs(spark, path)
+    fs_.delete(p, True)

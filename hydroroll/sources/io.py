@@ -132,6 +132,14 @@ def write_report_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     )
 
 
+def write_report_text(lines: DataFrame, path: str) -> None:
+    """Write ``lines`` (dataset, line, text) as one UTF-8 file per dataset, in a folder ``dataset=<name>`` each.
+
+    A dataset's report has a line per zone, so one task writes it.
+    """
+    lines.repartition("dataset").sortWithinPartitions("dataset", "line").select("dataset", "text").write.partitionBy("dataset").text(path)
+
+
 def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] | None = None, mode: str = "errorifexists") -> None:
     """Write a map layer (attributes, results and WKB geometry) as Parquet.
 
