@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydroroll.plans import analysis, checks, county, shapes, state
+from hydroroll.plans import analysis, checks, county, export, shapes, state
 from hydroroll.session import new_work_path
 from hydroroll.sources.io import write_report_text
 from hydroroll.sources.tables import Tables, stored, table_path
@@ -400,11 +400,28 @@ def county_conversion_run(spark: SparkSession, folder: str, out_dir: str | None
 # --- exports ----------------------------------------------------------------------
 
 
-def unit_matrix_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Year-by-unit matrix of the unit annual rates of every series."""
-    from hydroroll.plans.export import annual_unit_matrix
+def unit_matrix_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """(dataset, year, cells): the unit annual rates of every series as a year-by-unit matrix of any width.
 
-    return annual_unit_matrix(state.unit_annual_rates(_t(spark, folder).watershed_rates))
+    ``cells`` holds (column, value) pairs. The tables ``matrix``, ``header`` and
+    ``rows`` are written to ``out_dir`` (default: a new folder).
+    """
+    annual = stored(unit_annual_rates(spark, folder), "unit-rates")
+    matrix, _, rows = export.write_matrix(annual, "dataset", "year", "huc12", "annual_rate", out_dir or new_work_path(spark, "unit-matrix"))
+    return matrix.join(rows, ["dataset", "row"]).select("dataset", "year", "cells")
+
+
+def unit_series_transpose(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """(dataset, huc12, position, rates): the month-by-unit matrix of each rate series on its side.
+
+    The matrix is written like that of `unit_matrix_export`, with a row per line
+    of the series. The result is turned back and checked against it.
+    """
+    cells = _t(spark, folder).watershed_rates.select("dataset", "source_row", "huc12", "rate")
+    matrix, header, rows = export.write_matrix(cells, "dataset", "source_row", "huc12", "rate", out_dir or new_work_path(spark, "line-matrix"))
+    series = stored(export.series_of_units(matrix, header, rows, "dataset", "huc12", "rates"), "unit-series")
+    export.check_transposed(series, matrix, "dataset", "rates")
+    return series
 
 
 def state_groundwater_share(spark: SparkSession, folder: str) -> DataFrame:

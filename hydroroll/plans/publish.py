@@ -15,28 +15,35 @@ from hydroroll.sources.io import write_report_text
 KEYS = ["dataset", "stusps", "year"]
 
 
-def publish_state_reports(editions: Editions, rates: DataFrame, crosswalk: DataFrame, volumes: DataFrame | None = None) -> DataFrame:
-    """Publish the state reports over the given facts in place of the edition before.
+def publish_state_reports(editions: Editions, results: DataFrame) -> DataFrame:
+    """Publish the reports of ``results`` (dataset, stusps, year, value) in place of the edition before.
 
-    An edition holds the long ``results``, a text file per dataset under
+    An edition holds the ``results``, a text file per dataset under
     ``reports``, and the ``changes``: (dataset, stusps, year, old_value,
     new_value) for every row of this edition or the one before, NULL where one
-    of them has none. Returns the changes. Equal facts give equal reports,
-    byte for byte, whatever was published before.
+    of them has none. Returns the changes.
     """
-    spark, before = rates.sparkSession, editions.current()
+    spark, before = results.sparkSession, editions.current()
 
     def write(folder: str) -> None:
-        steady_state_results(rates, volumes, crosswalk).write.parquet(os.path.join(folder, "results"))
-        results = spark.read.parquet(os.path.join(folder, "results"))
-        write_report_text(report_lines(results), os.path.join(folder, "reports"))
-        old = spark.read.parquet(os.path.join(before, "results")) if before else results.limit(0)
-        changes = old.withColumnRenamed("value", "old_value").join(results.withColumnRenamed("value", "new_value"), KEYS, "full")
+        results.write.parquet(os.path.join(folder, "results"))
+        new = spark.read.parquet(os.path.join(folder, "results"))
+        write_report_text(report_lines(new), os.path.join(folder, "reports"))
+        old = spark.read.parquet(os.path.join(before, "results")) if before else new.limit(0)
+        changes = old.withColumnRenamed("value", "old_value").join(new.withColumnRenamed("value", "new_value"), KEYS, "full")
         changes.select(*KEYS, "old_value", "new_value").write.parquet(os.path.join(folder, "changes"))
 
     return spark.read.parquet(os.path.join(editions.publish(write), "changes"))
 
 
+def refresh_state_reports(editions: Editions, rates: DataFrame, crosswalk: DataFrame, volumes: DataFrame | None = None) -> DataFrame:
+    """Publish the state reports over the given facts, and return the changes.
+
+    Equal facts give equal reports, byte for byte, whatever was published before.
+    """
+    return publish_state_reports(editions, steady_state_results(rates, volumes, crosswalk))
+
+
 def publish_conversions(editions: Editions, folder: str) -> str:
     """Run both conversions over the tables of ``folder`` as a new edition, with all reports and layers; returns its folder."""
 

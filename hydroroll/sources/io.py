@@ -62,13 +62,26 @@ def read_wide_series(
        ids. That table grows with the files' number and width, so Spark
        decides by its size whether to broadcast it.
     """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("source_file"))
+    return wide_cells(lines, id_cols, unit, value, partitions, ignore)
+
+
+def wide_cells(
+    lines: DataFrame,
+    id_cols: Sequence[str] = ("year", "month"),
+    unit: str = "huc12",
+    value: str = "rate",
+    partitions: int | None = None,
+    ignore: Sequence[str] = ("", "index", "unnamed: 0"),
+) -> DataFrame:
+    """`read_wide_series` for files whose ``lines`` (source_file, value) have been read already."""
     id_cols = [c.lower() for c in id_cols]
     text = F.col("value")
     is_header = F.lit(True)
     for c in id_cols:
         is_header = is_header & text.rlike(rf"""(?i)(^|,)[\s"']*{re.escape(c)}[\s"']*(,|$)""")
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("source_file"),
+    lines = lines.select(
+        "source_file",
         F.monotonically_increasing_id().alias("source_row"),
         F.split(text, ",").alias("_cells"),
         F.coalesce(is_header, F.lit(False)).alias("_header"),
@@ -82,6 +95,7 @@ def read_wide_series(
     positions = header.groupBy("source_file").agg(*[F.min(F.when(lname == c, F.col("_pos"))).alias(f"_p_{c}") for c in id_cols])
     units = header.where(~lname.isin(*id_cols, *ignore)).select("source_file", "_pos", F.col("_name").alias(unit))
     # A row that matches nothing: a join with an empty table would skip the lines, and so the error for a missing header.
+    spark = lines.sparkSession
     units = units.union(spark.range(1).select(F.lit(""), F.lit(-1), F.lit("")))
 
     def field(c):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hydroroll import jobs
 from hydroroll.functions.text import csv_field, shortest_text
-from hydroroll.plans.publish import arrived_before, publish_conversions, publish_state_reports
+from hydroroll.plans.publish import arrived_before, publish_conversions, refresh_state_reports
 from hydroroll.plans.state import report_lines
 from hydroroll.sources import fs
 from hydroroll.sources.editions import Editions
@@ -57,12 +57,12 @@ def test_report_has_its_own_years_only(spark):
 def test_refreshed_reports_equal_those_of_a_single_run(spark, data_root, scratch):
     t = Tables(spark, f"{data_root}/sf0.001")
     editions = Editions(spark, f"{scratch}/twice")
-    early = publish_state_reports(editions, arrived_before(t.watershed_rates, "2010-01-01T00:00:00Z"), t.state_crosswalk)
+    early = refresh_state_reports(editions, arrived_before(t.watershed_rates, "2010-01-01T00:00:00Z"), t.state_crosswalk)
     assert early.where("old_value is not null").count() == 0
     first, old = editions.current(), {(r.dataset, r.stusps, r.year): r.new_value for r in early.collect()}
-    changes = publish_state_reports(editions, t.watershed_rates, t.state_crosswalk).collect()
+    changes = refresh_state_reports(editions, t.watershed_rates, t.state_crosswalk).collect()
     once = Editions(spark, f"{scratch}/once")
-    publish_state_reports(once, t.watershed_rates, t.state_crosswalk)
+    refresh_state_reports(once, t.watershed_rates, t.state_crosswalk)
     assert report_files(f"{editions.current()}/reports") == report_files(f"{once.current()}/reports") != {}
     assert {(r.dataset, r.stusps, r.year): r.old_value for r in changes if r.old_value is not None} == old
     assert not os.path.exists(first) and any(r.old_value != r.new_value for r in changes)
