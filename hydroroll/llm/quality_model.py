@@ -25,7 +25,7 @@ BUCKETS = 1024
 
 def shape(word: str) -> str:
     """The kinds of characters of a word in turn: capital, small letter, digit or the sign itself, runs written once."""
-    kinds = ["X" if c.isupper() else "x" if c.isalpha() else "9" if c.isdigit() else c for c in word[:40]]
+    kinds = ["X" if c.isupper() else "x" if c.isalpha() else "9" if c.isdigit() else c for c in word]
     return "".join(k for k, before in zip(kinds, ["", *kinds]) if k != before or k not in "Xx9")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from hydroroll.llm.tables import free_name, measured
+from hydroroll.llm.tables import free_name, measured, set_aside
 from hydroroll.llm.words import WordTokens
 from hydroroll.sources.tables import stored
 
@@ -74,12 +74,14 @@ def log_tokens(name: str) -> Column:
     return F.log2(F.greatest(F.try_divide(f"{name}.word_chars", f"{name}.chars_per_token"), F.lit(2.0)))
 
 
-def with_bands(rows: DataFrame, name: str, group: str, least: int = 100) -> DataFrame:
+def with_bands(rows: DataFrame, name: str, group: str, half_at: int = 100) -> DataFrame:
     """``rows`` with the quartiles of each rate among the texts of their ``group`` that pass the base rules.
 
     Entropy falls with length. So it is compared as ``even_entropy``, from
     which the group's trend over log length is taken out, and with texts of
-    like length (within a factor of two) if there are ``least`` of them.
+    like length (within a factor of two). Their quartiles count for half where
+    there are ``half_at`` such texts and for more with more; those of all
+    lengths make up the rest.
     """
     trend = F.regr_slope(f"{name}.entropy", log_tokens(name)).alias("trend_slope")
     trends = rows.where(~base_failed(name)).groupBy(F.col(group).alias("trend_of")).agg(trend, F.avg(log_tokens(name)).alias("trend_middle"))
@@ -93,10 +95,11 @@ def with_bands(rows: DataFrame, name: str, group: str, least: int = 100) -> Data
     passed = rows.where(~base_failed(name))
     all_sizes = passed.groupBy(F.col(group).alias("band_of")).agg(*(quartiles(f"{name}.{r}").alias(f"band_{r}") for r in RATES[:2]), quartiles("even_entropy").alias("band_all_sizes"))
     like_size = passed.groupBy(F.col(group).alias("size_band_of"), F.col("size_class").alias("band_size")).agg(F.count("*").alias("n_like"), quartiles("even_entropy").alias("band_like_size"))
-    all_sizes, like_size = stored(all_sizes, "quality-bands"), stored(like_size.where(F.col("n_like") >= least), "quality-size-bands")
+    all_sizes, like_size = stored(all_sizes, "quality-bands"), stored(like_size, "quality-size-bands")
     rows = rows.join(all_sizes, F.col(group).eqNullSafe(F.col("band_of")), "left")
     rows = rows.join(like_size, F.col(group).eqNullSafe(F.col("size_band_of")) & (F.col("size_class") == F.col("band_size")), "left")
-    return rows.withColumn("band_even_entropy", F.coalesce("band_like_size", "band_all_sizes"))
+    own = F.col("n_like") / (F.col("n_like") + half_at)
+    return rows.withColumn("band_even_entropy", F.coalesce(F.zip_with("band_like_size", "band_all_sizes", lambda like, every: every + (like - every) * own), "band_all_sizes"))
 
 
 def off_band(name: str, rate: str, spread: float, value: Column | None = None) -> tuple[Column, Column]:
@@ -130,11 +133,12 @@ def judged(docs: DataFrame, name: str, vocabulary: str | None = None, spread: fl
     ``vocabulary`` is a sentencepiece model with byte fallback.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs, with_own_names = set_aside(docs, "text", "lang")
     rows = stored(measured(docs, "text", name, MEASURES, measure_texts(vocabulary)), "quality-measures")
     too_few, too_many = off_band(name, "chars_per_token", spread)
     unusual = too_few | too_many | (F.col(f"{name}.byte_share") > F.col("band_byte_share")[2] + 0.05) | off_band(name, "even_entropy", spread, F.col("even_entropy"))[0]
     verdict = F.struct(f"{name}.*", base_failed(name).alias("base_failed"), (~base_failed(name) & ~F.coalesce(unusual, F.lit(False))).alias("kept"))
-    return with_bands(rows, name, "lang").withColumn(name, verdict).select(*rows.columns)
+    return with_own_names(with_bands(rows, name, "lang").withColumn(name, verdict).select(*rows.columns))
 
 
 def keep_good(docs: DataFrame, **options) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydroroll.llm.tables import free_name
+from hydroroll.llm.tables import free_name, set_aside
 from hydroroll.llm.words import WORD
 from hydroroll.sources.tables import stored
 
@@ -101,6 +101,7 @@ def mix(docs: DataFrame, name: str, weights: Sequence[float] = (5, 2, 1), share:
     most half of its largest document. Sizes are words; a null text has none.
     Reruns agree. Rows that share a doc_id are drawn together.
     """
+    docs, with_own_names = set_aside(docs, "doc_id", "source", "text")
     sized = docs.withColumn(name, F.struct(text_size().alias("size")))
     drawn = draw(F.col("doc_id"), weight if weight is not None else prose_weight(size=F.col(f"{name}.size")), seed)
     sized = sized.withColumn(name, F.struct(f"{name}.size", drawn.alias("draw")))
@@ -109,7 +110,8 @@ def mix(docs: DataFrame, name: str, weights: Sequence[float] = (5, 2, 1), share:
     plan = plan_mix(sized.select("source", f"{name}.*"), weights, share, most).alias("p")
     copies = F.col("epochs") + ((F.col(f"d.{name}.draw") <= F.col("cut")) & (F.col(f"d.{name}.size") > 0)).cast("int")
     facts = F.struct(F.col(f"d.{name}.size").alias("size"), "p.source_size", "p.target", copies.alias("copies"))
-    return sized.alias("d").join(plan, F.col("d.source").eqNullSafe(F.col("p.source"))).select(*(F.col(f"d.`{c}`") for c in sized.columns if c != name), facts.alias(name))
+    mixed = sized.alias("d").join(plan, F.col("d.source").eqNullSafe(F.col("p.source")))
+    return with_own_names(mixed.select(*(F.col(f"d.{c}") for c in sized.columns if c != name), facts.alias(name)))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

@@ -21,6 +21,13 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with all columns but ``used`` under names that no operator takes for its own, and a function that gives them their names back."""
+    names = {f"carried_{i}": c for i, c in enumerate(docs.columns) if c not in used}
+    own = {c: n for n, c in names.items()}
+    return docs.toDF(*(own.get(c, c) for c in docs.columns)), lambda df: df.withColumnsRenamed(names)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, rows):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from hydroroll.llm.tables import measured, small_batches
+from hydroroll.llm.tables import measured, set_aside, small_batches
 from hydroroll.llm.words import WordNumbers
 from hydroroll.sources.tables import stored
 
@@ -154,12 +154,12 @@ def assembled(rows: DataFrame, struct: str) -> DataFrame:
     return VectorAssembler(inputCols=[f"f_{f}" for f in FEATURES], outputCol="features").transform(flat)
 
 
-def train(docs: DataFrame, labels: DataFrame, most_rows: int = 40_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, most_rows: int = 40_000, most_terms: int = 5000) -> ToxicityModel:
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     At most ``most_rows`` labelled texts are used, chosen by a hash of their
     id. A quarter of them calibrates the trees' scores by isotonic
-    regression, the others grow the lexicon and the trees. Rows with a null
+    regression, the others grow the lexicon, of ``most_terms`` at most, and the trees. Rows with a null
     label are left out. Unless both parts have texts of either label, the
     model gives every text the share of toxic labels.
     """
@@ -167,7 +167,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 40_000) -> Toxici
     chosen = stored(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows), "toxicity-labels")
     texts = stored(docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("calibrate", F.pmod(F.xxhash64("doc_id", F.lit(3)), 4) == 0), "toxicity-texts")
     grow = texts.where("not calibrate")
-    lexicon = learn_lexicon(grow)
+    lexicon = learn_lexicon(grow, most_terms)
     both = texts.groupBy("calibrate").agg(F.min("toxic").alias("low"), F.max("toxic").alias("high")).where("low = 0 and high = 1").count() == 2
     base = texts.agg(F.avg("toxic")).first()[0] or 0.0
     if not both:
@@ -183,6 +183,7 @@ def scored(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
     """``docs`` (text, ...) with the column ``name``: the chance from 0 to 1 that the text is toxic. A null text counts as empty."""
     if model.trees is None:
         return docs.withColumn(name, F.lit(model.base_rate))
+    docs, with_own_names = set_aside(docs, "text")
     rows = assembled(with_features(docs, "_features", model.lexicon).select(F.struct(*docs.columns).alias("doc"), F.col("_features").alias("f")), "f")
     raw = model.trees.transform(rows).select("doc", vector_to_array("probability")[1].alias("raw"))
-    return model.calibration.transform(raw).select("doc.*", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias(name))
+    return with_own_names(model.calibration.transform(raw).select("doc.*", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias(name)))

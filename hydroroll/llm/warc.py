@@ -61,12 +61,12 @@ def members(archive: BinaryIO, read_bytes: int = 1 << 18) -> Iterator[bytes]:
             yield b"".join(parts)
             inflate, parts = zlib.decompressobj(31), []
         data = data or archive.read(read_bytes)
-    if any(parts):
+    if parts:  # begun, even if nothing could be decompressed yet
         raise ValueError("the archive ends within a record")
 
 
 def parse_headers(head: bytes) -> dict[str, str]:
-    return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode().split("\r\n")[1:])}
+    return {k.lower(): v.strip(" \t") for k, _, v in (line.partition(":") for line in head.decode().split("\r\n")[1:])}
 
 
 def parse(member: bytes) -> dict:
@@ -132,24 +132,30 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000, archi
 
 
 def read_archives(archives: DataFrame, payloads: bool = False) -> DataFrame:
-    """The records of the archives listed in ``archives`` (archive), each read from start to end by one task."""
+    """The records of the archives listed in ``archives`` (archive, records), each read from start to end by one task.
+
+    Raises ValueError if an archive is cut or damaged, or doesn't hold as many ``records`` as it should.
+    """
     schema = RECORDS + (", payload binary" if payloads else "")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = pa.schema([(n, {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[t]) for n, t in (f.split() for f in schema.split(", "))])
         for batch in batches:
-            for archive in batch.column(0).to_pylist():
+            for archive, records in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 files, path = shared(archive)
-                rows = []
+                rows, n = [], 0
                 with files.open_input_stream(path, compression=None) as stream:
                     for member in members(stream):
                         rows.append({k: v for k, v in parse(member).items() if k in types.names})
+                        n += 1
                         if len(rows) == 1000:
                             yield pa.RecordBatch.from_pylist(rows, schema=types)
                             rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema=types)
+                if n != records:
+                    raise ValueError(f"{archive} holds {n} records, not {records}")
 
-    return one_per_task(archives.select("archive")).mapInArrow(read, schema)
+    return one_per_task(archives.select("archive", "records")).mapInArrow(read, schema)
 
 
 def round_trip(pages: DataFrame) -> DataFrame:

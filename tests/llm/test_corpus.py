@@ -4,6 +4,7 @@ import hashlib
 import io
 import math
 import os
+import time
 import zlib
 from collections import Counter
 
@@ -132,6 +133,45 @@ def test_damaged_record_is_an_error():
         warc.parse(member.replace(b"payload", b"changed"))
 
 
+def test_archive_cut_anywhere_is_an_error(spark):
+    records = [warc.record(i, "http://a/", b"payload" * i, None) for i in (1, 2)]
+    assert len([*warc.members(io.BytesIO(b"".join(records)))]) == 2
+    for kept in range(1, len(records[1])):
+        with pytest.raises(ValueError, match="within a record"):
+            [*warc.members(io.BytesIO(records[0] + records[1][:kept]), read_bytes=64)]
+    page = spark.createDataFrame([(1, "http://a/\xa0", "x")], "page_id long, url string, html string")
+    archives = warc.write_archives(page, new_work_path(spark, "warc"))
+    assert warc.read_archives(archives).first().url == "http://a/\xa0"
+    with pytest.raises(Exception, match="holds 1 records, not 2"):
+        warc.read_archives(archives.withColumn("records", F.lit(2).cast("long"))).collect()
+
+
+#: Names that the stages use for columns of their own.
+HELPERS = ["size_class", "even_entropy", "band_of", "trend_of", "n_like", "trend_slope", "_features", "features", "f", "doc", "score", "raw", "cut", "epochs", "target", "level", "draw", "carried_1", "ids", "topic", "fingerprint", "node"]
+
+
+def test_stages_leave_columns_of_any_name_alone(spark, texts):
+    docs = documents(spark, [t for t in texts if t is None or len(t) < 3000]).select("*", *(F.concat(F.lit(f"own {h} "), "doc_id").alias(h) for h in HELPERS))
+    before = {r.doc_id: r for r in docs.collect()}
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(60)], "doc_id long, toxic int")
+    scored = toxicity.scored(docs, toxicity.train(docs, labels), "toxicity_")
+    for rows in quality_rules.keep_good(docs), source_mix.mixed_documents(docs), scored.drop("toxicity_"):
+        assert rows.columns == docs.columns
+        found = rows.collect()
+        assert found and all(r == before[r.doc_id] for r in found)
+    assert simhash.near_duplicates(docs).count() == len(before) == packing.packed(docs).select("doc_id").distinct().count()
+
+
+def test_short_documents_are_packed_in_linear_time():
+    def seconds(n):
+        docs = [np.append(RANDOM.integers(3, 49_000, 2), 2).astype(np.uint32) for _ in range(n)]
+        start = time.process_time()
+        assert sum(len(s) for s in packing.pack(docs, [1] * n, 4096)) >= n
+        return time.process_time() - start
+
+    assert seconds(160_000) < 8 * max(0.5, seconds(40_000))
+
+
 def test_token_files_are_cut_anywhere(spark, texts):
     written = token_files.write_token_files(documents(spark, texts), new_work_path(spark, "tokens"))
     lengths = {block: sorted(tuple(r) for r in token_files.document_lengths(written, block_ids=block).collect()) for block in (700, 1 << 22)}
