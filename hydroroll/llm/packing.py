@@ -26,36 +26,48 @@ class Bm25Index:
     """An inverted index over documents as arrays of token ids, scored by BM25.
 
     A query consists of all terms of the seed. Terms of a single document
-    lead nowhere and have no postings.
+    lead nowhere and have no postings. The arrays are sorted in place and kept
+    in 32 bits, so that an index takes little more than its documents.
     """
 
     def __init__(self, documents: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
-        owner = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-        ids = np.concatenate([*documents, np.zeros(0, np.int64)]).astype(np.int64)
-        pairs, times = np.unique(ids * max(1, len(documents)) + owner, return_counts=True)
-        terms, owners = np.divmod(pairs, max(1, len(documents)))
+        self.documents = documents
+        lengths = np.fromiter(map(len, documents), np.int64, len(documents))
+        cells = np.concatenate([*documents, np.zeros(0, np.uint32)]).astype(np.int64)
+        cells *= max(1, len(documents))
+        cells += np.repeat(np.arange(len(documents), dtype=np.int32), lengths)
+        cells.sort()
+        starts = np.flatnonzero(np.diff(cells, prepend=-1)).astype(np.int32)
+        times = np.diff(starts, append=np.int32(len(cells)))
+        cells = cells[starts]
+        terms = (cells // max(1, len(documents))).astype(np.int32)
+        cells %= max(1, len(documents))
         frequency = np.bincount(terms)
         shared = frequency[terms] > 1
-        terms, owners, times = terms[shared], owners[shared], times[shared]
-        lengths = np.bincount(owner, minlength=len(documents))
-        norm = k1 * (1 - b + b * lengths / max(1.0, lengths.mean() if len(lengths) else 1.0))
-        rarity = np.log1p((len(documents) - frequency + 0.5) / (frequency + 0.5))
-        self.owners, self.scores = owners, rarity[terms] * times * (k1 + 1) / (times + norm[owners])
+        terms, self.owners, times = terms[shared], cells[shared].astype(np.int32), times[shared]
+        norm = (k1 * (1 - b + b * lengths / max(1.0, lengths.mean() if len(lengths) else 1.0))).astype(np.float32)
+        rarity = np.log1p((len(documents) - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
+        self.scores = rarity[terms] * times.astype(np.float32) * np.float32(k1 + 1) / (times + norm[self.owners]).astype(np.float32)
         self.first = np.searchsorted(terms, np.arange(len(frequency) + 1))
-        order = np.argsort(owners, kind="stable")
-        self.terms = np.split(terms[order], np.searchsorted(owners[order], np.arange(1, len(documents))))
 
     def neighbours(self, document: int, unused: np.ndarray, most: int) -> np.ndarray:
         """The ``most`` best unused documents that share a term with ``document``, best first."""
-        postings = [slice(self.first[t], self.first[t + 1]) for t in self.terms[document]]
-        if not postings:
-            return np.zeros(0, np.int64)
-        scores = np.bincount(np.concatenate([self.owners[p] for p in postings]), np.concatenate([self.scores[p] for p in postings]), len(unused))
-        scores[document] = 0
-        found = np.flatnonzero((scores > 0) & (unused > 0))
+        terms = np.unique(self.documents[document])
+        postings = [slice(self.first[t], self.first[t + 1]) for t in terms]
+        owners, parts = (np.concatenate([x[p] for p in postings] or [x[:0]]) for x in (self.owners, self.scores))
+        if len(owners) * 8 < len(unused):  # few of the documents: the others aren't looked at
+            found, place = np.unique(owners, return_inverse=True)
+            scores = np.bincount(place, parts, len(found))
+        else:
+            scores = np.bincount(owners, parts, len(unused))
+            found = np.flatnonzero(scores)
+            scores = scores[found]
+        open_ = (scores > 0) & (unused[found] > 0) & (found != document)
+        found, scores = found[open_], scores[open_]
         if len(found) > most:
-            found = np.sort(found[np.argpartition(-scores[found], most)[:most]])
-        return found[np.argsort(-scores[found], kind="stable")]
+            best = np.sort(np.argpartition(-scores, most)[:most])
+            found, scores = found[best], scores[best]
+        return found[np.argsort(-scores, kind="stable")]
 
 
 def pack(documents: list[np.ndarray], copies: list[int], room: int) -> Iterator[list[tuple[int, int, int]]]:
@@ -205,9 +217,12 @@ def packed(docs: DataFrame, vocabulary: str | None = None, room: int = 4096, sha
         copies: list[int] = []
         last, held = None, 0
 
-        def finish() -> pa.RecordBatch:
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * len(PIECES))], schema=PIECES)
+
+        def finish() -> Iterator[pa.RecordBatch]:
             nonlocal number
-            rows = []
+            rows: list[tuple] = []
             for sequence in pack(documents, copies, room):
                 full = sum(length for _, _, length in sequence) == room
                 for part in [sequence] if full else halved(sequence):
@@ -217,7 +232,10 @@ def packed(docs: DataFrame, vocabulary: str | None = None, room: int = 4096, sha
                         rows.append((doc_ids[document], start, length, zlib.crc32(ids[start : start + length].tobytes()), len(ids), number, offset))
                         offset += length
                     number += 1
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * len(PIECES))], schema=PIECES)
+                if len(rows) >= 8192:
+                    yield batch_of(rows)
+                    rows = []
+            yield batch_of(rows)
 
         for batch in small_batches(batches):
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -225,14 +243,14 @@ def packed(docs: DataFrame, vocabulary: str | None = None, room: int = 4096, sha
                     copies[-1] += 1
                     continue
                 if held >= shard_ids:
-                    yield finish()
+                    yield from finish()
                     doc_ids, documents, copies, held = [], [], [], 0
                 last = row
                 doc_ids.append(row[0])
                 documents.append(np.append(from_bytes(row[1]), np.uint32(END)))
                 copies.append(1)
                 held += len(documents[-1])
-        yield finish()
+        yield from finish()
 
     tokens = stored(tokenised(docs, vocabulary), "token-ids")
     n_documents = tokens.count()
