@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydroroll.plans import analysis, checks, county, export, shapes, state
+from hydroroll.plans import analysis, checks, county, export, plants, shapes, state, supply
 from hydroroll.session import new_work_path
 from hydroroll.sources.io import write_report_text
 from hydroroll.sources.tables import Tables, stored, table_path
@@ -482,6 +482,37 @@ def state_report_text(spark: SparkSession, folder: str, out_dir: str | None = No
     return lines
 
 
+def state_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten watersheds that changed each state's value most since the year before, per series."""
+    t = _t(spark, folder)
+    return analysis.state_change_drivers(t.watershed_rates, t.state_crosswalk)
+
+
+def supply_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Public-supply water by the state it is taken from and the state that uses it, per year."""
+    t = _t(spark, folder)
+    return supply.supply_transfers(t.supply_volumes, t.state_crosswalk, t.wsa_county_crosswalk, t.county_layer)
+
+
+def source_water_dependence(spark: SparkSession, folder: str) -> DataFrame:
+    """People who depend on each watershed for their public supply, and those with no other source, per year."""
+    t = _t(spark, folder)
+    return supply.source_water_dependence(t.supply_volumes, t.system_years)
+
+
+def plant_county_repair(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Each power plant's county, settled from all its records.
+
+    The plants are written with these counties as the table ``plant_years`` of
+    ``out_dir`` (default: a new folder), for the county conversion to read.
+    """
+    t = _t(spark, folder)
+    settled = stored(plants.settled_counties(t.plant_years, t.county_layer), "plant-counties")
+    mended = plants.with_settled_counties(t.plant_years, settled, t.county_layer)
+    mended.write.parquet(table_path(out_dir or new_work_path(spark, "mended-plants"), "plant_years"))
+    return settled
+
+
 # --- boundary shapes ------------------------------------------------------------------
 
 

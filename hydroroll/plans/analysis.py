@@ -192,6 +192,34 @@ def state_year_change(state_results: DataFrame) -> DataFrame:
     )
 
 
+def state_change_drivers(rates: DataFrame, crosswalk: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` watersheds that changed a state's value most since the year before.
+
+    (dataset, stusps, year, rank, huc12, change, state_change), for years whose
+    series has lines in both. A unit's rate enters its own year as it is and
+    the next year negated, so one sum gives the change, also for units that
+    only one of the years has. Only the ``k`` largest changes of each task are
+    shuffled for the ranking.
+    """
+    from hydroroll.plans.state import unit_annual_rates
+
+    annual = stored(unit_annual_rates(rates), "unit-rates")
+    years = annual.select("dataset", "year").distinct()
+    both = years.join(years.withColumn("year", F.col("year") + 1), ["dataset", "year"])
+    steps = F.inline(F.array(F.struct("year", F.col("annual_rate").alias("step")), F.struct((F.col("year") + 1).alias("year"), (-F.col("annual_rate")).alias("step"))))
+    steps = annual.where("annual_rate <> 0").select("dataset", "huc12", steps).groupBy("dataset", "huc12", "year").agg(F.sum("step").alias("step"))
+    shares = crosswalk.groupBy("huc12", "stusps").agg(zero_sum("frac2").alias("share"))
+    changes = steps.join(both, ["dataset", "year"]).join(shares, "huc12").select(
+        "dataset", "stusps", "year", "huc12", round_half_even(F.col("step") * F.col("share"), 8).alias("change")
+    )
+    changes = stored(changes.where("change <> 0"), "unit-changes")
+    keys = ["dataset", "stusps", "year"]
+    order = Window.partitionBy(*keys).orderBy(F.desc(F.abs("change")), "huc12")
+    top = changes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    totals = changes.groupBy(*keys).agg(round_half_even(F.sum("change"), 8).alias("state_change"))
+    return top.join(totals, keys).select(*keys, "rank", "huc12", "change", "state_change")
+
+
 # --- county results ----------------------------------------------------------------------
 
 
