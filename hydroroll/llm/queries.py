@@ -22,8 +22,7 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix_plan(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    taken = F.col("mix.size") * F.col("mix.copies")
-    return source_mix.mix(docs, "mix").select("doc_id", "mix.size", "mix.source_size", "mix.target", taken.alias("taken"))
+    return source_mix.mix(docs, "mix").select("doc_id", "mix.size", "mix.source_size", "mix.target", F.col("mix.words").alias("taken"))
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

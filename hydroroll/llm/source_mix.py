@@ -29,14 +29,24 @@ def prose_weight(text: str = "text", size: Column | None = None) -> Column:
 
 
 def draw(unique: Column, weight: Column, seed: int) -> Column:
-    """A number from 0 to 1 by which documents are taken in ascending order.
+    """A positive number by which documents are taken in ascending order.
 
     With u uniform, -ln(u) / weight is exponential at the rate of the weight,
     and taking the smallest first samples by weight without replacement.
-    1 - exp(-that) keeps the order and lies between 0 and 1.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), unique), 11) + 0.5) / float(1 << 53)
-    return 1 - F.exp(F.log(uniform) / weight)
+    return -F.log(uniform) / weight
+
+
+def slice_of(draw: str, slices: int) -> Column:
+    """The number of the slice that holds a draw, ascending with it.
+
+    The bounds are those of draws with weights from 0.1 to 1 mixed, so no slice
+    gets more than a few times its share of a source, whatever the weights
+    in that range.
+    """
+    beyond = sum(F.exp(F.col(draw) * -weight) for weight in (1.0, 0.3, 0.1)) / 3
+    return F.floor((1 - beyond) * slices)
 
 
 def targets(sources: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -61,15 +71,15 @@ def targets(sources: DataFrame, weights: Sequence[float], share: float, most: fl
 
 
 def plan_mix(sized: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
-    """One row per source of ``sized`` (source, size, draw): target, whole epochs, and the draw up to which one more copy is taken.
+    """One row per source of ``sized`` (source, size, draw): target, whole epochs, and the draw before which one more copy is taken.
 
     The sizes are summed by slices of the draw, then along the slices of each
     source. Only the slice in which the remaining budget ends is sorted, so
-    the largest source needs no large task. The last document is taken if
-    that leaves the source nearer to its target.
+    the largest source needs no large task. Of the document at the draw ``cut``
+    the budget pays for the share ``part``.
     """
     slices = max(1, sized.count() // SLICE_ROWS)
-    sliced = sized.withColumn("slice", F.floor(F.col("draw") * slices))
+    sliced = sized.withColumn("slice", slice_of("draw", slices))
     sums = stored(sliced.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")), "mix-slices")
     planned = targets(sums.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, share, most)
     epochs = F.coalesce(F.floor(F.col("target") / F.when(F.col("source_size") > 0, F.col("source_size"))), F.lit(0))
@@ -84,22 +94,25 @@ def plan_mix(sized: DataFrame, weights: Sequence[float], share: float, most: flo
     ends = planned.alias("p").join(ends, by_source(ends)).where("before <= rest and rest < before + slice_size").select("p.source", "rest", "slice", "before")
     ends = stored(ends, "mix-ends").alias("p")
     within = ends.join(sliced, by_source(sliced) & (F.col("p.slice") == sliced["slice"])).select("p.source", "p.slice", "rest", "before", "size", "draw")
-    # The slice is bounded, so this window is too.
-    upto = F.col("before") + F.sum("size").over(Window.partitionBy("source", "slice").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1))
-    taken = within.withColumn("upto", F.coalesce(upto, "before")).groupBy("source", "slice").agg(F.max(F.when(F.col("upto") + F.col("size") / 2 <= F.col("rest"), F.col("draw"))).alias("last"))
-    cuts = taken.select("source", F.coalesce("last", F.col("slice") / slices - 1e-12).alias("cut")).alias("c")
-    return stored(planned.alias("p").join(cuts, F.col("p.source").eqNullSafe(F.col("c.source")), "left").select("p.*", F.coalesce("cut", F.lit(-1.0)).alias("cut")), "mix-plan")
+    together = within.groupBy("source", "slice", "rest", "before", "draw").agg(F.sum("size").alias("size"))
+    upto = F.sum("size").over(Window.partitionBy("source", "slice").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1))
+    left = together.withColumn("left", F.col("rest") - F.col("before") - F.coalesce(upto, F.lit(0))).where("0 <= left and left < size")
+    cuts = left.select("source", F.col("draw").alias("cut"), (F.col("left") / F.col("size")).alias("part")).alias("c")
+    facts = [F.coalesce("cut", F.lit(-1.0)).alias("cut"), F.coalesce("part", F.lit(0.0)).alias("part")]
+    return stored(planned.alias("p").join(cuts, F.col("p.source").eqNullSafe(F.col("c.source")), "left").select("p.*", *facts), "mix-plan")
 
 
 def mix(docs: DataFrame, name: str, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, weight: Column | None = None, seed: int = 11) -> DataFrame:
-    """``docs`` (doc_id, source, text, ...) with a struct column ``name``: size, source_size, target, copies.
-
-    ``copies`` says how often the mix takes a document. Every document of a
-    source is taken once for each whole epoch in the source's target; the
-    rest of the target is drawn by quality ``weight`` (of `prose_weight` by
-    default). Documents are taken whole, so a source misses its target by at
-    most half of its largest document. Sizes are words; a null text has none.
-    Reruns agree. Rows that share a doc_id are drawn together.
+    """``docs`` (doc_id, source, text, ...) with a struct column ``name``: size, source_size, target, words, copies.
+
+    ``words`` says how many words of a document the mix takes, repeats
+    counted. Every document of a source is taken once for each whole epoch in
+    the source's target; the rest of the target is drawn by quality ``weight``
+    (from 0.1 to 1; `prose_weight` by default), the last document in part, so
+    that each source meets its target. ``copies`` is the same in whole
+    documents: the last one is taken if at least half of it is due. Sizes are
+    words; a null text has none. Reruns agree. Rows that share a doc_id are
+    drawn together.
     """
     docs, with_own_names = set_aside(docs, "doc_id", "source", "text")
     sized = docs.withColumn(name, F.struct(text_size().alias("size")))
@@ -108,13 +121,16 @@ def mix(docs: DataFrame, name: str, weights: Sequence[float] = (5, 2, 1), share:
     if set(docs.columns) == {"doc_id", "source", "text"}:  # nothing else to carry: keep the sizes, not the texts
         sized = stored(sized.drop("text"), "document-sizes")
     plan = plan_mix(sized.select("source", f"{name}.*"), weights, share, most).alias("p")
-    copies = F.col("epochs") + ((F.col(f"d.{name}.draw") <= F.col("cut")) & (F.col(f"d.{name}.size") > 0)).cast("int")
-    facts = F.struct(F.col(f"d.{name}.size").alias("size"), "p.source_size", "p.target", copies.alias("copies"))
+    size, drawn = F.col(f"d.{name}.size"), F.col(f"d.{name}.draw")
+    part = F.when(drawn < F.col("cut"), 1.0).when(drawn == F.col("cut"), F.col("part")).otherwise(0.0)
+    words = size * F.col("epochs") + F.round(size * part).cast("long")
+    copies = F.col("epochs") + ((part >= 0.5) & (size > 0)).cast("int")
+    facts = F.struct(size.alias("size"), "p.source_size", "p.target", words.alias("words"), copies.alias("copies"))
     mixed = sized.alias("d").join(plan, F.col("d.source").eqNullSafe(F.col("p.source")))
     return with_own_names(mixed.select(*(F.col(f"d.{c}") for c in sized.columns if c != name), facts.alias(name)))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them."""
+    """The rows of ``docs`` as often as the mix takes them, each one whole."""
     name = free_name(docs, "mix")
     return mix(docs, name, **options).withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(f"{name}.copies")))).select(*docs.columns)

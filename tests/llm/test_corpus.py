@@ -97,6 +97,42 @@ def test_mix_meets_its_targets(spark, texts):
     assert source_mix.mixed_documents(docs).count() == sum(r.copies for r in rows)
 
 
+def shared_out(sizes, weights, share, most):
+    """The targets by definition: share out by weight, hold those over their limit there, and share out the rest again."""
+    held, left = {}, dict(zip(sizes, (weights[i % len(weights)] for i in range(len(sizes)))))
+    while True:
+        rest = share * sum(sizes.values()) - sum(held.values())
+        found = {s: rest * w / sum(left.values()) for s, w in left.items()}
+        over = [s for s in left if found[s] > most * sizes[s]]
+        if not over:
+            return held | found
+        for s in over:
+            held[s] = most * sizes[s]
+            del left[s]
+
+
+def test_mix_takes_the_words_that_are_due(spark):
+    texts = [(i, f"s{i % 7 if i % 3 else 0}" if i % 11 else None, prose(1 + i * i % 90)) for i in range(300)]
+    sizes = {}
+    for source in [*(f"s{i}" for i in range(7)), None]:
+        sizes[source] = sum(len(t.split()) for _, s, t in texts if s == source)
+    rows = source_mix.mix(spark.createDataFrame(texts, "doc_id long, source string, text string"), "mix").select("source", "mix.*").collect()
+    due = shared_out(sizes, (5, 2, 1), 1.5, 2.0)
+    for source, target in due.items():
+        own = [r for r in rows if r.source == source]
+        assert all(math.isclose(r.target, target) and r.source_size == sizes[source] and r.words <= 2 * r.size for r in own)
+        assert abs(sum(r.words for r in own) - target) <= 1
+        assert sum(r.words % r.size > 0 for r in own) <= 1
+
+
+def test_slices_of_a_source_stay_small_whatever_its_weights(spark):
+    for weight in (0.1, 0.25, 1.0):
+        drawn = spark.range(50_000).select(source_mix.draw(F.col("id"), F.lit(weight), 5).alias("draw"))
+        slices = drawn.groupBy(source_mix.slice_of("draw", 50)).agg(F.count("*").alias("n"), F.min("draw").alias("low"), F.max("draw").alias("high")).orderBy("low").collect()
+        assert max(r.n for r in slices) < 5000
+        assert all(a.high < b.low and a[0] < b[0] for a, b in zip(slices, slices[1:]))
+
+
 def test_quality_counts(spark, texts):
     assert quality_rules.text_counts("a b c d e x a b c d e\nz|\nz|\n") == (13, 15, 2, 1, 10)
     rows = quality_rules.judged(documents(spark, texts), "q").select("doc_id", "q.*").collect()
