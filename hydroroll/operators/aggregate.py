@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydroroll.functions.units import round_half_even
+from hydroroll.functions.units import rate_to_volume, round_half_even
 
 
 def mean_by_period(df: DataFrame, unit: str, value: str, period: Sequence[str] = ("year", "month"), group: Sequence[str] = ()) -> DataFrame:
@@ -43,7 +43,7 @@ def annual_volume(
     """Per (group, unit, year): ``volume`` = sum of rate x days (0.0 when no
     valid cell) and ``n_valid`` = number of non-NULL rates."""
     return cells.groupBy(*group, unit, "year").agg(
-        F.coalesce(total(F.col(rate) * F.col(days)), F.lit(0.0)).alias("volume"),
+        F.coalesce(total(rate_to_volume(rate, days)), F.lit(0.0)).alias("volume"),
         F.count(rate).alias("n_valid"),
     )
 

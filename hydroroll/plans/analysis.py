@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydroroll.functions.ids import normalize_unit_id
+from hydroroll.functions.ids import normalize_unit_id, strip_quotes
 from hydroroll.functions.masks import valid_measure
 from hydroroll.functions.units import round_half_even, to_millions
 from hydroroll.operators.aggregate import annual_volume, zero_sum
@@ -30,7 +30,7 @@ def _rate_of(dataset: str) -> F.Column:
 
 def unit_annual_rates_first_month(rates: DataFrame, unit_id=None) -> DataFrame:
     """Annual volume and volume / 12 / first line's days, per unit and year."""
-    unit_id = unit_id or (lambda c: F.translate(c, '"', ""))
+    unit_id = unit_id or (lambda c: strip_quotes(c, '"'))
     cells = rate_cells(rates, unit_id=unit_id)
     cal = line_calendar(cells)
     vol = annual_volume(cells, "huc12", "rate")

@@ -21,16 +21,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydroroll.functions.ids import normalize_unit_id
+from hydroroll.functions.ids import normalize_unit_id, strip_quotes
 from hydroroll.functions.masks import valid_measure, zero_sentinels
 from hydroroll.functions.units import per_capita_demand, to_millions
 from hydroroll.operators.aggregate import (
     annual_day_weighted_mean,
     annual_first_month_mean,
+    sum_by_zone,
     zero_sum,
 )
 from hydroroll.operators.calendar import line_calendar, month_calendar
-from hydroroll.operators.clean import rename_checked
+from hydroroll.operators.clean import rename_checked, restrict_years, select_measures
+from hydroroll.operators.crosswalk import apportion_inner, match_zones
 from hydroroll.operators.reshape import pivot_years, pivot_years_multi
 from hydroroll.plans.cells import IRRIGATION_SERIES, PLANT_YEARS, REPORT_YEARS, rate_cells, service_area_rows
 
@@ -62,7 +64,7 @@ def county_thermoelectric(plants: DataFrame, county_layer: DataFrame) -> DataFra
         F.sum("cu_mgd").alias("cu"), F.sum("wd_mgd").alias("wd"), F.min("state").alias("state")
     )
     namesakes = county_layer.groupBy(F.col("name").alias("county")).agg(F.count("*").alias("k"))
-    joined = per_name.join(namesakes, "county")
+    joined = match_zones(per_name, namesakes, "county")
     k = F.col("k").cast("double")
     return joined.select(
         "county",
@@ -82,7 +84,7 @@ def county_thermoelectric_corrected(plants: DataFrame, county_layer: DataFrame)
         .agg(zero_sum("cu_mgd").alias("cumgd"), zero_sum("wd_mgd").alias("wdmgd"))
     )
     layer = county_layer.select("county_geoid", F.col("name").alias("county"), F.col("stusps").alias("state"))
-    return per_county.join(layer, ["state", "county"]).select(
+    return match_zones(per_county, layer, ["state", "county"]).select(
         "county_geoid", "county", "state", "year", "cumgd", "wdmgd"
     )
 
@@ -102,25 +104,25 @@ def _system_demand_by_area(systems: DataFrame) -> DataFrame:
     return systems.groupBy(F.col("sys_id").alias("wsa_agidf"), "year").agg(F.sum(demand).alias("gpd"))
 
 
-def _wsa_links(crosswalk: DataFrame) -> DataFrame:
-    return crosswalk.select("wsa_agidf", F.col("name").alias("county"), F.col("state_name").alias("state"), "fraction")
+def _to_counties(areas: DataFrame, crosswalk: DataFrame, value: str, weight: str | None = None) -> DataFrame:
+    """Service areas' values in each of their counties: (year, county, state, value), by share if ``weight`` names one."""
+    links = crosswalk.select("wsa_agidf", F.col("name").alias("county"), F.col("state_name").alias("state"), "fraction")
+    return apportion_inner(areas, links, "wsa_agidf", "wsa_agidf", ["county", "state"], value, weight, out=value)
 
 
 def county_supply_withdrawal(systems: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """(county, year, state, wdgpd): population demand apportioned by share,
     grouped by county name alone; state is the smallest joined state name."""
-    contrib = _system_demand_by_area(systems).join(_wsa_links(crosswalk), "wsa_agidf")
-    value = to_millions(F.col("gpd") * F.col("fraction"))
-    return contrib.groupBy("county", "year").agg(zero_sum(value).alias("wdgpd"), F.min("state").alias("state")).select(
+    contrib = _to_counties(_system_demand_by_area(systems), crosswalk, "gpd", weight="fraction")
+    return contrib.groupBy("county", "year").agg(zero_sum(to_millions("gpd")).alias("wdgpd"), F.min("state").alias("state")).select(
         "county", "year", "state", "wdgpd"
     )
 
 
 def county_supply_withdrawal_corrected(systems: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """(state, county, year, wdgpd) grouped by state name and county name."""
-    contrib = _system_demand_by_area(systems).join(_wsa_links(crosswalk), "wsa_agidf")
-    value = to_millions(F.col("gpd") * F.col("fraction"))
-    return contrib.groupBy("state", "county", "year").agg(zero_sum(value).alias("wdgpd"))
+    contrib = _to_counties(_system_demand_by_area(systems), crosswalk, "gpd", weight="fraction")
+    return sum_by_zone(contrib.withColumn("wdgpd", to_millions("gpd")), ["state", "county", "year"], ["wdgpd"], drop_null_keys=False)
 
 
 def county_supply_withdrawal_report(results: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
@@ -136,8 +138,7 @@ def county_supply_consumption(volumes: DataFrame, crosswalk: DataFrame) -> DataF
     """(county, year, state, cumgd): monthly daily rates added over the year,
     copied whole to every county of the area, then divided by 1e6."""
     per_area = service_area_rows(volumes).groupBy("wsa_agidf", "year").agg(F.sum("rate").alias("r"))
-    joined = per_area.join(_wsa_links(crosswalk), "wsa_agidf")
-    return joined.groupBy("county", "year").agg(
+    return _to_counties(per_area, crosswalk, "r").groupBy("county", "year").agg(
         to_millions(zero_sum("r")).alias("cumgd"), F.min("state").alias("state")
     ).select("county", "year", "state", "cumgd")
 
@@ -156,9 +157,9 @@ def supply_area_annual_rates(volumes: DataFrame) -> DataFrame:
 
 def county_supply_consumption_corrected(volumes: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """(state, county, year, cumgd): annual area rate x share, summed."""
-    annual = supply_area_annual_rates(volumes)
-    joined = annual.join(_wsa_links(crosswalk), "wsa_agidf")
-    return joined.groupBy("state", "county", "year").agg(zero_sum(F.col("fraction") * F.col("a")).alias("cumgd"))
+    annual = supply_area_annual_rates(volumes).select("wsa_agidf", "year", F.col("a").alias("cumgd"))
+    contrib = _to_counties(annual, crosswalk, "cumgd", weight="fraction")
+    return sum_by_zone(contrib, ["state", "county", "year"], ["cumgd"], drop_null_keys=False)
 
 
 def county_supply_consumption_report(results: DataFrame, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
@@ -174,7 +175,8 @@ def irrigation_weights_long(crosswalk: DataFrame, years: Sequence[int] = REPORT_
     """(huc12, county_geoid, county_name, year, frac_area): one row per input
     row and year; exact no-data codes become 0.0, NULL stays NULL."""
     cols = [f"frac_area_{y}" for y in years]
-    src = zero_sentinels(crosswalk, cols) if zero_codes else crosswalk
+    src = select_measures(crosswalk, ["huc12", "county_geoid", "county_name"], cols)
+    src = zero_sentinels(src, cols) if zero_codes else src
     stacked = F.explode(F.array(*[F.struct(F.lit(int(y)).alias("year"), F.col(c).alias("frac_area")) for y, c in zip(years, cols)]))
     return src.select("huc12", "county_geoid", "county_name", stacked.alias("_w")).select(
         "huc12", "county_geoid", "county_name", "_w.year", "_w.frac_area"
@@ -182,9 +184,8 @@ def irrigation_weights_long(crosswalk: DataFrame, years: Sequence[int] = REPORT_
 
 
 def _irrigation(rates: DataFrame, crosswalk: DataFrame, corrected: bool, datasets: Sequence[str], years: Sequence[int]) -> DataFrame:
-    unit_id = normalize_unit_id if corrected else (lambda c: F.translate(c, '"', ""))
-    first, last = min(years), max(years)
-    src = rates.where(F.col("dataset").isin(*datasets) & F.col("year").between(first, last))
+    unit_id = normalize_unit_id if corrected else (lambda c: strip_quotes(c, '"'))
+    src = restrict_years(rates.where(F.col("dataset").isin(*datasets)), min(years), max(years))
     cells = rate_cells(src, unit_id=unit_id)
     cal = line_calendar(cells)
     if corrected:

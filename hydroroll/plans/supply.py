@@ -13,6 +13,7 @@ from hydroroll.functions.ids import numeric_unit_id
 from hydroroll.functions.masks import mask_sentinels, nan_to_null, valid_measure
 from hydroroll.functions.units import GALLONS_PER_M3_MILLION
 from hydroroll.operators.aggregate import zero_sum
+from hydroroll.operators.crosswalk import natural_join
 from hydroroll.plans.checks import latest_system_years
 
 
@@ -36,7 +37,7 @@ def supply_transfers(volumes: DataFrame, state_crosswalk: DataFrame, area_crossw
     Water without a share in any state has the NULL state. Shares aren't
     rescaled.
     """
-    areas = area_crosswalk.select("wsa_agidf", "county_geoid", "fraction").join(county_layer.select("county_geoid", "stusps"), "county_geoid")
+    areas = natural_join(area_crosswalk.select("wsa_agidf", "county_geoid", "fraction"), county_layer.select("county_geoid", "stusps"))
     origins = _state_shares(state_crosswalk, "huc12", "frac2", "from_state")
     destinations = _state_shares(areas, "wsa_agidf", "fraction", "to_state")
     shared = area_sources(volumes).join(origins, "huc12", "left").join(destinations, "wsa_agidf", "left")

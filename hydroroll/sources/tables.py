@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from hydroroll.session import new_work_path
+from hydroroll.sources.io import read_layer
 
 WATER_TABLES = (
     "watershed_rates",
@@ -46,7 +47,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, folder).watershed_rates``."""
+    """Lazy accessor: ``Tables(spark, folder).watershed_rates``. Boundary layers may have their field names in any case."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -55,4 +56,6 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
+        if name.endswith("_layer"):
+            return read_layer(self.spark, table_path(self.folder, name))
         return read_table(self.spark, self.folder, name)
