@@ -152,6 +152,20 @@ def test_monotonous_texts_of_any_length_are_rejected(spark):
     assert all(r.kept == (r.doc_id % 10 > 0) for r in rows)
 
 
+def test_quality_rates_are_those_of_both_vocabularies(spark, texts):
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    pieces = SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    words = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    rows = {r.doc_id: r for r in quality_rules.judged(documents(spark, texts), "q").select("doc_id", "q.*").collect()}
+    for i, text in enumerate(texts[:60]):
+        for prefix, ids in ("", pieces.encode(text)), ("second_", words.encode(text, add_special_tokens=False).ids):
+            shares = [ids.count(t) / len(ids) for t in set(ids)]
+            assert math.isclose(rows[i][f"{prefix}chars_per_token"], len("".join(text.split())) / len(ids))
+            assert math.isclose(rows[i][f"{prefix}entropy"], -sum(p * math.log(p) for p in shares) / math.log(len(ids)))
+
+
 def test_warc_round_trip(spark):
     pages = [(1, "http://a/ b", "x" * 1000), (2, None, "x" * 1000), (3, "http://c\r\nX: y", "é" * 600), (4, "u", None), (5, "u", "short"), (6, "u", "short"), (7, "u", "\r\n\r\n" * 400)]
     archives = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), new_work_path(spark, "warc"), archive_bytes=500)
