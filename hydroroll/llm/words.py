@@ -7,13 +7,16 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from itertools import chain, count, islice
+from string import punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: A word: a run of characters other than ASCII white space. For Spark SQL and for Python alike.
 WORD = r"[^\x20\x09-\x0D]+"
-#: A word of small Latin letters, each of which is one character in every normal form, and the ASCII punctuation behind it.
-LATIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)").fullmatch
+#: Small Latin letters, each of which is one character in every normal form.
+LATIN_LETTERS = re.compile(r"[a-zß-öø-ÿ]+").fullmatch
 
 
 class WordNumbers:
@@ -66,12 +69,13 @@ class WordTokens(WordNumbers):
     def tokens(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of every text; null counts as empty."""
         # Only blanks and line feeds part the texts here: other white space is left to the tokenizer.
-        words = [self.prepare(t or "").replace("\n", " ").split(" ") for t in texts]
-        found = self.look_up(list(chain.from_iterable(words)))
+        words = pc.split_pattern(pa.array([self.prepare(t or "").replace("\n", " ") for t in texts], pa.large_string()), " ")
+        distinct = words.values.dictionary_encode()
+        found = self.look_up(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())[distinct.indices.to_numpy()]
         lengths = self.lengths[found]
         ends = np.cumsum(lengths)
         ids = self.ids[np.repeat(self.starts[found] - ends + lengths, lengths) + np.arange(lengths.sum())]
-        bounds = np.concatenate([[0], ends])[np.cumsum([len(w) for w in words])]
+        bounds = np.concatenate([[0], ends])[words.offsets.to_numpy()[1:]]
         return np.split(ids, bounds[:-1]) if texts else []
 
 
@@ -109,34 +113,37 @@ def word_bpe(path: str | None = None, special: bool = True) -> WordTokens:
         return text.lower() if is_latin(text) and "<|" not in text else text
 
     class Merged(dict):
-        """Token ids of small Latin letters, merged by the model when first asked for."""
+        """Token ids of small Latin letters, merged by the model when first asked for; None for any other string."""
 
-        def __missing__(self, stem: str) -> tuple[int, ...]:
-            tokens = merge(stem if stem.isascii() else stem.encode().decode("latin-1").translate(letters))
-            self[stem] = ids = tuple([t.id for t in tokens])
+        def __missing__(self, stem: str) -> tuple[int, ...] | None:
+            ids = None
+            if LATIN_LETTERS(stem):
+                ids = tuple([t.id for t in merge(stem if stem.isascii() else stem.encode().decode("latin-1").translate(letters))])
+            self[stem] = ids
             return ids
 
     class Marks(dict):
         """Token ids of punctuation."""
 
-        def __missing__(self, marks: str) -> tuple[int, ...]:
-            self[marks] = ids = tuple(tokenizer.encode(marks, add_special_tokens=False).ids)
+        def __missing__(self, text: str) -> tuple[int, ...]:
+            self[text] = ids = tuple(tokenizer.encode(text, add_special_tokens=False).ids)
             return ids
 
-    merged, punctuation = Merged(), Marks()
+    merged, marks = Merged(), Marks()
 
     def encode(words: list[str]) -> list[Sequence[int]]:
         found, others = [], []
-        for known in merged, punctuation:
+        for known in merged, marks:
             if len(known) > 1 << 18:
                 known.clear()
         for word in words:
-            if latin := LATIN_WORD(word):
-                stem, marks = latin.groups()
-                found.append(merged[stem] + punctuation[marks])
-            else:
+            stem = word.rstrip(punctuation)
+            ids = merged[stem]
+            if ids is None:
                 others.append(len(found))
                 found.append(())
+            else:
+                found.append(ids if stem == word else ids + marks[word[len(stem) :]])
         for place, x in zip(others, tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False), strict=True):
             found[place] = x.ids
         return found
