@@ -4,12 +4,14 @@ import hashlib
 import io
 import math
 import os
+import re
 import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from hydroroll.llm import chat, embedding_dedup, groups, packing, quality_model, quality_rules, simhash, source_mix, token_files, toxicity, warc
@@ -57,6 +59,14 @@ def test_simhash_links_equal_brute_force(spark, texts):
     assert all(int(r.fingerprint, 16) == prints[r.doc_id] for r in rows) and prints[63] == prints[64] == 0
 
 
+def test_fingerprints_equal_a_plain_count_of_bits(texts):
+    for text in [*texts, "A b\u00a0C d\tE É", "x y z"]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        runs = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(run, 42) for run in runs]
+        assert simhash.fingerprint(text) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 5])
 def test_bit_sliced_distances(radius):
     prints = RANDOM.integers(0, 2**63, 300, dtype=np.uint64)
@@ -141,6 +151,15 @@ def test_quality_counts(spark, texts):
     assert verdicts[len(texts) - 1].base_failed and sum(r.kept for r in rows) >= 55
 
 
+def test_words_in_repeated_runs_equal_a_plain_search():
+    for size in [*range(12), 40, 90]:
+        for _ in range(20):
+            words = [bytes([w]) for w in RANDOM.integers(97, 99 + size // 20, size)]
+            runs = [words[i : i + 5] for i in range(size - 4)]
+            covered = {i + k for i, run in enumerate(runs) if runs.count(run) > 1 for k in range(5)}
+            assert quality_rules.repeated_words(words) == len(covered)
+
+
 def test_monotonous_texts_of_any_length_are_rejected(spark):
     # Made-up words; every tenth text draws on few of them, in ever new order.
     syllables = ["ba", "ke", "li", "mo", "nu", "ra", "se", "ti", "vo", "du"]
@@ -228,6 +247,18 @@ def test_token_files_are_cut_anywhere(spark, texts):
     assert lengths[700] == lengths[1 << 22] and len(lengths[700]) == len(texts)
 
 
+def test_lengths_found_in_token_files_are_those_of_the_tokenizer(spark, texts):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole.encode_special_tokens = True
+    every = [*texts, "one <|endoftext|> two"]
+    written = token_files.write_token_files(documents(spark, every), new_work_path(spark, "tokens"))
+    found = written.join(token_files.document_lengths(written, block_ids=999), ["file", "ordinal"])
+    lengths = {r.doc_id: r.n_tokens for r in found.collect()}
+    assert lengths == {i: len(whole.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(every)}
+
+
 def test_word_tokens_equal_those_of_whole_texts(texts):
     from tokenizers import Tokenizer
 
@@ -250,7 +281,13 @@ def test_packing_holds_every_token_once(spark, texts):
         assert all(b[0] == a[0] + a[1] for a, b in zip(parts, parts[1:])) and parts[0][0] == 0
     assert set(by_doc) == set(range(len(texts))) and all(p[-1][0] + p[-1][1] == p[0][2] for p in by_doc.values())
     assert all(sum(n for _, n in s).bit_count() == 1 for s in by_sequence.values())
-    assert next(r for r in rows if r.doc_id == 63).ids_crc32 == zlib.crc32(b"\2\0\0\0")
+
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = [np.array([*whole.encode(t or "", add_special_tokens=False).ids, 2], "<u4") for t in texts]
+    assert all(r.doc_tokens == len(ids[r.doc_id]) for r in rows)
+    assert all(r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start : r.start + r.length].tobytes()) for r in rows)
 
 
 def test_neighbours_are_ranked_by_all_terms():
