@@ -25,7 +25,7 @@ from hydroroll.plans.cells import VOLUME_DATASET, rate_cells, volume_rows
 from hydroroll.plans.publish import publish_state_reports
 from hydroroll.sources import fs
 from hydroroll.sources.editions import Editions
-from hydroroll.sources.io import wide_cells
+from hydroroll.sources.io import wide_cells, wide_lines
 
 SUMS = {
     "volumes": "dataset string, huc12 string, year int, volume double",
@@ -41,9 +41,11 @@ def headed_rows(lines: DataFrame, columns: dict[str, str]) -> DataFrame:
     The header is the line that names the first of ``columns``. Records don't
     span lines here. Texts that are no number become NULL.
     """
-    fields = lines.select("source_file", csv_fields("value").alias("fields"))
+    first = next(iter(columns))
+    fields = lines.select("source_file", csv_fields("value").alias("fields"), F.lower("value").contains(first).alias("named"))
     named = F.transform("fields", lambda x: F.lower(F.trim(x)))
-    fields = fields.withColumn("header", F.array_contains(named, next(iter(columns))))
+    # Most lines don't hold the name at all, and are not searched field by field.
+    fields = fields.withColumn("header", F.col("named") & F.array_contains(named, first))
     places = [F.array_position(named, name).alias(f"at_{name}") for name in columns]
     headers = fields.where("header").select("source_file", *places)
     rows = fields.where("not header").join(headers, "source_file")
@@ -77,11 +79,12 @@ class ArrivingReports:
 
     def sums(self, lines: DataFrame) -> dict[str, DataFrame]:
         is_volume = self.dataset == VOLUME_DATASET
-        cells = rate_cells(wide_cells(lines.where(~is_volume)).withColumn("dataset", self.dataset))
+        wide = lines.where(~is_volume)
+        cells = rate_cells(wide_cells(wide).withColumn("dataset", self.dataset))
         rows = volume_rows(headed_rows(lines.where(is_volume), VOLUME_COLUMNS)).where("rate is not null")
         return {
             "volumes": cells.groupBy("dataset", "huc12", "year").agg(F.coalesce(steady_sum(F.col("rate") * F.col("days")), F.lit(0.0)).alias("volume")),
-            "days": line_calendar(cells).select("dataset", "year", F.col("denom_days").alias("days")),
+            "days": line_calendar(wide_lines(wide).withColumn("dataset", self.dataset)).select("dataset", "year", F.col("denom_days").alias("days")),
             "months": rows.groupBy("huc12", "year", "month").agg(steady_sum(F.col("rate")).alias("rates"), F.count("*").alias("n")),
         }
 
