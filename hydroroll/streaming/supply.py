@@ -90,7 +90,9 @@ class SupplyConsumption:
 def run_supply_consumption_stream(stream: DataFrame, target: SupplyConsumption, checkpoint: str):
     """Deduplicate arriving volume records by id and apply each micro-batch."""
     target.store.claim(checkpoint)
-    deduped = stream.dropDuplicates(["record_id"])
+    # Repeated ids are found by a shuffle of whole rows, so only the columns in use take part.
+    used = stream.select("record_id", "wsa_agidf", "facility_id", "year", "month", "ps_cu_m3_mtot")
+    deduped = used.dropDuplicates(["record_id"])
     query = (
         deduped.writeStream.foreachBatch(lambda df, bid: target.apply(df, bid))
         .option("checkpointLocation", checkpoint)
