@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydroroll.llm.tables import small_batches
-from hydroroll.llm.words import word_bpe
+from hydroroll.llm.words import strings, word_bpe
 from hydroroll.sources.tables import stored
 
 END = 2
@@ -26,8 +26,9 @@ class Bm25Index:
     """An inverted index over documents as arrays of token ids, scored by BM25.
 
     A query consists of all terms of the seed. Terms of a single document
-    lead nowhere and have no postings. The arrays are sorted in place and kept
-    in 32 bits, so that an index takes little more than its documents.
+    lead nowhere and have no postings. Those that over a quarter of the
+    documents hold have a row with a score for every document instead, which
+    is added up faster and takes a few times the room of postings at most.
     """
 
     def __init__(self, documents: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
@@ -47,19 +48,30 @@ class Bm25Index:
         terms, self.owners, times = terms[shared], cells[shared].astype(np.int32), times[shared]
         norm = (k1 * (1 - b + b * lengths / max(1.0, lengths.mean() if len(lengths) else 1.0))).astype(np.float32)
         rarity = np.log1p((len(documents) - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
-        self.scores = rarity[terms] * times.astype(np.float32) * np.float32(k1 + 1) / (times + norm[self.owners]).astype(np.float32)
-        self.first = np.searchsorted(terms, np.arange(len(frequency) + 1))
-
-    def neighbours(self, document: int, unused: np.ndarray, most: int) -> np.ndarray:
-        """The ``most`` best unused documents that share a term with ``document``, best first."""
+        scores = rarity[terms] * times.astype(np.float32) * np.float32(k1 + 1) / (times + norm[self.owners]).astype(np.float32)
+        common = frequency > max(1, len(documents) / 4)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        in_row = common[terms]
+        self.rows = np.zeros((np.count_nonzero(common), len(documents)))
+        self.rows[self.row[terms[in_row]], self.owners[in_row]] = scores[in_row]
+        # Wide numbers, as numpy would make them anew for every search.
+        self.owners, self.scores = self.owners[~in_row].astype(np.int64), scores[~in_row].astype(np.float64)
+        self.first = np.searchsorted(terms[~in_row], np.arange(len(frequency) + 1))
+
+    def related(self, document: int, unused: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``most`` best unused documents that share a term with ``document``, in their own order, and their scores."""
         terms = np.unique(self.documents[document])
-        postings = [slice(self.first[t], self.first[t + 1]) for t in terms]
+        rows = self.row[terms]
+        rare, rows = terms[rows < 0], rows[rows >= 0].tolist()
+        postings = [*map(slice, self.first[rare].tolist(), self.first[rare + 1].tolist())]
         owners, parts = (np.concatenate([x[p] for p in postings] or [x[:0]]) for x in (self.owners, self.scores))
-        if len(owners) * 8 < len(unused):  # few of the documents: the others aren't looked at
+        if not rows and len(owners) * 8 < len(unused):  # few of the documents: the others aren't looked at
             found, place = np.unique(owners, return_inverse=True)
             scores = np.bincount(place, parts, len(found))
         else:
-            scores = np.bincount(owners, parts, len(unused))
+            scores = np.bincount(owners, parts, len(unused)).astype(np.float64)
+            for row in rows:
+                scores += self.rows[row]
             found = np.flatnonzero(scores)
             scores = scores[found]
         open_ = (scores > 0) & (unused[found] > 0) & (found != document)
@@ -67,7 +79,20 @@ class Bm25Index:
         if len(found) > most:
             best = np.sort(np.argpartition(-scores, most)[:most])
             found, scores = found[best], scores[best]
-        return found[np.argsort(-scores, kind="stable")]
+        return found, scores
+
+    def neighbours(self, document: int, unused: np.ndarray, most: int) -> np.ndarray:
+        """The documents of ``related``, best first."""
+        return np.fromiter(best_first(*self.related(document, unused, most)), np.int64)
+
+
+def best_first(found: np.ndarray, scores: np.ndarray, at_once: int = 32) -> Iterator[int]:
+    """``found`` by falling score, sorted as they are asked for: a few fill a sequence as a rule."""
+    while len(found):
+        least = np.partition(scores, -at_once)[-at_once] if len(found) > at_once else 0
+        now = scores >= least
+        yield from found[now][np.argsort(-scores[now], kind="stable")].tolist()
+        found, scores, at_once = found[~now], scores[~now], at_once * 8
 
 
 def pack(documents: list[np.ndarray], copies: list[int], room: int) -> Iterator[list[tuple[int, int, int]]]:
@@ -85,7 +110,7 @@ def pack(documents: list[np.ndarray], copies: list[int], room: int) -> Iterator[
 
     def neighbours(document: int) -> Iterator[int]:
         """Searched when the first one is asked for; a sequence has no room for more than ``room``."""
-        yield from index.neighbours(document, unused, room).tolist()
+        yield from best_first(*index.related(document, unused, room))
 
     line = chain.from_iterable(repeat(range(len(documents)), max(copies, default=0)))
     sequence: list[tuple[int, int, int]] = []
@@ -136,32 +161,46 @@ def from_bytes(data: bytes) -> np.ndarray:
     return np.frombuffer(data, f"<u{data[0]}", offset=1).astype("<u4")
 
 
+def even_batches(batches: Iterator[pa.RecordBatch], size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``size`` bytes: words that texts share are looked up once in each."""
+    for batch in batches:
+        yield from small_batches(iter([batch]), 1 + batch.num_rows * size // max(size, batch.nbytes))
+
+
 def tokenised(docs: DataFrame, vocabulary: str | None) -> DataFrame:
     """(doc_id, ids) of ``docs``, without end ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_bpe(vocabulary)
-        for batch in small_batches(batches):
-            ids = [to_bytes(x) for x in tokens.tokens(batch.column(1).to_pylist())]
+        for batch in even_batches(batches):
+            ids = [to_bytes(x) for x in tokens.tokens(strings(batch.column(1)))]
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
 
 
+def terms_of(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(owner, term, times) of every distinct term of each document, in the order of both."""
+    cells = np.concatenate([*documents, np.zeros(0, np.uint32)]).astype(np.int64)
+    cells += np.repeat(np.arange(len(documents)) << 32, [len(d) for d in documents])
+    cells.sort()
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    times = np.diff(starts, append=len(cells))
+    cells = cells[starts]
+    return cells >> 32, cells & 0xFFFFFFFF, times
+
+
 def term_counts(tokens: DataFrame) -> tuple[np.ndarray, int]:
     """How many documents hold each term, and the number of all ids. As long as the vocabulary at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        counts = np.zeros((2, 0), np.int64)
         for batch in small_batches(batches):
-            for data in batch.column(0).to_pylist():
-                found, n = np.unique(from_bytes(data), return_counts=True)
-                if len(found) and found[-1] >= len(held):
-                    held, times = (np.pad(x, (0, int(found[-1]) + 1 - len(x))) for x in (held, times))
-                held[found] += 1
-                times[found] += n
-        terms = np.flatnonzero(held)
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (terms, held[terms], times[terms])], names=["term", "held", "times"])
+            _, terms, times = terms_of([from_bytes(data) for data in batch.column(0).to_pylist()])
+            counts = np.pad(counts, ((0, 0), (0, max(0, int(terms.max(initial=-1)) + 1 - counts.shape[1]))))
+            counts += [np.bincount(terms, minlength=counts.shape[1]), np.bincount(terms, times, counts.shape[1]).astype(np.int64)]
+        terms = np.flatnonzero(counts[0])
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (terms, *counts[:, terms])], names=["term", "held", "times"])
 
     counts = tokens.select("ids").mapInArrow(run, "term long, held long, times long").groupBy("term").agg(F.sum("held"), F.sum("times"))
     rows = np.array([tuple(r) for r in counts.collect()], np.int64).reshape(-1, 3)
@@ -170,6 +209,24 @@ def term_counts(tokens: DataFrame) -> tuple[np.ndarray, int]:
     return held, int(rows[:, 2].sum())
 
 
+def topics(documents: list[np.ndarray], rarity: np.ndarray) -> np.ndarray:
+    """The three terms that tell most about each document, the best first, in one number."""
+    owners, terms, times = terms_of(documents)
+    found = np.zeros(len(documents), np.int64)
+    # All terms are of one document, so its length changes little in their order.
+    weights = rarity[terms] * times / (times + 1.2)
+    for shift in (42, 21, 0):
+        if not len(owners):
+            break
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
+        best = np.repeat(np.maximum.reduceat(weights, starts), np.diff(starts, append=len(owners)))
+        places = np.flatnonzero(weights == best)
+        places = places[np.diff(owners[places], prepend=-1) > 0]  # the first of equal ones
+        found[owners[places]] += terms[places] << shift
+        owners, terms, weights = (np.delete(x, places) for x in (owners, terms, weights))
+    return found
+
+
 def with_topics(tokens: DataFrame, held: np.ndarray, n_documents: int) -> DataFrame:
     """``tokens`` (doc_id, ids) with ``topic``: the three terms that tell most about a document, the best first.
 
@@ -180,13 +237,8 @@ def with_topics(tokens: DataFrame, held: np.ndarray, n_documents: int) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            topics = []
-            for data in batch.column(1).to_pylist():
-                terms, times = np.unique(from_bytes(data), return_counts=True)
-                # All terms are of one document, so its length changes little in their order.
-                best = terms[np.argsort(-rarity[terms] * times / (times + 1.2), kind="stable")[:3]].tolist()
-                topics.append(sum(t << s for t, s in zip(best, (42, 21, 0), strict=False)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(topics, pa.int64())], names=["doc_id", "ids", "topic"])
+            found = topics([from_bytes(data) for data in batch.column(1).to_pylist()], rarity)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int64())], names=["doc_id", "ids", "topic"])
 
     return tokens.mapInArrow(run, "doc_id long, ids binary, topic long")
 

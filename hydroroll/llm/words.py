@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import os
-import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from itertools import chain, count, islice
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +13,8 @@ import pyarrow.compute as pc
 
 #: A word: a run of characters other than ASCII white space. For Spark SQL and for Python alike.
 WORD = r"[^\x20\x09-\x0D]+"
-#: Small Latin letters, each of which is one character in every normal form.
-LATIN_LETTERS = re.compile(r"[a-zß-öø-ÿ]+").fullmatch
+#: Small Latin letters, each of which is one character in every normal form, and the punctuation behind them.
+LATIN_WORD = r"^(?P<stem>[a-zß-öø-ÿ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
 
 
 class WordNumbers:
@@ -48,42 +46,56 @@ class WordNumbers:
         return found
 
 
+def strings(array: pa.Array) -> list[str]:
+    """As ``to_pylist``, without an object of Arrow's for each string."""
+    return array.to_numpy(zero_copy_only=False).tolist()
+
+
+class Runs:
+    """Runs of ids that stand one behind the other in ``ids``, with the length of each."""
+
+    def __init__(self, ids: np.ndarray, lengths: np.ndarray):
+        self.ids, self.lengths = ids.astype(np.int32, copy=False), lengths
+        self.starts = np.cumsum(lengths) - lengths
+
+    @classmethod
+    def of(cls, lists: Sequence[Sequence[int]]) -> Runs:
+        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+        return cls(np.fromiter(chain.from_iterable(lists), np.int32, int(lengths.sum())), lengths)
+
+    def __add__(self, other: Runs) -> Runs:
+        return Runs(np.concatenate([self.ids, other.ids]), np.concatenate([self.lengths, other.lengths]))
+
+    def __getitem__(self, places: np.ndarray) -> Runs:
+        lengths = self.lengths[places]
+        shift = self.starts[places] - np.cumsum(lengths) + lengths
+        return Runs(self.ids[np.repeat(shift, lengths) + np.arange(lengths.sum())], lengths)
+
+
 class WordTokens(WordNumbers):
     """Token ids of texts from a tokenizer that never joins words over a blank."""
 
-    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], characters: int = 4_000_000, prepare: Callable[[str], str] = str):
+    def __init__(self, encode: Callable[[list[str]], Runs | list[Sequence[int]]], characters: int = 4_000_000, prepare: Callable[[str], str] = str):
         self.encode, self.prepare = encode, prepare
         super().__init__(characters)
 
     def forget(self) -> None:
         super().forget()
-        self.ids, self.starts, self.lengths = (np.zeros(0, np.int64) for _ in range(3))
+        self.runs = Runs.of([])
 
     def learn(self, words: list[str]) -> None:
-        ids = self.encode(words)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int64, int(lengths.sum()))])
+        found = self.encode(words)
+        self.runs += found if isinstance(found, Runs) else Runs.of(found)
 
     def tokens(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of every text; null counts as empty."""
         # Only blanks and line feeds part the texts here: other white space is left to the tokenizer.
         words = pc.split_pattern(pa.array([self.prepare(t or "").replace("\n", " ") for t in texts], pa.large_string()), " ")
         distinct = words.values.dictionary_encode()
-        found = self.look_up(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())[distinct.indices.to_numpy()]
-        lengths = self.lengths[found]
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.starts[found] - ends + lengths, lengths) + np.arange(lengths.sum())]
-        bounds = np.concatenate([[0], ends])[words.offsets.to_numpy()[1:]]
-        return np.split(ids, bounds[:-1]) if texts else []
-
-
-def byte_letters() -> dict[int, int]:
-    """The letters by which byte-level vocabularies write bytes: printable Latin-1 as itself, the rest from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    return {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
-
+        places = self.look_up(strings(distinct.dictionary))[distinct.indices.to_numpy()]
+        found = self.runs[places]
+        bounds = np.concatenate([[0], np.cumsum(found.lengths)])[words.offsets.to_numpy()[1:]]
+        return np.split(found.ids, bounds[:-1]) if texts else []
 
 def is_latin(text: str) -> bool:
     """Whether all characters are Latin-1, where each letter has one form and one small letter."""
@@ -94,58 +106,49 @@ def is_latin(text: str) -> bool:
 
 
 def word_bpe(path: str | None = None, special: bool = True) -> WordTokens:
-    """Tokens of a ``tokenizers`` file whose model drops white space and case.
+    """Tokens of a ``tokenizers`` file whose model drops white space and case, and marks the last token of a word.
 
     ``special``: whether the strings of special tokens in a text become these
-    tokens. New words of Latin letters go straight to the model, and the
-    punctuation behind them is looked up; the tokenizer's rules for splitting
-    and normalising words concern others only.
+    tokens. New words of Latin letters go straight to the model, all at once,
+    and the punctuation behind them is looked up; the tokenizer's rules for
+    splitting and normalising words concern others only.
     """
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
+    from tokenizers.pre_tokenizers import Sequence as Steps
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     tokenizer.encode_special_tokens = not special
-    merge, letters = tokenizer.model.tokenize, byte_letters()
+    plain = Tokenizer(tokenizer.model)
+    plain.pre_tokenizer = Steps([CharDelimiterSplit(" "), ByteLevel(add_prefix_space=False, use_regex=False)])
+    vocabulary = tokenizer.get_vocab()
+    is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+    is_last[[i for token, i in vocabulary.items() if token.endswith(tokenizer.model.end_of_word_suffix)]] = True
 
     def prepare(text: str) -> str:
         """The text with fewer distinct words and the same tokens."""
         return text.lower() if is_latin(text) and "<|" not in text else text
 
-    class Merged(dict):
-        """Token ids of small Latin letters, merged by the model when first asked for; None for any other string."""
-
-        def __missing__(self, stem: str) -> tuple[int, ...] | None:
-            ids = None
-            if LATIN_LETTERS(stem):
-                ids = tuple([t.id for t in merge(stem if stem.isascii() else stem.encode().decode("latin-1").translate(letters))])
-            self[stem] = ids
-            return ids
-
-    class Marks(dict):
-        """Token ids of punctuation."""
-
-        def __missing__(self, text: str) -> tuple[int, ...]:
-            self[text] = ids = tuple(tokenizer.encode(text, add_special_tokens=False).ids)
-            return ids
-
-    merged, marks = Merged(), Marks()
-
-    def encode(words: list[str]) -> list[Sequence[int]]:
-        found, others = [], []
-        for known in merged, marks:
-            if len(known) > 1 << 18:
-                known.clear()
-        for word in words:
-            stem = word.rstrip(punctuation)
-            ids = merged[stem]
-            if ids is None:
-                others.append(len(found))
-                found.append(())
-            else:
-                found.append(ids if stem == word else ids + marks[word[len(stem) :]])
-        for place, x in zip(others, tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False), strict=True):
-            found[place] = x.ids
-        return found
+    def whole(words: list[str]) -> Runs:
+        return Runs.of([x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+    def merged(stems: list[str]) -> Runs:
+        ids = np.array(plain.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, np.int32)
+        return Runs(ids, np.diff(np.flatnonzero(is_last[ids]), prepend=-1))
+
+    def encode(words: list[str]) -> Runs:
+        parts = pc.extract_regex(pa.array(words, pa.large_string()), LATIN_WORD)
+        latin = parts.is_valid().to_numpy(zero_copy_only=False)
+        stems, marks = (pc.struct_field(parts, name).drop_null().dictionary_encode() for name in ("stem", "marks"))
+        others = [words[i] for i in np.flatnonzero(~latin)]
+        known = merged(strings(stems.dictionary)) + whole(strings(marks.dictionary)) + whole([*others, ""])
+        # A word is two runs: its stem and its marks, or the whole of it and the empty one at the end.
+        places = np.full((len(words), 2), len(known.lengths) - 1)
+        places[latin, 0] = stems.indices.to_numpy()
+        places[latin, 1] = len(stems.dictionary) + marks.indices.to_numpy()
+        places[~latin, 0] = len(stems.dictionary) + len(marks.dictionary) + np.arange(len(others))
+        runs = known[places.ravel()]
+        return Runs(runs.ids, runs.lengths.reshape(-1, 2).sum(axis=1))
 
     return WordTokens(encode, 6_000_000, prepare)

@@ -303,6 +303,16 @@ def test_neighbours_are_ranked_by_all_terms():
         assert np.allclose(scores[found], np.sort(scores)[::-1][:10])
 
 
+def test_topics_of_many_documents_equal_those_of_each():
+    docs = [RANDOM.zipf(1.3, int(n)) % 300 for n in [0, 1, 2, 0, *RANDOM.integers(3, 200, 80), 0]]
+    rarity = np.round(RANDOM.random(300), 1)  # with equal ones
+    found = packing.topics(docs, rarity).tolist()
+    for doc, topic in zip(docs, found, strict=True):
+        times = Counter(doc.tolist())
+        best = sorted(times, key=lambda t: (-rarity[t] * times[t] / (times[t] + 1.2), t))[:3]
+        assert topic == sum(t << s for t, s in zip(best, (42, 21, 0)))
+
+
 def test_related_documents_meet_from_anywhere(spark):
     # Made-up topics: documents of one stand far apart in the input.
     topics = [[f"{a}{b}" for b in ("zq", "xv", "kj", "wq")] for a in ("ba", "de", "fi", "go", "hu", "ly", "mo", "pa")]
