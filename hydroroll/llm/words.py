@@ -137,12 +137,15 @@ def word_bpe(path: str | None = None, special: bool = True) -> WordTokens:
         ids = np.array(plain.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, np.int32)
         return Runs(ids, np.diff(np.flatnonzero(is_last[ids]), prepend=-1))
 
+    known_stems = WordTokens(merged)  # many new words are known ones with other punctuation
+
     def encode(words: list[str]) -> Runs:
         parts = pc.extract_regex(pa.array(words, pa.large_string()), LATIN_WORD)
         latin = parts.is_valid().to_numpy(zero_copy_only=False)
         stems, marks = (pc.struct_field(parts, name).drop_null().dictionary_encode() for name in ("stem", "marks"))
         others = [words[i] for i in np.flatnonzero(~latin)]
-        known = merged(strings(stems.dictionary)) + whole(strings(marks.dictionary)) + whole([*others, ""])
+        stem_places = known_stems.look_up(strings(stems.dictionary))
+        known = known_stems.runs[stem_places] + whole(strings(marks.dictionary)) + whole([*others, ""])
         # A word is two runs: its stem and its marks, or the whole of it and the empty one at the end.
         places = np.full((len(words), 2), len(known.lengths) - 1)
         places[latin, 0] = stems.indices.to_numpy()
