@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from bisect import bisect
 from collections.abc import Iterator
 from itertools import chain, repeat
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydroroll.llm.tables import small_batches
-from hydroroll.llm.words import strings, word_bpe
+from hydroroll.llm.words import ManyWordTokens, strings, word_bpe
 from hydroroll.sources.tables import stored
 
 END = 2
@@ -32,7 +33,6 @@ class Bm25Index:
     """
 
     def __init__(self, documents: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
-        self.documents = documents
         lengths = np.fromiter(map(len, documents), np.int64, len(documents))
         cells = np.concatenate([*documents, np.zeros(0, np.uint32)]).astype(np.int64)
         cells *= max(1, len(documents))
@@ -46,6 +46,10 @@ class Bm25Index:
         frequency = np.bincount(terms)
         shared = frequency[terms] > 1
         terms, self.owners, times = terms[shared], cells[shared].astype(np.int32), times[shared]
+        held = self.owners * np.int64(len(frequency)) + terms
+        held.sort()
+        self.terms = (held % max(1, len(frequency))).astype(np.int32)
+        self.terms_from = np.concatenate([[0], np.cumsum(np.bincount(self.owners, minlength=len(documents)))])
         norm = (k1 * (1 - b + b * lengths / max(1.0, lengths.mean() if len(lengths) else 1.0))).astype(np.float32)
         rarity = np.log1p((len(documents) - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
         scores = rarity[terms] * times.astype(np.float32) * np.float32(k1 + 1) / (times + norm[self.owners]).astype(np.float32)
@@ -57,23 +61,35 @@ class Bm25Index:
         # Wide numbers, as numpy would make them anew for every search.
         self.owners, self.scores = self.owners[~in_row].astype(np.int64), scores[~in_row].astype(np.float64)
         self.first = np.searchsorted(terms[~in_row], np.arange(len(frequency) + 1))
+        self.open = np.arange(len(documents))
+        self.room = np.empty(len(self.owners), np.int64), np.empty(len(self.owners))
+
+    def drop_used(self, unused: np.ndarray) -> None:
+        """Forget the scores of documents that are used up, so that later searches don't pass over them."""
+        kept = unused[self.open] > 0
+        self.open, self.rows = self.open[kept], self.rows.compress(kept, axis=1)
+        in_use = kept[self.owners]
+        self.first = np.concatenate([[0], np.cumsum(in_use)])[self.first]
+        self.owners, self.scores = (np.cumsum(kept) - 1)[self.owners[in_use]], self.scores[in_use]
 
     def related(self, document: int, unused: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``most`` best unused documents that share a term with ``document``, in their own order, and their scores."""
-        terms = np.unique(self.documents[document])
+        terms = self.terms[slice(*self.terms_from[document : document + 2])]
         rows = self.row[terms]
         rare, rows = terms[rows < 0], rows[rows >= 0].tolist()
-        postings = [*map(slice, self.first[rare].tolist(), self.first[rare + 1].tolist())]
-        owners, parts = (np.concatenate([x[p] for p in postings] or [x[:0]]) for x in (self.owners, self.scores))
-        if not rows and len(owners) * 8 < len(unused):  # few of the documents: the others aren't looked at
+        starts, ends = self.first[rare], self.first[rare + 1]
+        postings, n = [*map(slice, starts.tolist(), ends.tolist())], (ends - starts).sum()
+        owners, parts = (np.concatenate([x[p] for p in postings] or [x[:0]], out=room[:n]) for x, room in zip((self.owners, self.scores), self.room))
+        if not rows and len(owners) * 8 < len(self.open):  # few of the documents: the others aren't looked at
             found, place = np.unique(owners, return_inverse=True)
             scores = np.bincount(place, parts, len(found))
         else:
-            scores = np.bincount(owners, parts, len(unused)).astype(np.float64)
+            scores = np.bincount(owners, parts, len(self.open)).astype(np.float64)
             for row in rows:
                 scores += self.rows[row]
             found = np.flatnonzero(scores)
             scores = scores[found]
+        found = self.open[found]
         open_ = (scores > 0) & (unused[found] > 0) & (found != document)
         found, scores = found[open_], scores[open_]
         if len(found) > most:
@@ -114,7 +130,7 @@ def pack(documents: list[np.ndarray], copies: list[int], room: int) -> Iterator[
 
     line = chain.from_iterable(repeat(range(len(documents)), max(copies, default=0)))
     sequence: list[tuple[int, int, int]] = []
-    free, near = room, iter(())
+    free, near, left = room, iter(()), len(documents)
     while True:
         document = next((d for d in near if unused[d]), None)
         if document is None:
@@ -123,6 +139,9 @@ def pack(documents: list[np.ndarray], copies: list[int], room: int) -> Iterator[
                 break
             near = neighbours(document)
         unused[document] -= 1
+        left -= not unused[document]
+        if left < len(index.open) * 3 // 4:
+            index.drop_used(unused)
         start, size = 0, len(documents[document])
         while start < size:
             piece = min(free, size - start)
@@ -171,7 +190,7 @@ def tokenised(docs: DataFrame, vocabulary: str | None) -> DataFrame:
     """(doc_id, ids) of ``docs``, without end ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_bpe(vocabulary)
+        tokens = word_bpe(vocabulary, memory=ManyWordTokens)
         for batch in even_batches(batches):
             ids = [to_bytes(x) for x in tokens.tokens(strings(batch.column(1)))]
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
@@ -181,13 +200,15 @@ def tokenised(docs: DataFrame, vocabulary: str | None) -> DataFrame:
 
 def terms_of(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(owner, term, times) of every distinct term of each document, in the order of both."""
-    cells = np.concatenate([*documents, np.zeros(0, np.uint32)]).astype(np.int64)
-    cells += np.repeat(np.arange(len(documents)) << 32, [len(d) for d in documents])
+    cells = np.concatenate([*documents, np.zeros(0, np.uint32)])
+    width = int(cells.max(initial=0)) + 1
+    number = np.uint32 if width * len(documents) < 1 << 32 else np.int64  # half as long, and sorted twice as fast
+    cells = cells.astype(number)
+    cells += np.repeat(np.arange(len(documents), dtype=number) * number(width), [len(d) for d in documents])
     cells.sort()
-    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]])[: len(cells)])
     times = np.diff(starts, append=len(cells))
-    cells = cells[starts]
-    return cells >> 32, cells & 0xFFFFFFFF, times
+    return *np.divmod(cells[starts].astype(np.int64), width), times
 
 
 def term_counts(tokens: DataFrame) -> tuple[np.ndarray, int]:
@@ -227,20 +248,37 @@ def topics(documents: list[np.ndarray], rarity: np.ndarray) -> np.ndarray:
     return found
 
 
-def with_topics(tokens: DataFrame, held: np.ndarray, n_documents: int) -> DataFrame:
-    """``tokens`` (doc_id, ids) with ``topic``: the three terms that tell most about a document, the best first.
+def with_topics(tokens: DataFrame, held: np.ndarray, n_documents: int, ends: list[tuple[int, int]]) -> DataFrame:
+    """``tokens`` (doc_id, ids) with ``topic``, the three terms that tell most about a document, the best first, and ``task``.
 
     Those are the terms with the highest BM25 weight that other documents
     hold too. Documents that are alike share them, and so sort together.
+    ``ends`` are the topics and doc_ids at which one task ends and the next begins.
     """
     rarity = np.where(held > 1, np.log1p((n_documents - held + 0.5) / (held + 0.5)), 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = topics([from_bytes(data) for data in batch.column(1).to_pylist()], rarity)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int64())], names=["doc_id", "ids", "topic"])
+            tasks = [bisect(ends, place) for place in zip(found.tolist(), batch.column(0).fill_null(0).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int64()), pa.array(tasks, pa.int32())], names=["doc_id", "ids", "topic", "task"])
+
+    return tokens.mapInArrow(run, "doc_id long, ids binary, topic long, task int")
+
 
-    return tokens.mapInArrow(run, "doc_id long, ids binary, topic long")
+def by_topic(tokens: DataFrame, held: np.ndarray, n_documents: int, tasks: int) -> DataFrame:
+    """``tokens`` sorted by topic and doc_id over ``tasks`` tasks of about as many documents each.
+
+    All documents are sorted. Only where a task ends is read off about a hundred
+    documents a task; ``repartitionByRange`` would find every topic twice for that.
+    """
+    ends: list[tuple[int, int]] = []
+    if tasks > 1:
+        some = with_topics(tokens.sample(min(1.0, 100 * tasks / n_documents), seed=0), held, n_documents, ends)
+        topic, doc_id = (c.fill_null(0).to_numpy() for c in some.select("topic", "doc_id").toArrow().columns)
+        order = np.lexsort((doc_id, topic))[np.arange(1, tasks) * len(topic) // tasks] if len(topic) else []
+        ends = [*zip(topic[order].tolist(), doc_id[order].tolist())]
+    return with_topics(tokens, held, n_documents, ends).repartitionById(tasks, "task").sortWithinPartitions("topic", "doc_id", "ids")
 
 
 def packed(docs: DataFrame, vocabulary: str | None = None, room: int = 4096, shard_ids: int = 4_000_000) -> DataFrame:
@@ -309,6 +347,4 @@ def packed(docs: DataFrame, vocabulary: str | None = None, room: int = 4096, sha
     term_held, n_ids = term_counts(tokens)
     # A third more tasks than full shards: tasks differ in size, and most should keep theirs in one shard.
     tasks = max(1, math.ceil((n_ids + n_documents) * 4 / 3 / shard_ids))
-    order = ["topic", "doc_id", "ids"]
-    sorted_docs = with_topics(tokens, term_held, n_documents).repartitionByRange(tasks, *order[:2]).sortWithinPartitions(*order)
-    return sorted_docs.select("doc_id", "ids").mapInArrow(write, ", ".join(f"{n} long" for n in PIECES.names))
+    return by_topic(tokens, term_held, n_documents, tasks).select("doc_id", "ids").mapInArrow(write, ", ".join(f"{n} long" for n in PIECES.names))

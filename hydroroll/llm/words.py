@@ -79,6 +79,11 @@ class WordTokens(WordNumbers):
         self.encode, self.prepare = encode, prepare
         super().__init__(characters)
 
+    def runs_of(self, words: pa.Array) -> Runs:
+        """The ids of each of ``words``, which are distinct."""
+        places = self.look_up(strings(words))  # first, as it adds to the runs
+        return self.runs[places]
+
     def forget(self) -> None:
         super().forget()
         self.runs = Runs.of([])
@@ -92,11 +97,37 @@ class WordTokens(WordNumbers):
         # Only blanks and line feeds part the texts here: other white space is left to the tokenizer.
         words = pc.split_pattern(pa.array([self.prepare(t or "").replace("\n", " ") for t in texts], pa.large_string()), " ")
         distinct = words.values.dictionary_encode()
-        places = self.look_up(strings(distinct.dictionary))[distinct.indices.to_numpy()]
-        found = self.runs[places]
+        found = self.runs_of(distinct.dictionary)[distinct.indices.to_numpy()]
         bounds = np.concatenate([[0], np.cumsum(found.lengths)])[words.offsets.to_numpy()[1:]]
         return np.split(found.ids, bounds[:-1]) if texts else []
 
+
+class ManyWordTokens(WordTokens):
+    """As `WordTokens`, for texts of some megabytes at once.
+
+    The words seen before stand in one Arrow array, which takes a fraction of
+    a dictionary's memory. It is indexed anew for each call, so it suits calls
+    that look up many words.
+    """
+
+    def forget(self) -> None:
+        self.words, self.runs, self.held = pa.array([], pa.large_string()), Runs.of([]), 0
+
+    def runs_of(self, words: pa.Array) -> Runs:
+        if self.held > self.characters:
+            self.forget()
+        places = pc.index_in(words, value_set=self.words)
+        if places.null_count:
+            is_new = places.is_null()
+            new = words.filter(is_new)
+            numbers = np.arange(len(self.words), len(self.words) + len(new), dtype=np.int32)
+            places = pc.replace_with_mask(places, is_new, pa.array(numbers))
+            self.words = pa.concat_arrays([self.words, new])
+            self.held += pc.sum(pc.utf8_length(new)).as_py()
+            self.learn(strings(new))
+        return self.runs[places.to_numpy()]
+
+
 def is_latin(text: str) -> bool:
     """Whether all characters are Latin-1, where each letter has one form and one small letter."""
     try:
@@ -105,13 +136,14 @@ def is_latin(text: str) -> bool:
         return False
 
 
-def word_bpe(path: str | None = None, special: bool = True) -> WordTokens:
+def word_bpe(path: str | None = None, special: bool = True, memory: type[WordTokens] = WordTokens) -> WordTokens:
     """Tokens of a ``tokenizers`` file whose model drops white space and case, and marks the last token of a word.
 
     ``special``: whether the strings of special tokens in a text become these
     tokens. New words of Latin letters go straight to the model, all at once,
     and the punctuation behind them is looked up; the tokenizer's rules for
-    splitting and normalising words concern others only.
+    splitting and normalising words concern others only. ``memory`` says how
+    words seen before are held.
     """
     from tokenizers import Tokenizer
     from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
@@ -137,15 +169,14 @@ def word_bpe(path: str | None = None, special: bool = True) -> WordTokens:
         ids = np.array(plain.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, np.int32)
         return Runs(ids, np.diff(np.flatnonzero(is_last[ids]), prepend=-1))
 
-    known_stems = WordTokens(merged)  # many new words are known ones with other punctuation
+    known_stems = memory(merged)  # many new words are known ones with other punctuation
 
     def encode(words: list[str]) -> Runs:
         parts = pc.extract_regex(pa.array(words, pa.large_string()), LATIN_WORD)
         latin = parts.is_valid().to_numpy(zero_copy_only=False)
         stems, marks = (pc.struct_field(parts, name).drop_null().dictionary_encode() for name in ("stem", "marks"))
         others = [words[i] for i in np.flatnonzero(~latin)]
-        stem_places = known_stems.look_up(strings(stems.dictionary))
-        known = known_stems.runs[stem_places] + whole(strings(marks.dictionary)) + whole([*others, ""])
+        known = known_stems.runs_of(stems.dictionary) + whole(strings(marks.dictionary)) + whole([*others, ""])
         # A word is two runs: its stem and its marks, or the whole of it and the empty one at the end.
         places = np.full((len(words), 2), len(known.lengths) - 1)
         places[latin, 0] = stems.indices.to_numpy()
@@ -154,4 +185,4 @@ def word_bpe(path: str | None = None, special: bool = True) -> WordTokens:
         runs = known[places.ravel()]
         return Runs(runs.ids, runs.lengths.reshape(-1, 2).sum(axis=1))
 
-    return WordTokens(encode, 6_000_000, prepare)
+    return memory(encode, 6_000_000, prepare)

@@ -6,10 +6,12 @@ import math
 import os
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -270,6 +272,31 @@ def test_word_tokens_equal_those_of_whole_texts(texts):
     assert [x.tolist() for x in word_bpe().tokens(every)] == [x.ids for x in whole.encode_batch(every, add_special_tokens=False)]
 
 
+def test_words_held_by_arrow_have_the_same_tokens(texts):
+    from hydroroll.llm.words import ManyWordTokens, word_bpe
+
+    every = [*texts, "ΑΣ Σ İstanbul", "don't, can't. <|endoftext|>", "12,5 a,.b x.,", "привет мир, hello"]
+    plain, held = word_bpe(), word_bpe(memory=ManyWordTokens)
+    for characters in (6_000_000, 30):  # the second forgets its words all the time
+        held.characters = characters
+        for part in (every[:20], every, every[30:], [None], []):
+            assert [x.tolist() for x in held.tokens(part)] == [x.tolist() for x in plain.tokens(part)]
+
+
+def test_words_of_long_inputs_take_little_memory():
+    from hydroroll.llm.words import ManyWordTokens, word_bpe
+
+    # Made-up words, all different; a task holds them from batch to batch.
+    words = ["".join(w) for w in RANDOM.choice([*"abcdefghiklmnoprstuvwxyz"], (100_000, 9))]
+    text, before = " ".join(words), pa.total_allocated_bytes()
+    tracemalloc.start()
+    tokens = word_bpe(memory=ManyWordTokens)
+    tokens.tokens([text])
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert tokens.held > 800_000 and held < 200 * len(words)  # a dictionary takes over 400 bytes a word
+
+
 def test_packing_holds_every_token_once(spark, texts):
     rows = packing.packed(documents(spark, texts), room=512, shard_ids=6000).collect()
     by_doc, by_sequence = {}, {}
@@ -313,6 +340,29 @@ def test_topics_of_many_documents_equal_those_of_each():
         assert topic == sum(t << s for t, s in zip(best, (42, 21, 0)))
 
 
+def test_searches_without_used_documents_find_the_same():
+    docs = [RANDOM.zipf(1.3, int(n)) % 300 for n in RANDOM.integers(0, 200, 80)]
+    whole, index, unused = packing.Bm25Index(docs), packing.Bm25Index(docs), np.ones(80, np.int64)
+    for used in np.array_split(RANDOM.permutation(80), 8):
+        unused[used] = 0
+        index.drop_used(unused)
+        assert len(index.open) == unused.sum()
+        assert all(np.array_equal(index.neighbours(d, unused, 10), whole.neighbours(d, unused, 10)) for d in range(80))
+
+
+def test_topics_are_found_once_and_dealt_evenly(spark):
+    # 900 documents with the same words share a topic; 900 others have their own.
+    rows = [(i, packing.to_bytes(np.array([5, 6, 7] if i % 2 else [i, i, i + 1]))) for i in range(1800)]
+    found = packing.by_topic(spark.createDataFrame(rows, "doc_id long, ids binary"), np.full(2000, 2), 1800, tasks=12)
+    assert "rangepartitioning" not in found._jdf.queryExecution().toString().lower()
+    placed = found.withColumn("at", F.spark_partition_id()).collect()
+    assert sorted(r.doc_id for r in placed) == list(range(1800)) and max(Counter(r["at"] for r in placed).values()) < 300
+    by_task = {}
+    for r in placed:
+        by_task.setdefault(r["at"], []).append((r.topic, r.doc_id))
+    assert [x for _, task in sorted(by_task.items()) for x in task] == sorted((r.topic, r.doc_id) for r in placed)
+
+
 def test_related_documents_meet_from_anywhere(spark):
     # Made-up topics: documents of one stand far apart in the input.
     topics = [[f"{a}{b}" for b in ("zq", "xv", "kj", "wq")] for a in ("ba", "de", "fi", "go", "hu", "ly", "mo", "pa")]
