@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hydroroll.llm.tables import small_batches
 from hydroroll.llm.words import ManyWordTokens, strings, word_bpe
+from hydroroll.session import arrow_batches_of
 from hydroroll.sources.tables import stored
 
 END = 2
@@ -183,7 +184,7 @@ def from_bytes(data: bytes) -> np.ndarray:
 def even_batches(batches: Iterator[pa.RecordBatch], size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """Batches of about ``size`` bytes: words that texts share are looked up once in each."""
     for batch in batches:
-        yield from small_batches(iter([batch]), 1 + batch.num_rows * size // max(size, batch.nbytes))
+        yield from small_batches(iter([batch]), -(-batch.num_rows // max(1, round(batch.nbytes / size))))
 
 
 def tokenised(docs: DataFrame, vocabulary: str | None) -> DataFrame:
@@ -342,7 +343,8 @@ def packed(docs: DataFrame, vocabulary: str | None = None, room: int = 4096, sha
                 held += len(documents[-1])
         yield from finish()
 
-    tokens = stored(tokenised(docs, vocabulary), "token-ids")
+    with arrow_batches_of(docs.sparkSession, "8m"):
+        tokens = stored(tokenised(docs, vocabulary), "token-ids")
     n_documents = tokens.count()
     term_held, n_ids = term_counts(tokens)
     # A third more tasks than full shards: tasks differ in size, and most should keep theirs in one shard.

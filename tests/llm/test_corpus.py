@@ -297,6 +297,25 @@ def test_words_of_long_inputs_take_little_memory():
     assert tokens.held > 800_000 and held < 200 * len(words)  # a dictionary takes over 400 bytes a word
 
 
+def test_long_texts_are_tokenised_in_small_batches(spark, monkeypatch):
+    # 300 made-up texts of 100 kB; the plan runs as soon as it is stored.
+    name, sizes = "spark.sql.execution.arrow.maxBytesPerBatch", []
+    before, store = spark.conf.get(name), packing.stored
+
+    def batch_bytes(batches):
+        yield from (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches)
+
+    def measured(df, label):
+        if label == "token-ids":
+            texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("river "), 17_000).alias("text"))
+            sizes.extend(r["size"] for r in texts.mapInArrow(batch_bytes, "size long").collect())
+        return store(df, label)
+
+    monkeypatch.setattr(packing, "stored", measured)
+    assert packing.packed(documents(spark, ["one", None])).select("doc_id").distinct().count() == 2
+    assert sum(sizes) > 30_000_000 and max(sizes) < 10_000_000 and spark.conf.get(name) == before
+
+
 def test_packing_holds_every_token_once(spark, texts):
     rows = packing.packed(documents(spark, texts), room=512, shard_ids=6000).collect()
     by_doc, by_sequence = {}, {}
