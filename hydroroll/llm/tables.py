@@ -29,9 +29,11 @@ def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFra
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batches``. After each batch, Arrow gives back what it has freed: Python's processes outlive a task and would keep it."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        pa.default_memory_pool().release_unused()
 
 
 def measured(docs: DataFrame, text: str, name: str, fields: StructType, start: Callable[[], Callable[[list], dict]]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, count, islice
 
 import numpy as np
@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 WORD = r"[^\x20\x09-\x0D]+"
 #: Small Latin letters, each of which is one character in every normal form, and the punctuation behind them.
 LATIN_WORD = r"^(?P<stem>[a-zß-öø-ÿ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
+#: New words that a tokenizer gets in one call.
+WORDS_AT_ONCE = 4096
 
 
 class WordNumbers:
@@ -92,14 +94,28 @@ class WordTokens(WordNumbers):
         found = self.encode(words)
         self.runs += found if isinstance(found, Runs) else Runs.of(found)
 
-    def tokens(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of every text; null counts as empty."""
-        # Only blanks and line feeds part the texts here: other white space is left to the tokenizer.
-        words = pc.split_pattern(pa.array([self.prepare(t or "").replace("\n", " ") for t in texts], pa.large_string()), " ")
-        distinct = words.values.dictionary_encode()
-        found = self.runs_of(distinct.dictionary)[distinct.indices.to_numpy()]
-        bounds = np.concatenate([[0], np.cumsum(found.lengths)])[words.offsets.to_numpy()[1:]]
-        return np.split(found.ids, bounds[:-1]) if texts else []
+    def tokens(self, texts: list[str | None], at_once: int = 256) -> list[np.ndarray]:
+        """The ids of every text; null counts as empty.
+
+        Distinct words are looked up together. The texts are parted into
+        words, and their ids put in order, ``at_once`` texts at a time, as
+        either takes several times the room of the texts.
+        """
+        if not texts:
+            return []
+        words, ends = [], []
+        for first in range(0, len(texts), at_once):
+            # Only blanks and line feeds part the texts here: other white space is left to the tokenizer.
+            parted = pc.split_pattern(pa.array([self.prepare(t or "").replace("\n", " ") for t in texts[first : first + at_once]], pa.large_string()), " ")
+            words.append(parted.values.dictionary_encode())
+            ends.append(parted.offsets.to_numpy()[1:])
+        words = pa.chunked_array(words).unify_dictionaries().chunks
+        known, ids = self.runs_of(words[0].dictionary), []
+        for part, end in zip(words, ends, strict=True):
+            found = known[part.indices.to_numpy()]
+            bounds = np.concatenate([[0], np.cumsum(found.lengths)])[end]
+            ids += np.split(found.ids, bounds[:-1])
+        return ids
 
 
 class ManyWordTokens(WordTokens):
@@ -162,11 +178,16 @@ def word_bpe(path: str | None = None, special: bool = True, memory: type[WordTok
         """The text with fewer distinct words and the same tokens."""
         return text.lower() if is_latin(text) and "<|" not in text else text
 
+    def in_parts(words: list[str]) -> Iterator[list[str]]:
+        """The tokenizer takes many times the room of its words until a call ends, so it gets some words at a time."""
+        return (words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE))
+
     def whole(words: list[str]) -> Runs:
-        return Runs.of([x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        return Runs.of([x.ids for part in in_parts(words) for x in tokenizer.encode_batch_fast(part, add_special_tokens=False)])
 
     def merged(stems: list[str]) -> Runs:
-        ids = np.array(plain.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, np.int32)
+        parts = [np.array(plain.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, np.int32) for part in in_parts(stems)]
+        ids = np.concatenate([*parts, np.zeros(0, np.int32)])
         return Runs(ids, np.diff(np.flatnonzero(is_last[ids]), prepend=-1))
 
     known_stems = memory(merged)  # many new words are known ones with other punctuation

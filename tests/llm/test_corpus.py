@@ -297,6 +297,32 @@ def test_words_of_long_inputs_take_little_memory():
     assert tokens.held > 800_000 and held < 200 * len(words)  # a dictionary takes over 400 bytes a word
 
 
+def test_tokenising_takes_little_more_memory_than_its_texts():
+    from hydroroll.llm.words import ManyWordTokens, word_bpe
+
+    # 5,000 made-up texts of 1.6 kB, from few words so that what is remembered of them is small.
+    few = [f"{a}{b}" for a in WORDS for b in ("", "x", "y")]
+    texts = [" ".join(np.random.default_rng(i).choice(few, 300)) for i in range(5000)]
+    tokens = word_bpe(memory=ManyWordTokens)
+    tokens.tokens(texts[:1])
+    tracemalloc.start()
+    found = tokens.tokens(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(np.array_equal(a, b) for text, a in zip(texts[::500], found[::500]) for b in tokens.tokens([text]))
+    assert most < 4 * sum(map(len, texts))
+
+
+def test_tokenizers_get_some_new_words_at_a_time(monkeypatch):
+    from hydroroll.llm import words
+
+    # Made-up words: with and without punctuation, and in letters beyond Latin.
+    made = [f"{a}{b}{c}{end}" for a in ("ba", "ré", "до") for b in ("ke", "li", "mo") for c in ("s", "t") for end in ("", ",", "?!")]
+    whole = words.word_bpe().tokens([" ".join(made)])[0]
+    monkeypatch.setattr(words, "WORDS_AT_ONCE", 5)
+    assert np.array_equal(words.word_bpe().tokens([" ".join(made)])[0], whole)
+
+
 def test_long_texts_are_tokenised_in_small_batches(spark, monkeypatch):
     # 300 made-up texts of 100 kB; the plan runs as soon as it is stored.
     name, sizes = "spark.sql.execution.arrow.maxBytesPerBatch", []
